@@ -84,7 +84,10 @@ def trailing_funnel(
             F.filter(
                 F.array(
                     F.struct(F.col("date").alias("day"), F.col("total").cast("bigint").alias("d_total")),
-                    F.struct(F.date_add(F.col("date"), window_days).alias("day"), (-F.col("total")).cast("bigint")),
+                    F.struct(
+                        F.date_add(F.col("date"), window_days).alias("day"),
+                        (-F.col("total")).cast("bigint").alias("d_total"),
+                    ),
                 ),
                 lambda e: e["day"] <= F.lit(end),
             )
