@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.config import AuditConfig
@@ -96,20 +96,40 @@ def coarsen_rollup(rollup: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def funnel_measures(rollup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Exact funnel measures per grain from a client rollup."""
+def funnel_measures(rollup: DataFrame, keys: Sequence[str], fill: DataFrame | None = None) -> DataFrame:
+    """Exact funnel measures per grain from a client rollup.
+
+    ``fill`` holds grain keys that must appear even without touches; they
+    join the same aggregation (no extra shuffle) and come out as zeros. The
+    result then carries ``has_touches``, telling real cells from filled ones.
+    """
+    rows = rollup
+    extra = []
+    if fill is not None:
+        blanks = fill.select(
+            *keys,
+            F.lit(None).cast("string").alias("client_id"),
+            F.lit(None).cast("boolean").alias("has_adview"),
+            F.lit(None).cast("boolean").alias("has_lead"),
+            F.lit(None).cast("bigint").alias("leads"),
+            F.lit(False).alias("_real"),
+        )
+        rows = rollup.select(*keys, "client_id", "has_adview", "has_lead", "leads", F.lit(True).alias("_real"))
+        rows = rows.unionByName(blanks)
+        extra = [F.max("_real").alias("has_touches")]
     known = F.col("client_id").isNotNull()
-    return rollup.groupBy(*keys).agg(
+    return rows.groupBy(*keys).agg(
         F.count("client_id").alias("dau"),
         F.count_if(known & F.col("has_adview")).alias("dau_w_adview"),
         F.count_if(known & F.col("has_lead")).alias("dau_w_lead"),
         F.coalesce(F.sum("leads"), F.lit(0)).cast("bigint").alias("total_lead"),
+        *extra,
     )
 
 
-def funnel(touches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Funnel measures of ``touches`` per ``keys``."""
-    return funnel_measures(client_rollup(touches, keys), keys)
+def funnel(touches: DataFrame, keys: Sequence[str], fill: DataFrame | None = None) -> DataFrame:
+    """Funnel measures of ``touches`` per ``keys`` (zero rows for ``fill`` keys)."""
+    return funnel_measures(client_rollup(touches, keys), keys, fill)
 
 
 def audited(df: DataFrame, verticals: Sequence[str]) -> DataFrame:
@@ -117,32 +137,66 @@ def audited(df: DataFrame, verticals: Sequence[str]) -> DataFrame:
     return df.where(F.col("vertical").isin(list(verticals)))
 
 
+def cell_grid(
+    spark: SparkSession,
+    verticals: Sequence[str],
+    channels: Sequence[str],
+    period_col: str | None = None,
+    periods: Sequence | None = None,
+) -> DataFrame:
+    """Every vertical and channel cell (per listed period), expanded from literals."""
+    cells = F.inline(grid_of({"vertical": list(verticals), "channel": list(channels)}))
+    base = spark.range(1)
+    if period_col is None:
+        return base.select(cells)
+    return base.select(F.explode(F.array(*[F.lit(p) for p in periods])).alias(period_col)).select(period_col, cells)
+
+
 def zero_filled(
     funnel_df: DataFrame,
     verticals: Sequence[str],
     channels: Sequence[str],
-    periods: DataFrame | None = None,
     period_col: str | None = None,
+    periods: Sequence | None = None,
+) -> DataFrame:
+    """Funnel rows completed to every cell (per listed period), zeros where empty."""
+    keys = ([period_col] if period_col else []) + ["vertical", "channel"]
+    grid = cell_grid(funnel_df.sparkSession, verticals, channels, period_col, periods)
+    real = funnel_df.select(*keys, *FUNNEL_MEASURES, F.lit(True).alias("_real"))
+    blank = grid.select(
+        *keys, *[F.lit(0).cast("bigint").alias(m) for m in FUNNEL_MEASURES], F.lit(False).alias("_real")
+    )
+    return (
+        real.unionByName(blank)
+        .groupBy(*keys)
+        .agg(*[F.sum(m).cast("bigint").alias(m) for m in FUNNEL_MEASURES], F.max("_real").alias("has_touches"))
+    )
+
+
+def filled_per_period(
+    funnel_df: DataFrame, verticals: Sequence[str], channels: Sequence[str], period_col: str
 ) -> DataFrame:
-    """Every vertical and channel cell (per period, if given), zeros where empty.
+    """All cells for every period present in ``funnel_df``, zeros where a cell is empty.
 
-    ``periods`` holds one row per period value to fill; the cell grid is
-    expanded from a literal array, so no cross join is planned. The result
-    keeps a ``has_touches`` flag telling real cells from filled ones.
+    Rows are gathered per period (a handful each) and the cell grid is
+    expanded from a literal array, so no join or cross join is planned.
     """
-    cells = grid_of({"vertical": list(verticals), "channel": list(channels)})
-    keys = ["vertical", "channel"]
-    if periods is None:
-        grid = funnel_df.sparkSession.range(1).select(F.inline(cells))
-    else:
-        keys = [period_col, *keys]
-        grid = periods.select(period_col, F.inline(cells))
-    filled = grid.join(funnel_df, keys, "left")
-    return filled.select(
-        *keys,
-        *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in FUNNEL_MEASURES],
-        F.col("dau").isNotNull().alias("has_touches"),
+    cell = F.struct(F.col("vertical"), F.col("channel"))
+    per_period = funnel_df.groupBy(period_col).agg(
+        F.map_from_entries(F.collect_list(F.struct(cell, F.struct(*FUNNEL_MEASURES)))).alias("_m")
     )
+    grid = grid_of({"vertical": list(verticals), "channel": list(channels)})
+
+    def fill(c):
+        found = F.col("_m")[c]
+        return F.struct(
+            c["vertical"].alias("vertical"),
+            c["channel"].alias("channel"),
+            *[F.coalesce(found[m], F.lit(0)).cast("bigint").alias(m) for m in FUNNEL_MEASURES],
+            found.isNotNull().alias("has_touches"),
+        )
+
+    return per_period.select(period_col, F.inline(F.transform(grid, fill)))
 
 
 def measures(prefix: Sequence[str | Column] = ()) -> list[str | Column]:

@@ -16,7 +16,9 @@ from adsift.functions.dates import months_through, rolling_period
 from adsift.functions.expressions import is_paid_human
 from adsift.operators.funnel import (
     audited,
+    cell_grid,
     client_rollup,
+    filled_per_period,
     funnel,
     paid_touches,
     zero_filled,
@@ -43,7 +45,7 @@ def rolling_touches(tables: AuditTables, as_of: dt.date, config: AuditConfig) ->
 def rolling_funnel_cells(tables: AuditTables, as_of: dt.date, config: AuditConfig) -> DataFrame:
     """The 8 rolling cells with a ``has_touches`` flag (before dropping it)."""
     touches = audited(rolling_touches(tables, as_of, config), config.verticals)
-    return zero_filled(funnel(touches, CELL), config.verticals, config.channels)
+    return funnel(touches, CELL, fill=cell_grid(tables.spark, config.verticals, config.channels))
 
 
 def funnel_summary(
@@ -161,19 +163,15 @@ def month_touches(tables: AuditTables, as_of: dt.date, config: AuditConfig) -> D
     return touches.withColumn("month", F.trunc("date", "month"))
 
 
-def month_list(spark: SparkSession, months: list[dt.date]) -> DataFrame:
-    return spark.range(1).select(F.explode(F.array(*[F.lit(m) for m in months])).alias("month"))
-
-
 def monthly_funnel(
     spark: SparkSession, root: str, as_of: dt.date | str | None = None, config: AuditConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Paid funnel per calendar month, vertical and channel; the open month to date."""
     as_of = as_date(as_of, DEFAULT_AS_OF)
     touches = audited(month_touches(AuditTables(spark, root), as_of, config), config.verticals)
-    months = month_list(spark, months_through(config.history_start, as_of))
-    filled = zero_filled(funnel(touches, ["month", *CELL]), config.verticals, config.channels, months, "month")
-    return filled.select("month", *CELL, *FUNNEL_MEASURES)
+    months = months_through(config.history_start, as_of)
+    grid = cell_grid(spark, config.verticals, config.channels, "month", months)
+    return funnel(touches, ["month", *CELL], fill=grid).select("month", *CELL, *FUNNEL_MEASURES)
 
 
 def monthly_campaign_funnel(
@@ -197,8 +195,7 @@ def monthly_campaign_funnel(
 def daily_cells(touches: DataFrame, config: AuditConfig) -> DataFrame:
     """8 rows for every date with an audited touch, zeros where a cell is empty."""
     per_day = funnel(audited(touches, config.verticals), ["date", *CELL])
-    dates = per_day.select("date").distinct()
-    return zero_filled(per_day, config.verticals, config.channels, dates, "date")
+    return filled_per_period(per_day, config.verticals, config.channels, "date")
 
 
 def daily_funnel(
