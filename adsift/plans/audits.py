@@ -11,19 +11,24 @@ from pyspark.sql import functions as F
 from adsift.config import DEFAULT_AS_OF, DEFAULT_CONFIG, AuditConfig, as_date
 from adsift.functions.expressions import campaign_network as network_of
 from adsift.operators import audit
-from adsift.plans.funnels import CELL, _min_dau, campaign_rows, rolling_funnel_cells, rolling_touches
+from adsift.plans.funnels import CELL, _min_dau, campaigns_from, rolling_funnel_cells, rolling_rollup
 from adsift.plans.spending import rolling_spend
 from adsift.schemas import FUNNEL_MEASURES
 from adsift.sources.tables import AuditTables
 
 
-def rolling_campaigns(tables: AuditTables, as_of: dt.date, min_dau: int, config: AuditConfig) -> DataFrame:
-    return campaign_rows(rolling_touches(tables, as_of, config), [], min_dau, config)
+def rolling_campaigns(
+    tables: AuditTables, as_of: dt.date, min_dau: int, config: AuditConfig, rollup: DataFrame | None = None
+) -> DataFrame:
+    rollup = rollup if rollup is not None else rolling_rollup(tables, as_of, config)
+    return campaigns_from(rollup, [], min_dau)
 
 
-def rolling_detail(tables: AuditTables, as_of: dt.date, min_dau: int, config: AuditConfig) -> DataFrame:
+def rolling_detail(
+    tables: AuditTables, as_of: dt.date, min_dau: int, config: AuditConfig, rollup: DataFrame | None = None
+) -> DataFrame:
     return audit.campaign_detail(
-        rolling_campaigns(tables, as_of, min_dau, config), rolling_spend(tables, as_of, config)
+        rolling_campaigns(tables, as_of, min_dau, config, rollup), rolling_spend(tables, as_of, config)
     )
 
 
@@ -46,9 +51,11 @@ def campaign_detail(
     return rolling_detail(AuditTables(spark, root), as_of, _min_dau(min_dau, config), config)
 
 
-def vertical_average_cpl(tables: AuditTables, as_of: dt.date, config: AuditConfig) -> DataFrame:
+def vertical_average_cpl(
+    tables: AuditTables, as_of: dt.date, config: AuditConfig, rollup: DataFrame | None = None
+) -> DataFrame:
     floor = config.min_dau
-    return audit.average_cpl(rolling_detail(tables, as_of, floor, config), config.verticals, floor)
+    return audit.average_cpl(rolling_detail(tables, as_of, floor, config, rollup), config.verticals, floor)
 
 
 def average_cpl(

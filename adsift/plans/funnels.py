@@ -18,8 +18,10 @@ from adsift.operators.funnel import (
     audited,
     cell_grid,
     client_rollup,
+    coarsen_rollup,
     filled_per_period,
     funnel,
+    funnel_measures,
     paid_touches,
     zero_filled,
 )
@@ -42,10 +44,45 @@ def rolling_touches(tables: AuditTables, as_of: dt.date, config: AuditConfig) ->
     return paid_touches(tables.visits, tables.category_dim, period.start, period.end, config)
 
 
-def rolling_funnel_cells(tables: AuditTables, as_of: dt.date, config: AuditConfig) -> DataFrame:
-    """The 8 rolling cells with a ``has_touches`` flag (before dropping it)."""
+def campaign_rollup(touches: DataFrame, keys: list[str], config: AuditConfig) -> DataFrame:
+    """Per-client rollup of audited touches per keys, cell and campaign.
+
+    Reports that need both cell and campaign figures derive both from this
+    one rollup: the plans then share (reuse) its shuffle, so the sessions
+    are scanned and exploded once.
+    """
+    return client_rollup(audited(touches, config.verticals), [*keys, *CELL, "campaign"])
+
+
+def cells_from(rollup: DataFrame, keys: list[str], fill: DataFrame | None = None) -> DataFrame:
+    """Cell funnel (per keys) from a campaign-grain client rollup."""
+    grain = [*keys, *CELL]
+    return funnel_measures(coarsen_rollup(rollup, grain), grain, fill)
+
+
+def campaigns_from(rollup: DataFrame, keys: list[str], min_dau: int) -> DataFrame:
+    """Campaign funnel rows (per keys) with dau >= min_dau from a campaign-grain rollup."""
+    grain = [*keys, *CELL, "campaign"]
+    return funnel_measures(rollup, grain).where(F.col("dau") >= min_dau)
+
+
+def rolling_rollup(tables: AuditTables, as_of: dt.date, config: AuditConfig) -> DataFrame:
+    return campaign_rollup(rolling_touches(tables, as_of, config), [], config)
+
+
+def rolling_funnel_cells(
+    tables: AuditTables, as_of: dt.date, config: AuditConfig, rollup: DataFrame | None = None
+) -> DataFrame:
+    """The 8 rolling cells with a ``has_touches`` flag (before dropping it).
+
+    Alone, the touches are rolled up straight to the cell grain; given the
+    campaign-grain ``rollup`` of the same window, the cells are derived from it.
+    """
+    grid = cell_grid(tables.spark, config.verticals, config.channels)
+    if rollup is not None:
+        return cells_from(rollup, [], grid)
     touches = audited(rolling_touches(tables, as_of, config), config.verticals)
-    return funnel(touches, CELL, fill=cell_grid(tables.spark, config.verticals, config.channels))
+    return funnel(touches, CELL, fill=grid)
 
 
 def funnel_summary(
@@ -72,10 +109,8 @@ def campaign_funnel(
 ) -> DataFrame:
     """Rolling paid funnel per vertical, channel and campaign with enough audience."""
     as_of = as_date(as_of, DEFAULT_AS_OF)
-    touches = rolling_touches(AuditTables(spark, root), as_of, config)
-    return campaign_rows(touches, [], _min_dau(min_dau, config), config).select(
-        *CELL, "campaign", *FUNNEL_MEASURES
-    )
+    rollup = rolling_rollup(AuditTables(spark, root), as_of, config)
+    return campaigns_from(rollup, [], _min_dau(min_dau, config)).select(*CELL, "campaign", *FUNNEL_MEASURES)
 
 
 def audience_total(
@@ -163,15 +198,28 @@ def month_touches(tables: AuditTables, as_of: dt.date, config: AuditConfig) -> D
     return touches.withColumn("month", F.trunc("date", "month"))
 
 
+def month_rollup(tables: AuditTables, as_of: dt.date, config: AuditConfig) -> DataFrame:
+    return campaign_rollup(month_touches(tables, as_of, config), ["month"], config)
+
+
+def monthly_cells(
+    tables: AuditTables, as_of: dt.date, config: AuditConfig, rollup: DataFrame | None = None
+) -> DataFrame:
+    """8 cells per month from the history start through as_of's month (zeros where empty)."""
+    months = months_through(config.history_start, as_of)
+    grid = cell_grid(tables.spark, config.verticals, config.channels, "month", months)
+    if rollup is not None:
+        return cells_from(rollup, ["month"], grid)
+    touches = audited(month_touches(tables, as_of, config), config.verticals)
+    return funnel(touches, ["month", *CELL], fill=grid)
+
+
 def monthly_funnel(
     spark: SparkSession, root: str, as_of: dt.date | str | None = None, config: AuditConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Paid funnel per calendar month, vertical and channel; the open month to date."""
     as_of = as_date(as_of, DEFAULT_AS_OF)
-    touches = audited(month_touches(AuditTables(spark, root), as_of, config), config.verticals)
-    months = months_through(config.history_start, as_of)
-    grid = cell_grid(spark, config.verticals, config.channels, "month", months)
-    return funnel(touches, ["month", *CELL], fill=grid).select("month", *CELL, *FUNNEL_MEASURES)
+    return monthly_cells(AuditTables(spark, root), as_of, config).select("month", *CELL, *FUNNEL_MEASURES)
 
 
 def monthly_campaign_funnel(
@@ -183,8 +231,8 @@ def monthly_campaign_funnel(
 ) -> DataFrame:
     """Paid funnel per month, vertical, channel and campaign; the floor applies per month."""
     as_of = as_date(as_of, DEFAULT_AS_OF)
-    touches = month_touches(AuditTables(spark, root), as_of, config)
-    return campaign_rows(touches, ["month"], _min_dau(min_dau, config), config).select(
+    rollup = month_rollup(AuditTables(spark, root), as_of, config)
+    return campaigns_from(rollup, ["month"], _min_dau(min_dau, config)).select(
         "month", *CELL, "campaign", *FUNNEL_MEASURES
     )
 

@@ -14,12 +14,12 @@ from adsift.operators import audit, goals, trends
 from adsift.operators.common import null_safe_join
 from adsift.plans.audits import rolling_campaigns, rolling_detail, vertical_average_cpl
 from adsift.plans.funnels import (
-    CELL,
     _min_dau,
-    campaign_rows,
+    campaign_rollup,
+    campaigns_from,
     daily_cells,
-    month_touches,
-    monthly_funnel,
+    month_rollup,
+    monthly_cells,
     rolling_funnel_cells,
 )
 from adsift.plans.spending import day_spend, month_spend
@@ -93,8 +93,11 @@ def goal_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return goals.goal_reconciliation(tables.goals, goals.plan_goals(tables.business_plan))
 
 
-def month_campaigns(tables: AuditTables, as_of: dt.date, min_dau: int, config: AuditConfig) -> DataFrame:
-    return campaign_rows(month_touches(tables, as_of, config), ["month"], min_dau, config)
+def month_campaigns(
+    tables: AuditTables, as_of: dt.date, min_dau: int, config: AuditConfig, rollup: DataFrame | None = None
+) -> DataFrame:
+    rollup = rollup if rollup is not None else month_rollup(tables, as_of, config)
+    return campaigns_from(rollup, ["month"], min_dau)
 
 
 def monthly_trend(
@@ -103,7 +106,7 @@ def monthly_trend(
     """CR and CPL per vertical and month, spend given to each campaign's main vertical."""
     as_of = as_date(as_of, DEFAULT_AS_OF)
     tables = AuditTables(spark, root)
-    funnel_rows = monthly_funnel(spark, root, as_of, config)
+    funnel_rows = monthly_cells(tables, as_of, config)
     spend = trends.assigned_spend(
         month_spend(tables, as_of, config), month_campaigns(tables, as_of, config.min_dau, config), ["month"]
     )
@@ -132,7 +135,7 @@ def daily_trend(
     tables = AuditTables(spark, root)
     touches = paid_touches(tables.visits, tables.category_dim, start, end, config)
     cells = daily_cells(touches, config)
-    per_campaign = campaign_rows(touches, ["date"], 0, config)
+    per_campaign = campaigns_from(campaign_rollup(touches, ["date"], config), ["date"], 0)
     spend = trends.assigned_spend(day_spend(tables, start, end), per_campaign, ["date"])
     return trends.vertical_trend(cells, spend, ["date"]).select(
         "date", "vertical", "cr", "total_lead", "spend", "cpl"

@@ -109,13 +109,46 @@ def publish_gates(
     rolling = rolling_period(as_of, config.lookback_days)
     month = month_period(as_of, as_of)
 
-    def grouped(start: dt.date, end: dt.date, keys: list[str]) -> DataFrame:
-        return paid_touches(tables.visits, tables.category_dim, start, end, config).select(*keys).distinct()
-
-    def campaigns(start: dt.date, end: dt.date) -> DataFrame:
-        touches = paid_touches(tables.visits, tables.category_dim, start, end, config)
-        rows = funnel_measures(client_rollup(touches, CAMPAIGN), CAMPAIGN)
-        return rows.where(F.col("dau") >= config.min_dau)
+    # The month to date always lies inside the rolling window (a month has at
+    # most 31 days), so the rolling and monthly counts come from one scan of
+    # the window, reduced in stages: per client, per campaign, per cell.
+    in_month = F.col("date") >= F.lit(month.start)
+    per_client = (
+        paid_touches(tables.visits, tables.category_dim, rolling.start, rolling.end, config)
+        .groupBy(*CAMPAIGN, "client_id")
+        .agg(F.max(in_month).alias("in_month"))
+    )
+    known = F.col("client_id").isNotNull()
+    per_campaign = per_client.groupBy(*CAMPAIGN).agg(
+        F.count("client_id").alias("dau"),
+        F.count_if(known & F.col("in_month")).alias("month_dau"),
+        F.max("in_month").alias("in_month"),
+    )
+    per_cell = per_campaign.groupBy(*CELL).agg(
+        F.count_if(F.col("dau") >= config.min_dau).alias("campaigns"),
+        F.count_if(F.col("month_dau") >= config.min_dau).alias("month_campaigns"),
+        F.max("in_month").alias("in_month"),
+    )
+    window_counts = per_cell.agg(
+        F.count(F.lit(1)).alias("rolling_funnel"),
+        F.coalesce(F.sum("campaigns"), F.lit(0)).alias("rolling_campaigns"),
+        F.count_if(F.col("in_month")).alias("monthly_funnel"),
+        F.coalesce(F.sum("month_campaigns"), F.lit(0)).alias("monthly_campaigns"),
+    )
+    window_rows = window_counts.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(name).alias("result"),
+                        F.col(name).cast("bigint").alias("row_count"),
+                        F.lit(getattr(gates, name)).cast("bigint").alias("minimum"),
+                    )
+                    for name in ("rolling_funnel", "rolling_campaigns", "monthly_funnel", "monthly_campaigns")
+                ]
+            )
+        )
+    )
 
     def count_row(result: str, df: DataFrame, minimum: int) -> DataFrame:
         return df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
@@ -126,21 +159,21 @@ def publish_gates(
     segment_rows = tables.segment_effectiveness.where(
         F.col("week_ending") == F.lit(week) if week is not None else F.lit(False)
     )
+    daily_keys = (
+        paid_touches(tables.visits, tables.category_dim, config.history_start, as_of, config)
+        .select("date", *CELL)
+        .distinct()
+    )
     daily_range_days = (as_of - config.history_start).days + 1
     parts = [
-        count_row("rolling_funnel", grouped(rolling.start, rolling.end, CELL), gates.rolling_funnel),
-        count_row("rolling_campaigns", campaigns(rolling.start, rolling.end), gates.rolling_campaigns),
+        window_rows,
         count_row(
             "rolling_spend",
             campaign_spend(period_scan(tables.spend_daily, rolling.start, rolling.end)),
             gates.rolling_spend,
         ),
-        count_row("monthly_funnel", grouped(month.start, month.end, CELL), gates.monthly_funnel),
-        count_row("monthly_campaigns", campaigns(month.start, month.end), gates.monthly_campaigns),
         count_row("segments", segment_rows, gates.segments),
-        count_row(
-            "daily_funnel", grouped(config.history_start, as_of, ["date", *CELL]), gates.daily_funnel
-        ),
+        count_row("daily_funnel", daily_keys, gates.daily_funnel),
     ]
     counts = parts[0]
     for p in parts[1:]:
@@ -169,9 +202,9 @@ def run_rolling_refresh(
     tables = AuditTables(spark, root)
     window = rolling_period(as_of, config.lookback_days)
     cube = touch_cube(tables, window.start, window.end, config)
-    cells_all = cube_funnel(cube, CELL).checkpoint(eager=True)
-    campaigns_all = cube_funnel(cube, CAMPAIGN).where(F.col("dau") >= min_dau).checkpoint(eager=True)
-    spend = campaign_spend(period_scan(tables.spend_daily, window.start, window.end)).checkpoint(eager=True)
+    cells_all = cube_funnel(cube, CELL)
+    campaigns_all = cube_funnel(cube, CAMPAIGN).where(F.col("dau") >= min_dau)
+    spend = campaign_spend(period_scan(tables.spend_daily, window.start, window.end))
 
     counts = (cells_all.count(), campaigns_all.count(), spend.count())
     needed = (gates.rolling_funnel, gates.rolling_campaigns, gates.rolling_spend)
@@ -223,8 +256,8 @@ def run_monthly_refresh(
     period = month_period(month, as_of)
     first = period.start
     cube = touch_cube(tables, period.start, period.end, config)
-    cells_all = cube_funnel(cube, CELL).checkpoint(eager=True)
-    campaigns_all = cube_funnel(cube, CAMPAIGN).where(F.col("dau") >= min_dau).checkpoint(eager=True)
+    cells_all = cube_funnel(cube, CELL)
+    campaigns_all = cube_funnel(cube, CAMPAIGN).where(F.col("dau") >= min_dau)
     month_col = F.lit(first).alias("month")
     cells = zero_filled(audited(cells_all, config.verticals), config.verticals, config.channels)
     funnel_rows = cells.select(month_col, *CELL, *FUNNEL_MEASURES)

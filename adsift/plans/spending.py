@@ -12,7 +12,7 @@ from adsift.functions.dates import rolling_period
 from adsift.functions.expressions import money_to_long
 from adsift.operators.common import null_safe_join
 from adsift.operators.spend import campaign_spend as spend_per_campaign
-from adsift.plans.funnels import campaign_rows, rolling_touches
+from adsift.plans.funnels import campaigns_from, rolling_rollup
 from adsift.sources.tables import AuditTables, period_scan
 
 
@@ -72,7 +72,7 @@ def spend_traffic_reconciliation(
     as_of = as_date(as_of, DEFAULT_AS_OF)
     tables = AuditTables(spark, root)
     traffic = (
-        campaign_rows(rolling_touches(tables, as_of, config), [], 0, config)
+        campaigns_from(rolling_rollup(tables, as_of, config), [], 0)
         .groupBy("campaign")
         .agg(F.sum("total_lead").cast("bigint").alias("traffic_leads"), F.lit(True).alias("_in_traffic"))
     )

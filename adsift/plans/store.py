@@ -4,25 +4,24 @@ Layout under one root folder, per kind of result (``rolling``, ``monthly``,
 ``daily``, ``segments``)::
 
     <root>/<kind>/v000001/<table>/   one Parquet table per result table
-    <root>/<kind>/_versions/         one small Parquet file per published version
-
-A refresh writes every table of a new version first and appends its
-``_versions`` entry last: readers only ever see versions whose entry
-exists, so a run that fails or is stopped half way leaves the previous
-version in force. Each entry records the run date (``as_of``) and the wall
-clock time of the run. A single writer per kind is assumed.
+    <root>/<kind>/v000001/_run/      the run date (as_of) and wall-clock run time
+    <root>/<kind>/_committed/v000001 an empty marker, created last
+
+A refresh writes every table of a new version first and creates its marker
+last: readers only ever see committed versions, so a run that fails or is
+stopped half way leaves the previous version in force. Finding the latest
+version lists the marker folder through the Hadoop file system (no Spark
+job). A single writer per kind is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-VERSION_SCHEMA = T.StructType(
+RUN_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
         T.StructField("as_of", T.DateType()),
@@ -32,13 +31,27 @@ VERSION_SCHEMA = T.StructType(
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def _list_names(spark: SparkSession, path: str) -> list[str]:
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, False).close()
 
 
 class ResultStore:
@@ -48,27 +61,27 @@ class ResultStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _versions_path(self, kind: str) -> str:
-        return f"{self.root}/{kind}/_versions"
+    def _marker_dir(self, kind: str) -> str:
+        return f"{self.root}/{kind}/_committed"
 
-    def versions(self, kind: str) -> DataFrame | None:
-        path = self._versions_path(kind)
-        if not _exists(self.spark, path):
-            return None
-        return self.spark.read.schema(VERSION_SCHEMA).parquet(path)
+    def _table_path(self, kind: str, version: int, table: str) -> str:
+        return f"{self.root}/{kind}/v{version:06d}/{table}"
+
+    def committed(self, kind: str) -> list[int]:
+        names = _list_names(self.spark, self._marker_dir(kind))
+        return sorted(int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit())
 
     def latest_version(self, kind: str) -> int | None:
-        versions = self.versions(kind)
-        if versions is None:
-            return None
-        row = versions.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        versions = self.committed(kind)
+        return versions[-1] if versions else None
 
-    def _table_path(self, kind: str, version: int, table: str) -> str:
-        return f"{self.root}/{kind}/v{version:06d}/{table}"
+    def versions(self, kind: str) -> DataFrame | None:
+        """Run records (version, as_of, run_time, tables) of every committed version."""
+        paths = [self._table_path(kind, v, "_run") for v in self.committed(kind)]
+        return self.spark.read.schema(RUN_SCHEMA).parquet(*paths) if paths else None
 
     def read(self, kind: str, table: str) -> DataFrame | None:
-        """The table of the latest published version, or None without one."""
+        """The table of the latest committed version, or None without one."""
         version = self.latest_version(kind)
         if version is None:
             return None
@@ -80,8 +93,9 @@ class ResultStore:
         version = (self.latest_version(kind) or 0) + 1
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(self._table_path(kind, version, name))
-        entry = self.spark.createDataFrame(
-            [(version, as_of, dt.datetime.now(dt.timezone.utc), sorted(tables))], VERSION_SCHEMA
+        run = self.spark.createDataFrame(
+            [(version, as_of, dt.datetime.now(dt.timezone.utc), sorted(tables))], RUN_SCHEMA
         )
-        entry.coalesce(1).write.mode("append").parquet(self._versions_path(kind))
+        run.coalesce(1).write.mode("overwrite").parquet(self._table_path(kind, version, "_run"))
+        _touch(self.spark, f"{self._marker_dir(kind)}/v{version:06d}")
         return version
