@@ -50,9 +50,12 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     every partition its offset. The sorted frame is checkpointed so both
     passes see the same partitioning.
     """
+    # A hash of the whole row breaks ties, so a large group of equal keys can
+    # still be split across range partitions (ties may take either order).
+    keys = [*order, F.xxhash64(*[F.col(c) for c in df.columns]).asc()]
     sorted_df = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__row", F.monotonically_increasing_id())
         .checkpoint(eager=True)

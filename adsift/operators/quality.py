@@ -47,13 +47,17 @@ def unmapped_category_ids(visits: DataFrame, category_dim: DataFrame) -> DataFra
 def duplicate_session_keys(visits: DataFrame) -> DataFrame:
     """Session keys on two or more rows: copies and distinct row variants.
 
-    A single distinct aggregate shuffles the rows once, by key.
+    Rows are first counted per distinct row (shuffled by the whole row, so
+    even a key with very many variants spreads over all tasks), then per
+    key with a map-side partial aggregation, so no task receives more than
+    one row per key from each upstream task.
     """
     key = ["client_id", "visit_id", "date"]
     others = [c for c in visits.columns if c not in key]
-    per_key = visits.groupBy(*key).agg(
-        F.count(F.lit(1)).cast("bigint").alias("copies"),
-        F.count_distinct(F.struct(*others)).cast("bigint").alias("variants"),
+    per_row = visits.groupBy(*key, *others).agg(F.count(F.lit(1)).alias("n"))
+    per_key = per_row.groupBy(*key).agg(
+        F.sum("n").cast("bigint").alias("copies"),
+        F.count(F.lit(1)).cast("bigint").alias("variants"),
     )
     return per_key.where(F.col("copies") >= 2)
 
@@ -64,13 +68,15 @@ def lead_attribution(leads: DataFrame, visits: DataFrame, channels: Sequence[str
     sessions = visits.groupBy(*key).agg(
         F.max(F.coalesce(is_paid_human(channels), F.lit(False))).alias("paid")
     )
-    joined = leads.join(sessions, key, "left")
+    # One row per session key on each side before the join, whatever the repetition.
+    lead_keys = leads.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+    joined = lead_keys.join(sessions, key, "left")
     outcome = (
         F.when(F.col("paid"), F.lit("paid"))
         .when(F.col("paid").isNotNull(), F.lit("unpaid"))
         .otherwise(F.lit("no_session"))
     )
-    counts = joined.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).cast("bigint").alias("leads"))
+    counts = joined.groupBy(outcome.alias("outcome")).agg(F.sum("n").cast("bigint").alias("leads"))
     grid = leads.sparkSession.range(1).select(
         F.explode(F.array(F.lit("paid"), F.lit("unpaid"), F.lit("no_session"))).alias("outcome")
     )
