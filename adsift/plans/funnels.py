@@ -142,14 +142,15 @@ def approx_rolling_funnel(
     spark: SparkSession,
     root: str,
     as_of: dt.date | str | None = None,
-    relative_sd: float = 0.01,
+    relative_sd: float = 0.015,
     config: AuditConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Rolling funnel with HyperLogLog++ audience estimates in one shuffle.
 
-    Each task merges small sketches instead of shipping one row per client,
-    so the cost no longer grows with the number of distinct clients. The
-    default relative standard deviation of 1% keeps estimates well within 5%.
+    Each task ships a fixed-size sketch per cell instead of one row per
+    distinct client, so the shuffle no longer grows with the audience. The
+    default relative standard deviation (about 1.2% at the resulting sketch
+    size) keeps a 5% error more than four standard deviations away.
     """
     as_of = as_date(as_of, DEFAULT_AS_OF)
     touches = audited(rolling_touches(AuditTables(spark, root), as_of, config), config.verticals)
@@ -177,10 +178,11 @@ def approx_campaign_reach(
     spark: SparkSession,
     root: str,
     as_of: dt.date | str | None = None,
-    relative_sd: float = 0.01,
+    relative_sd: float = 0.015,
     config: AuditConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Estimated distinct paid, non-bot clients per campaign over the whole history."""
+    """Estimated distinct paid, non-bot clients per campaign over the whole history
+    (HyperLogLog++, about 1.2% relative standard deviation)."""
     as_of = as_date(as_of, DEFAULT_AS_OF)
     visits = AuditTables(spark, root).visits
     sessions = period_scan(visits, config.history_start, as_of).where(is_paid_human(config.channels))

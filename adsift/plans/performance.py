@@ -12,7 +12,7 @@ from adsift.functions.dates import month_start
 from adsift.functions.expressions import ratio
 from adsift.operators import audit, goals, trends
 from adsift.operators.common import null_safe_join
-from adsift.plans.audits import rolling_campaigns, rolling_detail, vertical_average_cpl
+from adsift.plans.audits import rolling_detail, vertical_average_cpl
 from adsift.plans.funnels import (
     _min_dau,
     campaign_rollup,
@@ -24,6 +24,7 @@ from adsift.plans.funnels import (
 )
 from adsift.plans.spending import day_spend, month_spend
 from adsift.operators.funnel import paid_touches
+from adsift.session import ensure_checkpoint_dir
 from adsift.sources.tables import AuditTables
 
 
@@ -40,9 +41,12 @@ def goal_resolution(
     return resolved_goals(AuditTables(spark, root), year, config)
 
 
-def status_rows(tables: AuditTables, as_of: dt.date, min_dau: int, config: AuditConfig) -> DataFrame:
+def status_rows(
+    tables: AuditTables, as_of: dt.date, min_dau: int, config: AuditConfig, detail: DataFrame | None = None
+) -> DataFrame:
     month_goals = goals.goals_for_month(resolved_goals(tables, as_of.year, config), month_start(as_of))
-    return goals.goal_status(rolling_detail(tables, as_of, min_dau, config), month_goals)
+    detail = detail if detail is not None else rolling_detail(tables, as_of, min_dau, config)
+    return goals.goal_status(detail, month_goals)
 
 
 def goal_status(
@@ -174,8 +178,12 @@ def campaign_mom_swing(
     return swing_rows(AuditTables(spark, root), as_of, _min_dau(min_dau, config), config)
 
 
-def diagnosis_rows(tables: AuditTables, as_of: dt.date, min_dau: int, config: AuditConfig) -> tuple[DataFrame, DataFrame]:
-    red = trends.red_pairs(status_rows(tables, as_of, min_dau, config))
+def diagnosis_rows(
+    tables: AuditTables, as_of: dt.date, min_dau: int, config: AuditConfig, status: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Red (campaign, vertical) pairs and their causes."""
+    status = status if status is not None else status_rows(tables, as_of, min_dau, config)
+    red = trends.red_pairs(status)
     latest = swing_rows(tables, as_of, min_dau, config).where(F.col("month") == F.lit(month_start(as_of)))
     return red, trends.diagnosis(red, latest)
 
@@ -224,7 +232,10 @@ def campaign_drilldown(
     as_of = as_date(as_of, DEFAULT_AS_OF)
     floor = _min_dau(min_dau, config)
     tables = AuditTables(spark, root)
-    detail = rolling_detail(tables, as_of, floor, config)
+    ensure_checkpoint_dir(spark)
+    # The campaign rows (bounded by campaigns x cells) feed four parts of the
+    # record; materialize them once instead of rescanning the sessions.
+    detail = rolling_detail(tables, as_of, floor, config).checkpoint(eager=True)
     per_vertical = detail.groupBy("campaign", "vertical").agg(
         F.array_sort(F.collect_set("channel")).alias("channels"),
         F.sum("dau").cast("bigint").alias("dau"),
@@ -238,14 +249,12 @@ def campaign_drilldown(
         ratio("dau_w_lead", "dau").alias("cr"),
         ratio("spend", "total_lead").alias("cpl"),
     )
-    shares = audit.vertical_share(rolling_campaigns(tables, as_of, floor, config)).select(
-        "campaign", "vertical", "share", "inflated_cpl_warning"
-    )
-    status = status_rows(tables, as_of, floor, config)
+    shares = audit.vertical_share(detail).select("campaign", "vertical", "share", "inflated_cpl_warning")
+    status = status_rows(tables, as_of, floor, config, detail)
     rating = status.groupBy("campaign", "vertical").agg(
         F.max("goal_cr").alias("goal_cr"), F.max("goal_cpl").alias("goal_cpl"), F.max("red").alias("red")
     )
-    red, diagnosed = diagnosis_rows(tables, as_of, floor, config)
+    red, diagnosed = diagnosis_rows(tables, as_of, floor, config, status)
     record = null_safe_join(funnel_part, shares, ["campaign", "vertical"], "left")
     record = null_safe_join(record, rating, ["campaign", "vertical"], "left")
     record = null_safe_join(record, diagnosed, ["campaign", "vertical"], "left")
