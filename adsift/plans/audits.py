@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adsift.config import DEFAULT_AS_OF, DEFAULT_CONFIG, AuditConfig, as_date
 from adsift.functions.expressions import campaign_network as network_of
+from adsift.functions.expressions import ratio
 from adsift.operators import audit
 from adsift.plans.funnels import CELL, _min_dau, campaigns_from, rolling_funnel_cells, rolling_rollup
 from adsift.plans.spending import rolling_spend
@@ -157,3 +158,37 @@ def campaign_ranking(
     return audit.rank_campaigns(rows, search).select(
         "vertical", "rank", "channel", "campaign", "dau", "save", "dau_w_adview", "dau_w_lead", "total_lead"
     )
+
+
+def spend_coverage(
+    spark: SparkSession, root: str, as_of: dt.date | str | None = None, config: AuditConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """How much of each vertical's rolling paid traffic the cost figures cover.
+
+    CPL can only be computed for campaigns whose name has platform spend in
+    the window. Per audited vertical: campaign rows (vertical, channel and
+    campaign groups, no floor) and those with spend, their summed audience
+    and leads, and the share of leads that comes from campaigns with spend.
+    """
+    as_of = as_date(as_of, DEFAULT_AS_OF)
+    tables = AuditTables(spark, root)
+    rows = rolling_campaigns(tables, as_of, 0, config)
+    spent = rolling_spend(tables, as_of, config).select("campaign", F.lit(True).alias("_spent"))
+    marked = rows.join(spent, "campaign", "left")
+    has = F.col("_spent").isNotNull()
+    per_vertical = marked.groupBy("vertical").agg(
+        F.count(F.lit(1)).cast("bigint").alias("campaign_rows"),
+        F.count_if(has).cast("bigint").alias("campaign_rows_with_spend"),
+        F.sum("dau").cast("bigint").alias("dau"),
+        F.sum(F.when(has, F.col("dau")).otherwise(0)).cast("bigint").alias("dau_with_spend"),
+        F.sum("total_lead").cast("bigint").alias("total_lead"),
+        F.sum(F.when(has, F.col("total_lead")).otherwise(0)).cast("bigint").alias("total_lead_with_spend"),
+    )
+    grid = spark.range(1).select(F.explode(F.array(*[F.lit(v) for v in config.verticals])).alias("vertical"))
+    filled = grid.join(per_vertical, "vertical", "left")
+    counts = ["campaign_rows", "campaign_rows_with_spend", "dau", "dau_with_spend", "total_lead", "total_lead_with_spend"]
+    return filled.select(
+        "vertical",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+        ratio("total_lead_with_spend", "total_lead").alias("lead_coverage"),
+    )

@@ -239,6 +239,41 @@ def monthly_campaign_funnel(
     )
 
 
+# ---------------------------------------------------------------- weekly
+
+
+def week_ending(date_col: str = "date") -> F.Column:
+    """The Sunday that ends the (Monday to Sunday) week of a date."""
+    return F.next_day(F.date_sub(F.col(date_col), 1), "Sun")
+
+
+def weeks_through(start: dt.date, end: dt.date) -> list[dt.date]:
+    first = start + dt.timedelta(days=(6 - start.weekday()) % 7)
+    weeks = []
+    while first <= end + dt.timedelta(days=(6 - end.weekday()) % 7):
+        weeks.append(first)
+        first += dt.timedelta(days=7)
+    return weeks
+
+
+def weekly_funnel(
+    spark: SparkSession, root: str, as_of: dt.date | str | None = None, config: AuditConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Paid funnel per week (Monday to Sunday, labelled by its Sunday), vertical and channel.
+
+    Weeks run from the one holding the history start through the one holding
+    as_of (counted to date), 8 cells each, zeros where empty; the weeks line
+    up with the weekly property segment table.
+    """
+    as_of = as_date(as_of, DEFAULT_AS_OF)
+    tables = AuditTables(spark, root)
+    touches = audited(
+        paid_touches(tables.visits, tables.category_dim, config.history_start, as_of, config), config.verticals
+    ).withColumn("week_ending", week_ending())
+    grid = cell_grid(spark, config.verticals, config.channels, "week_ending", weeks_through(config.history_start, as_of))
+    return funnel(touches, ["week_ending", *CELL], fill=grid).select("week_ending", *CELL, *FUNNEL_MEASURES)
+
+
 # ---------------------------------------------------------------- daily
 
 

@@ -60,6 +60,8 @@ REPORTS = {
     "campaign_name_variants": quality_reports.campaign_name_variants,
     "lookup_key_duplicates": quality_reports.lookup_key_duplicates,
     "publish_gates": refresh.publish_gates,
+    "weekly_funnel": funnels.weekly_funnel,
+    "spend_coverage": audits.spend_coverage,
 }
 
 
