@@ -20,6 +20,26 @@ RECOMMENDED_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes`` (for example 100 TB).
+
+    Shuffles start with enough partitions that none exceeds the target size;
+    adaptive execution then coalesces small ones and splits skewed ones.
+    File splits use the same target, so a scan task reads about that much.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    size = str(target_partition_bytes)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        # Broadcast only sides that runtime statistics prove small.
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "adsift", conf: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings (``master`` only for local runs)."""
     builder = SparkSession.builder.appName(app_name)

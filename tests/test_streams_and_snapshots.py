@@ -78,3 +78,16 @@ def test_rolling_document_round_trip(spark, sf001, scratch):
 def test_import_of_a_missing_document_is_empty(spark, scratch):
     imported = snapshots.import_rolling(spark, f"{scratch}/nothing-here")
     assert all(df.count() == 0 for df in imported.values())
+
+
+def test_reports_read_an_ingested_date_partitioned_table(spark, sf001, scratch):
+    from pathlib import Path
+
+    ingest.visit_ingest(spark, sf001, f"{scratch}/visits")
+    for name in ("category_dim", "spend_daily", "prior_saves"):
+        read_table(spark, sf001, name).write.parquet(f"{scratch}/{name}.parquet")
+    assert not Path(f"{scratch}/visits.parquet").exists()
+    got = funnels.funnel_summary(spark, scratch)
+    assert same(got, funnels.funnel_summary(spark, sf001))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
