@@ -64,24 +64,32 @@ class RefreshResult:
     rows: DataFrame
     count: int
     detail: str = ""
+    cube: DataFrame | None = None
 
 
 def _empty_like(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame([], df.schema)
 
 
-def touch_cube(
-    tables: AuditTables, start: dt.date, end: dt.date, config: AuditConfig, reused: bool = True
-) -> DataFrame:
+def touch_cube(tables: AuditTables, start: dt.date, end: dt.date, config: AuditConfig) -> DataFrame:
     """Paid touches (any vertical) rolled up per date, cell, campaign and client.
 
-    When several results of the run read it (``reused``), it is checkpointed
-    so the visits are scanned once.
+    Several results and gate counts of a run read it, so it is checkpointed
+    and the sessions are scanned once.
     """
     ensure_checkpoint_dir(tables.spark)
     touches = paid_touches(tables.visits, tables.category_dim, start, end, config)
-    cube = client_rollup(touches, ["date", *CAMPAIGN])
-    return cube.checkpoint(eager=True) if reused else cube
+    return client_rollup(touches, ["date", *CAMPAIGN]).checkpoint(eager=True)
+
+
+def count_rows(*frames: DataFrame) -> list[int]:
+    """Row counts of several DataFrames, computed in one Spark job."""
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).withColumn("i", F.lit(i)) for i, df in enumerate(frames)]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    found = {r["i"]: r["n"] for r in union.collect()}
+    return [int(found[i]) for i in range(len(frames))]
 
 
 def cube_funnel(cube: DataFrame, keys: list[str]) -> DataFrame:
@@ -206,19 +214,19 @@ def run_rolling_refresh(
     campaigns_all = cube_funnel(cube, CAMPAIGN).where(F.col("dau") >= min_dau)
     spend = campaign_spend(period_scan(tables.spend_daily, window.start, window.end))
 
-    counts = (cells_all.count(), campaigns_all.count(), spend.count())
+    counts = tuple(count_rows(cells_all, campaigns_all, spend))
     needed = (gates.rolling_funnel, gates.rolling_campaigns, gates.rolling_spend)
     cells = zero_filled(audited(cells_all, config.verticals), config.verticals, config.channels)
     funnel_rows = audit.with_cell_saves(cells, tables.prior_saves).select(*CELL, *FUNNEL_MEASURES, "save")
     if any(c < n for c, n in zip(counts, needed)):
-        return RefreshResult(FAILED, _empty_like(funnel_rows), 0, f"gate counts {counts} below {needed}")
+        return RefreshResult(FAILED, _empty_like(funnel_rows), 0, f"gate counts {counts} below {needed}", cube)
 
     campaign_rows = audit.carry_forward_campaigns(
         audited(campaigns_all, config.verticals), tables.prior_saves, config.verticals
     ).select(*CAMPAIGN, "dau", "save", "dau_w_adview", "dau_w_lead", "total_lead")
     store.publish("rolling", {"funnel": funnel_rows, "campaigns": campaign_rows, "spend": spend}, as_of)
     published = store.read("rolling", "funnel")
-    return RefreshResult(WRITTEN, published, published.count())
+    return RefreshResult(WRITTEN, published, published.count(), cube=cube)
 
 
 def rolling_refresh(
@@ -251,17 +259,23 @@ def run_monthly_refresh(
     min_dau: int,
     gates: PublishGates,
     config: AuditConfig,
+    window_cube: DataFrame | None = None,
 ) -> RefreshResult:
+    """``window_cube``: a touch cube already covering the month's period (such as
+    the rolling window's), reused instead of scanning the sessions again."""
     tables = AuditTables(spark, root)
     period = month_period(month, as_of)
     first = period.start
-    cube = touch_cube(tables, period.start, period.end, config)
+    if window_cube is not None:
+        cube = window_cube.where(F.col("date").between(F.lit(period.start), F.lit(period.end)))
+    else:
+        cube = touch_cube(tables, period.start, period.end, config)
     cells_all = cube_funnel(cube, CELL)
     campaigns_all = cube_funnel(cube, CAMPAIGN).where(F.col("dau") >= min_dau)
     month_col = F.lit(first).alias("month")
     cells = zero_filled(audited(cells_all, config.verticals), config.verticals, config.channels)
     funnel_rows = cells.select(month_col, *CELL, *FUNNEL_MEASURES)
-    counts = (cells_all.count(), campaigns_all.count())
+    counts = tuple(count_rows(cells_all, campaigns_all))
     if counts[0] < gates.monthly_funnel or counts[1] < gates.monthly_campaigns:
         return RefreshResult(FAILED, _empty_like(funnel_rows), 0, f"gate counts {counts}")
 
@@ -320,8 +334,9 @@ def run_daily_append(
     )
     if start > as_of:
         return RefreshResult(SKIPPED, empty, 0, "history already current")
-    cube = touch_cube(tables, start, as_of, config, reused=False)
-    per_day_all = cube_funnel(cube, ["date", *CELL]).checkpoint(eager=True)
+    ensure_checkpoint_dir(spark)
+    touches = paid_touches(tables.visits, tables.category_dim, start, as_of, config)
+    per_day_all = funnel_measures(client_rollup(touches, ["date", *CELL]), ["date", *CELL]).checkpoint(eager=True)
     if per_day_all.count() == 0:
         if start == as_of:
             return RefreshResult(SKIPPED, empty, 0, f"no data yet for {start}")
@@ -440,10 +455,18 @@ def run_all(
 ) -> list[tuple[int, str, str, int, str]]:
     """Run the four refreshes in order, stopping after the first failure."""
     gates = config.gates
+    shared: dict[str, DataFrame | None] = {}
+
+    def rolling() -> RefreshResult:
+        result = run_rolling_refresh(spark, root, store, as_of, config.min_dau, gates, config)
+        shared["cube"] = result.cube
+        return result
+
     jobs = {
-        "rolling_refresh": lambda: run_rolling_refresh(spark, root, store, as_of, config.min_dau, gates, config),
+        "rolling_refresh": rolling,
+        # The month to date lies inside the rolling window: reuse its touch cube.
         "monthly_refresh": lambda: run_monthly_refresh(
-            spark, root, store, as_of, month_start(as_of), config.min_dau, gates, config
+            spark, root, store, as_of, month_start(as_of), config.min_dau, gates, config, shared.get("cube")
         ),
         "daily_history_append": lambda: run_daily_append(spark, root, store, as_of, config),
         "weekly_segment_refresh": lambda: run_segment_refresh(spark, root, store, as_of, gates, config),

@@ -17,6 +17,7 @@ job). A single writer per kind is assumed.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -91,8 +92,14 @@ class ResultStore:
     def publish(self, kind: str, tables: dict[str, DataFrame], as_of: dt.date) -> int:
         """Write ``tables`` as the next version of ``kind``, then commit it."""
         version = (self.latest_version(kind) or 0) + 1
-        for name, df in tables.items():
+
+        def write(item: tuple[str, DataFrame]) -> None:
+            name, df = item
             df.write.mode("overwrite").parquet(self._table_path(kind, version, name))
+
+        # The tables are independent Spark jobs; submit them together.
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            list(pool.map(write, tables.items()))
         run = self.spark.createDataFrame(
             [(version, as_of, dt.datetime.now(dt.timezone.utc), sorted(tables))], RUN_SCHEMA
         )
