@@ -46,7 +46,9 @@ def main(argv: list[str] | None = None) -> int:
     ref.add_argument("--store", required=True)
     ref.add_argument("--as-of")
     exp = sub.add_parser("export", help="write the dashboard JSON documents")
-    exp.add_argument("--tables", required=True)
+    source = exp.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="compute the results from these tables")
+    source.add_argument("--store", help="export the latest published versions of this store")
     exp.add_argument("--out", required=True)
     exp.add_argument("--as-of")
     args = parser.parse_args(argv)
@@ -67,6 +69,19 @@ def main(argv: list[str] | None = None) -> int:
         report = refresh.full_refresh_run(spark, args.tables, store_root=args.store, as_of=args.as_of)
         report.show(truncate=False)
         return 1 if any(r["status"] == refresh.FAILED for r in report.collect()) else 0
+    if args.store:
+        import datetime as dt
+
+        from adsift.config import DEFAULT_AS_OF, as_date
+        from adsift.plans.store import ResultStore
+        from adsift.sources import snapshots
+
+        as_of = as_date(args.as_of, DEFAULT_AS_OF)
+        documents = snapshots.export_documents(
+            ResultStore(spark, args.store), as_of, dt.datetime.now(dt.timezone.utc).isoformat()
+        )
+        snapshots.write_documents(documents, args.out)
+        return 0
     snapshot_jobs.snapshot_export(spark, args.tables, folder=args.out, as_of=args.as_of)
     return 0
 

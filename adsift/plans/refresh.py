@@ -206,8 +206,13 @@ def run_rolling_refresh(
     min_dau: int,
     gates: PublishGates,
     config: AuditConfig,
+    prior_saves: DataFrame | None = None,
 ) -> RefreshResult:
+    """``prior_saves`` overrides the ``prior_saves`` table, for example with the
+    saves of a previously published rolling document
+    (``sources.snapshots.prior_saves_from_rolling``)."""
     tables = AuditTables(spark, root)
+    saves = prior_saves if prior_saves is not None else tables.prior_saves
     window = rolling_period(as_of, config.lookback_days)
     cube = touch_cube(tables, window.start, window.end, config)
     cells_all = cube_funnel(cube, CELL)
@@ -217,13 +222,11 @@ def run_rolling_refresh(
     counts = tuple(count_rows(cells_all, campaigns_all, spend))
     needed = (gates.rolling_funnel, gates.rolling_campaigns, gates.rolling_spend)
     cells = zero_filled(audited(cells_all, config.verticals), config.verticals, config.channels)
-    funnel_rows = audit.with_cell_saves(cells, tables.prior_saves).select(*CELL, *FUNNEL_MEASURES, "save")
+    funnel_rows = audit.with_cell_saves(cells, saves).select(*CELL, *FUNNEL_MEASURES, "save")
     if any(c < n for c, n in zip(counts, needed)):
         return RefreshResult(FAILED, _empty_like(funnel_rows), 0, f"gate counts {counts} below {needed}", cube)
 
-    campaign_rows = audit.carry_forward_campaigns(
-        audited(campaigns_all, config.verticals), tables.prior_saves, config.verticals
-    ).select(*CAMPAIGN, "dau", "save", "dau_w_adview", "dau_w_lead", "total_lead")
+    campaign_rows = audit.carry_forward_campaigns(audited(campaigns_all, config.verticals), saves, config.verticals).select(*CAMPAIGN, "dau", "save", "dau_w_adview", "dau_w_lead", "total_lead")
     store.publish("rolling", {"funnel": funnel_rows, "campaigns": campaign_rows, "spend": spend}, as_of)
     published = store.read("rolling", "funnel")
     return RefreshResult(WRITTEN, published, published.count(), cube=cube)

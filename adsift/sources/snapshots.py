@@ -226,6 +226,8 @@ def export_documents(store: ResultStore, as_of: dt.date, generated_at: str) -> D
         parts.append(
             segment_document(store.read("segments", "entries"), store.read("segments", "segments"), store.read("segments", "grand_total"))
         )
+    if not parts:
+        return store.spark.createDataFrame([], "document string, json string")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
