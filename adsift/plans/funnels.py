@@ -94,12 +94,6 @@ def funnel_summary(
     return cells.select(*CELL, *FUNNEL_MEASURES)
 
 
-def campaign_rows(touches: DataFrame, keys: list[str], min_dau: int, config: AuditConfig) -> DataFrame:
-    """Funnel per keys and campaign in the audited verticals, with dau >= min_dau."""
-    grouped = funnel(audited(touches, config.verticals), [*keys, "vertical", "channel", "campaign"])
-    return grouped.where(F.col("dau") >= min_dau)
-
-
 def campaign_funnel(
     spark: SparkSession,
     root: str,
@@ -310,7 +304,8 @@ def campaign_daily_funnel(
     end = as_date(end, DEFAULT_AS_OF)
     tables = AuditTables(spark, root)
     touches = paid_touches(tables.visits, tables.category_dim, start, end, config)
-    return campaign_rows(touches, ["date"], 0, config).select("date", *CELL, "campaign", *FUNNEL_MEASURES)
+    rollup = campaign_rollup(touches, ["date"], config)
+    return campaigns_from(rollup, ["date"], 0).select("date", *CELL, "campaign", *FUNNEL_MEASURES)
 
 
 def trailing_window_funnel(
