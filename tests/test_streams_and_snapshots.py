@@ -91,3 +91,16 @@ def test_reports_read_an_ingested_date_partitioned_table(spark, sf001, scratch):
     assert same(got, funnels.funnel_summary(spark, sf001))
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan
+
+
+def test_reingesting_a_date_replaces_that_date_only(spark, odd, scratch):
+    target = f"{scratch}/visits"
+    ingest.visit_ingest(spark, odd, target)
+    source = read_table(spark, odd, "visits")
+    day = source.agg(F.min("date")).first()[0]
+    # A corrected export of one day: the same sessions with the campaign blanked.
+    fix = source.where(F.col("date") == day).withColumn("campaign", F.lit("corrected"))
+    fix.write.parquet(f"{scratch}/fix")
+    stored = ingest.ingest_visits(spark, f"{scratch}/fix", target)
+    assert same(stored.where(F.col("date") == day), fix)
+    assert same(stored.where(F.col("date") != day), source.where(F.col("date") != day))
