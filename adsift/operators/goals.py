@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adsift.functions.expressions import grid_of, ratio
+from adsift.functions.expressions import ratio
 from adsift.operators.common import sized_broadcast
 
 # Metrics that carry goals, in dashboard order.
@@ -44,8 +44,11 @@ def goal_resolution(
 ) -> DataFrame:
     """The goal in force per vertical, month of ``year`` and metric, with its source."""
     spark = goals.sparkSession
-    grid = spark.range(1).select(
-        F.inline(grid_of({"vertical": list(verticals), "m": list(range(1, 13)), "metric": list(metrics)}))
+    grid = (
+        spark.range(1)
+        .select(F.explode(F.array(*[F.lit(v) for v in verticals])).alias("vertical"))
+        .select("vertical", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("m"))
+        .select("vertical", "m", F.explode(F.array(*[F.lit(x) for x in metrics])).alias("metric"))
     )
     first_half = F.col("m") <= 6
     monthly_metric = F.col("metric").isin(list(MONTHLY_GOAL_METRICS))
