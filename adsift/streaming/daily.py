@@ -6,13 +6,13 @@ checkpoint folder, so a restart resumes after the last committed batch.
 
 * ``daily_funnel_stream``: distinct audiences cannot be updated from
   partial counts, so each micro-batch stores its per-client rollup (one row
-  per date, cell and client) under its batch id, then recounts only the
-  dates the batch touched from every stored rollup of those dates and
-  overwrites those date partitions of the result. A replayed batch rewrites
-  its own rollup folder, so nothing is counted twice.
+  per date, cell and client) under its batch id, partitioned by month, then
+  recounts the months the batch touched from every stored rollup of those
+  months and overwrites those month partitions of the result. A replayed
+  batch rewrites its own rollup folder, so nothing is counted twice.
 * ``daily_spend_stream``: sums are additive, so a stateful streaming
   aggregation per (date, campaign) keeps running totals; each micro-batch
-  merges the updated keys into the affected date partitions. Keys whose
+  merges the updated keys into the affected month partitions. Keys whose
   net spend is not positive are filtered out when the result is read.
 """
 
@@ -53,6 +53,11 @@ def _source(spark: SparkSession, landing: str, schema, max_files_per_trigger: in
     return reader.parquet(landing)
 
 
+def _months_of(df: DataFrame) -> list:
+    """The months present in a (small) batch result, read by the Spark driver."""
+    return [r["month"] for r in df.select("month").distinct().collect()]
+
+
 def daily_funnel_stream(
     spark: SparkSession,
     landing: str,
@@ -63,8 +68,10 @@ def daily_funnel_stream(
 ) -> DataFrame:
     """Process the visit files that have landed, then return the daily funnel.
 
-    ``work_dir`` holds the stream checkpoint, the per-batch rollups and the
-    result table (partitioned by date); reuse it to resume.
+    ``work_dir`` holds the stream checkpoint, the per-batch rollups
+    (``rollups/batch=N/month=M``) and the result table (partitioned by month);
+    reuse it to resume. A batch recounts only the months it touched, reading
+    just those months' rollups (partition pruning).
     """
     ensure_checkpoint_dir(spark)
     rollups, result = f"{work_dir}/rollups", f"{work_dir}/result"
@@ -74,15 +81,21 @@ def daily_funnel_stream(
         sessions = paid_traffic(batch.where(F.col("date") >= F.lit(config.history_start)), config.channels)
         touches = touch_verticals(category_touches(sessions), dim, config.broadcast_row_limit)
         rollup = client_rollup(audited(touches, config.verticals), ["date", *CELL])
-        rollup.write.mode("overwrite").parquet(f"{rollups}/batch-{batch_id:09d}")
-        dates = spark.read.parquet(f"{rollups}/batch-{batch_id:09d}").select("date").distinct()
-        stored = spark.read.option("recursiveFileLookup", "true").parquet(rollups)
-        touched = stored.join(dates, "date", "left_semi")
-        per_day = funnel_measures(coarsen_rollup(touched, ["date", *CELL]), ["date", *CELL])
-        filled = filled_per_period(per_day, config.verticals, config.channels, "date").select(
-            "date", *CELL, *FUNNEL_MEASURES
+        own = f"{rollups}/batch={batch_id}"
+        rollup.withColumn("month", F.trunc("date", "month")).write.mode("overwrite").partitionBy("month").parquet(own)
+        months = _months_of(spark.read.parquet(own))
+        if not months:
+            return
+        stored = spark.read.parquet(rollups).where(F.col("month").isin(months))
+        per_day = funnel_measures(coarsen_rollup(stored, ["date", *CELL]), ["date", *CELL])
+        filled = filled_per_period(per_day, config.verticals, config.channels, "date")
+        (
+            filled.select("date", *CELL, *FUNNEL_MEASURES, F.trunc("date", "month").alias("month"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month")
+            .parquet(result)
         )
-        filled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(result)
 
     query = (
         _source(spark, landing, VISITS, max_files_per_trigger)
@@ -99,15 +112,19 @@ def daily_funnel_stream(
 
 
 def _merge_spend(spark: SparkSession, result: str, updates: DataFrame) -> None:
-    """Replace the updated (date, campaign) totals inside their date partitions."""
-    fresh = updates.select("date", "campaign", "lead", "net_spend", "rows")
+    """Replace the updated (date, campaign) totals inside their month partitions."""
+    fresh = updates.select("date", "campaign", "lead", "net_spend", "rows", F.trunc("date", "month").alias("month"))
+    fresh = fresh.checkpoint(eager=True)
+    months = _months_of(fresh)
+    if not months:
+        return
     if _exists(spark, result):
-        current = spark.read.parquet(result).join(fresh.select("date").distinct(), "date", "left_semi")
+        current = spark.read.parquet(result).where(F.col("month").isin(months))
         kept = null_safe_join(current, fresh.select("date", "campaign"), ["date", "campaign"], "left_anti")
         fresh = kept.select(*fresh.columns).unionByName(fresh)
     # Cut the lineage to the files about to be replaced before overwriting them.
     merged = fresh.checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(result)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(result)
 
 
 def daily_spend_stream(
@@ -145,7 +162,7 @@ def read_daily_spend(spark: SparkSession, result: str) -> DataFrame:
     """Positive daily spend from the streamed running totals."""
     if not _exists(spark, result):
         return spark.createDataFrame([], "date date, campaign string, lead bigint, spend bigint")
-    totals = spark.read.parquet(result)
+    totals = spark.read.parquet(result).drop("month")
     return totals.where(F.col("net_spend") > 0).select(
         "date",
         "campaign",
