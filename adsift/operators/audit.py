@@ -97,6 +97,16 @@ def vertical_share(campaigns: DataFrame, warn_below: float = 0.3) -> DataFrame:
     return shared.withColumn("inflated_cpl_warning", F.col("share") < warn_below)
 
 
+def campaign_exclusions(rows: DataFrame, excluded: Sequence[str] = (), name_pattern: str = "install") -> DataFrame:
+    """Rows minus listed campaign names (exact) and names containing ``name_pattern``
+    in lower case (app-install campaigns). A null name is never excluded."""
+    name = F.col("campaign")
+    dropped = name.isNotNull() & (
+        (name.isin(list(excluded)) if excluded else F.lit(False)) | F.lower(name).contains(name_pattern)
+    )
+    return rows.where(~dropped)
+
+
 def active_campaigns(
     campaigns: DataFrame,
     excluded: Sequence[str] = (),
@@ -105,13 +115,8 @@ def active_campaigns(
 ) -> DataFrame:
     """Campaign rows minus excluded names, app-install names and minority verticals."""
     shares = vertical_share(campaigns).select("campaign", "vertical", "share")
-    rows = null_safe_join(campaigns, shares, ["campaign", "vertical"], "left")
-    name = F.col("campaign")
-    dropped_by_name = name.isNotNull() & (
-        (name.isin(list(excluded)) if excluded else F.lit(False)) | F.lower(name).contains(name_pattern)
-    )
-    keep = ~dropped_by_name & ~F.coalesce(F.col("share") < min_share, F.lit(False))
-    return rows.where(keep).drop("share")
+    rows = null_safe_join(campaign_exclusions(campaigns, excluded, name_pattern), shares, ["campaign", "vertical"], "left")
+    return rows.where(~F.coalesce(F.col("share") < min_share, F.lit(False))).drop("share")
 
 
 def rank_campaigns(rows: DataFrame, search: str | None = None) -> DataFrame:
