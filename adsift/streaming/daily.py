@@ -14,6 +14,10 @@ checkpoint folder, so a restart resumes after the last committed batch.
   aggregation per (date, campaign) keeps running totals; each micro-batch
   merges the updated keys into the affected month partitions. Keys whose
   net spend is not positive are filtered out when the result is read.
+  There is no watermark on purpose: a refund may arrive for any earlier day
+  and must still change it. The state is one entry per day and campaign,
+  small enough to keep; sessions from ``adsift.session.build_session`` keep
+  it in RocksDB.
 """
 
 from __future__ import annotations
