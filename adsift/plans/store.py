@@ -89,13 +89,22 @@ class ResultStore:
         path = self._table_path(kind, version, table)
         return self.spark.read.parquet(path) if _exists(self.spark, path) else None
 
+    def _next_version(self, kind: str) -> int:
+        """One above every version folder present, committed or left by a failed run."""
+        names = _list_names(self.spark, f"{self.root}/{kind}")
+        numbers = [int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit()]
+        return max([0, *numbers, *self.committed(kind)]) + 1
+
     def publish(self, kind: str, tables: dict[str, DataFrame], as_of: dt.date) -> int:
-        """Write ``tables`` as the next version of ``kind``, then commit it."""
-        version = (self.latest_version(kind) or 0) + 1
+        """Write ``tables`` as a new version of ``kind``, then commit it.
+
+        Every write goes to new paths; nothing already stored is replaced.
+        """
+        version = self._next_version(kind)
 
         def write(item: tuple[str, DataFrame]) -> None:
             name, df = item
-            df.write.mode("overwrite").parquet(self._table_path(kind, version, name))
+            df.write.mode("errorifexists").parquet(self._table_path(kind, version, name))
 
         # The tables are independent Spark jobs; submit them together.
         with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
@@ -103,6 +112,6 @@ class ResultStore:
         run = self.spark.createDataFrame(
             [(version, as_of, dt.datetime.now(dt.timezone.utc), sorted(tables))], RUN_SCHEMA
         )
-        run.coalesce(1).write.mode("overwrite").parquet(self._table_path(kind, version, "_run"))
+        run.coalesce(1).write.mode("errorifexists").parquet(self._table_path(kind, version, "_run"))
         _touch(self.spark, f"{self._marker_dir(kind)}/v{version:06d}")
         return version

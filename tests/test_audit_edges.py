@@ -12,6 +12,7 @@ from adsift.plans import refresh
 from adsift.plans.store import ResultStore
 from tests.builders import d, write_tables
 
+# Campaign rows below are made up for the tests.
 CAMPAIGN_ROWS = "vertical string, channel string, campaign string, dau bigint, dau_w_adview bigint, dau_w_lead bigint, total_lead bigint"
 
 

@@ -39,6 +39,7 @@ def test_approx_campaign_reach_within_five_percent(spark, sf001):
 
 
 def test_global_rank_matches_row_number(spark):
+    # Random made-up segment rows.
     rng = random.Random(7)
     rows = [(f"s{rng.randint(0, 40)}", rng.choice([None, 1.5, 2.0, float(rng.randint(-5, 5))])) for _ in range(300)]
     df = spark.createDataFrame(rows, "segment_full string, lead_deficit double").repartition(5)
@@ -50,6 +51,7 @@ def test_global_rank_matches_row_number(spark):
 
 
 def test_trailing_window_equals_brute_force(spark, scratch):
+    # Random made-up sessions.
     rng = random.Random(11)
     start = dt.date(2026, 1, 1)
     clients = [f"c{i}" for i in range(12)] + [None]

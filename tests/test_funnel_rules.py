@@ -13,6 +13,7 @@ DIM = [
     (13010, "jobs"), (9000, None), (12010, "svc"),
 ]
 
+# Made-up sessions for the test.
 VISITS = [
     # client a: property and goods touches on the run date, bot flag unknown
     (d("2026-08-22"), "a", 1, "Paid Search", "c1", None, [(" 1010", 1, 0), ("5010", 0, 2)]),

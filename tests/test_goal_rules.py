@@ -10,6 +10,7 @@ from adsift.operators import goals, trends
 from adsift.plans import performance
 from tests.builders import d, write_tables
 
+# Made-up goals for the test.
 GOALS = [
     ("pty", "2026-03", "cr", 0.30),
     ("pty", "2026-03", "cpl", 1000.0),

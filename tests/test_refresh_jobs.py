@@ -75,7 +75,7 @@ def _visit(day: str, client: str):
 
 @pytest.fixture()
 def lagged(spark, scratch):
-    """Traffic through 2026-08-20, spend through 2026-08-22."""
+    """Made-up traffic through 2026-08-20 and spend through 2026-08-22."""
     visits = [_visit(f"2026-08-{day:02d}", "a") for day in range(18, 21)]
     spend = [(d("2026-08-20"), "c1", 1, 10), (d("2026-08-22"), "c1", 1, 7)]
     from decimal import Decimal

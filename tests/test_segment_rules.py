@@ -7,6 +7,7 @@ import pytest
 from adsift.plans import segment_reports
 from tests.builders import d, rows_of, ts, write_tables
 
+# Made-up listings and thresholds for the test.
 TIERS = [(1, 1010, "sell", 100, 200), (1, 1020, "let", 100, 200)]
 LEGACY = [("Hà Nội", "sell", 1010, 150)]
 ADS = [

@@ -5,6 +5,7 @@ from __future__ import annotations
 from adsift.plans import spending
 from tests.builders import d, money, rows_of, write_tables
 
+# Made-up spend rows for the test.
 SPEND = [
     (d("2026-08-10"), "half_down", 1, money("2.50")),
     (d("2026-08-10"), "half_up", None, money("3.50")),

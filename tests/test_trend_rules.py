@@ -6,6 +6,7 @@ import datetime as dt
 
 from adsift.operators import trends
 
+# Campaign rows below are made up for the tests.
 ROWS = "month date, vertical string, channel string, campaign string, dau bigint, dau_w_adview bigint, dau_w_lead bigint, total_lead bigint"
 
 
