@@ -323,25 +323,41 @@ def monthly_refresh(
 
 
 def run_daily_append(
-    spark: SparkSession, root: str, store: ResultStore, as_of: dt.date, config: AuditConfig
+    spark: SparkSession,
+    root: str,
+    store: ResultStore,
+    as_of: dt.date,
+    config: AuditConfig,
+    lookback_days: int = 0,
 ) -> RefreshResult:
+    """Append the days after the latest recorded day through ``as_of``.
+
+    ``lookback_days`` re-reads that many recorded days before the mark as
+    well (for days loaded partly or late); their rows are replaced. With the
+    default 0, recorded days are never rewritten.
+    """
     tables = AuditTables(spark, root)
     funnel_history = store.read("daily", "funnel")
     spend_history = store.read("daily", "spend")
     last_day = None
     if funnel_history is not None:
         last_day = funnel_history.agg(F.max("date").alias("d")).first()["d"]
-    start = last_day + dt.timedelta(days=1) if last_day is not None else config.history_start
+    if last_day is None:
+        start = config.history_start
+    else:
+        start = max(config.history_start, last_day + dt.timedelta(days=1 - lookback_days))
+        funnel_history = funnel_history.where(F.col("date") < F.lit(start))
     empty = tables.spark.createDataFrame(
         [], "date date, vertical string, channel string, dau bigint, dau_w_adview bigint, dau_w_lead bigint, total_lead bigint"
     )
     if start > as_of:
         return RefreshResult(SKIPPED, empty, 0, "history already current")
+    new_days = (as_of - start).days + 1
     ensure_checkpoint_dir(spark)
     touches = paid_touches(tables.visits, tables.category_dim, start, as_of, config)
     per_day_all = funnel_measures(client_rollup(touches, ["date", *CELL]), ["date", *CELL]).checkpoint(eager=True)
     if per_day_all.count() == 0:
-        if start == as_of:
+        if new_days == 1:
             return RefreshResult(SKIPPED, empty, 0, f"no data yet for {start}")
         return RefreshResult(FAILED, empty, 0, f"no data for {start}..{as_of}")
 
@@ -373,12 +389,14 @@ def daily_history_append(
     root: str,
     store_root: str | None = None,
     as_of: dt.date | str | None = None,
+    lookback_days: int = 0,
     config: AuditConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Append the days after the latest recorded day through as_of; returns the
     added funnel rows (none when skipped or failed)."""
     as_of = as_date(as_of, DEFAULT_AS_OF)
-    return run_daily_append(spark, root, _store(spark, store_root, "daily"), as_of, config).rows
+    store = _store(spark, store_root, "daily")
+    return run_daily_append(spark, root, store, as_of, config, lookback_days).rows
 
 
 # ---------------------------------------------------------------- segments

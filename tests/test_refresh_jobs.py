@@ -121,3 +121,33 @@ def test_full_run_stops_after_a_failure(spark, sf001, scratch):
     report = refresh.run_all(spark, sf001, ResultStore(spark, f"{scratch}/b"), AS_OF, SMALL)
     assert [r[2] for r in report] == ["written"] * 4
     assert [r[3] for r in report][:2] == [8, 8]
+
+
+def test_lookback_replaces_recent_days(spark, scratch):
+    config = AuditConfig(history_start=dt.date(2026, 8, 18))
+    dim = [(1010, "pty")]
+    first = write_tables(spark, {"visits": [_visit("2026-08-18", "a"), _visit("2026-08-19", "a")], "category_dim": dim}, f"{scratch}/t1")
+    store = ResultStore(spark, f"{scratch}/store")
+    assert refresh.run_daily_append(spark, first, store, dt.date(2026, 8, 19), config).status == refresh.WRITTEN
+    # 2026-08-19 was loaded partly: a second client arrives late, and 2026-08-20 lands.
+    later = write_tables(
+        spark,
+        {"visits": [_visit("2026-08-18", "a"), _visit("2026-08-19", "a"), _visit("2026-08-19", "b"), _visit("2026-08-20", "c")],
+         "category_dim": dim},
+        f"{scratch}/t2",
+    )
+    plain = ResultStore(spark, f"{scratch}/plain")
+    refresh.run_daily_append(spark, first, plain, dt.date(2026, 8, 19), config)
+    refresh.run_daily_append(spark, later, plain, dt.date(2026, 8, 20), config)
+    refresh.run_daily_append(spark, later, store, dt.date(2026, 8, 20), config, lookback_days=1)
+
+    def dau(s, day):
+        return (
+            s.read("daily", "funnel")
+            .where((F.col("date") == d(day)) & (F.col("vertical") == "pty") & (F.col("channel") == "Paid Search"))
+            .first()["dau"]
+        )
+
+    assert (dau(plain, "2026-08-19"), dau(store, "2026-08-19")) == (1, 2)
+    assert dau(store, "2026-08-18") == 1 and dau(store, "2026-08-20") == 1
+    assert store.read("daily", "funnel").count() == 3 * 8
