@@ -14,7 +14,8 @@ Four documents are produced, matching what the dashboard reads:
 * segments: ``{vertical: {week_ending, generated_at, segments[], grand_total}}``.
 
 In funnel cells ``lead`` counts clients with a lead; in spend entries it counts
-leads. A null campaign is written under the key ``"null"``. Documents are
+leads. A null campaign is written under the key ``"null"`` and read back as
+null (so a campaign literally named ``null`` cannot be told apart). Documents are
 assembled with Spark aggregates over the (small, aggregated) result tables;
 each document is one text row, written with ``DataFrame.write.text``.
 """
@@ -38,6 +39,11 @@ def _key(c: str | Column) -> Column:
     return F.coalesce(col.cast("string"), F.lit("null"))
 
 
+def _unkey(c: str) -> Column:
+    """A campaign map key back to the name: ``"null"`` stands for no name."""
+    return F.when(F.col(c) != "null", F.col(c)).alias(c)
+
+
 def _cell(with_save: bool) -> Column:
     fields = [F.col("dau").alias("dau")]
     if with_save:
@@ -287,7 +293,7 @@ def import_rolling(spark: SparkSession, path: str) -> dict[str, DataFrame]:
         F.col("r")[5].cast("bigint").alias("lead"),
         F.col("r")[6].cast("bigint").alias("totalLead"),
     )
-    spend = doc.select(F.explode("spend_last30").alias("campaign", "s")).select("campaign", "s.lead", "s.spend")
+    spend = doc.select(F.explode("spend_last30").alias("campaign", "s")).select(_unkey("campaign"), "s.lead", "s.spend")
     return {"summary": summary, "campaigns": campaigns, "spend": spend}
 
 
@@ -319,9 +325,79 @@ def import_daily(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     spend = (
         doc.select(F.explode("spend_by_day").alias("date", "campaigns"))
         .select(F.col("date").cast("date").alias("date"), F.explode("campaigns").alias("campaign", "s"))
-        .select("date", "campaign", F.col("s.lead").alias("lead"), F.col("s.spend").alias("spend"))
+        .select("date", _unkey("campaign"), F.col("s.lead").alias("lead"), F.col("s.spend").alias("spend"))
     )
     marks = doc.select(
         F.col("last_day").cast("date").alias("last_day"), F.col("history_start").cast("date").alias("history_start")
     )
     return {"funnel": funnel, "spend": spend, "marks": marks}
+
+
+MONTHLY_SCHEMA = (
+    "monthly_summary map<string, map<string, map<string, struct<dau: bigint, adview: bigint, lead: bigint, totalLead: bigint>>>>, "
+    "monthly_campaigns map<string, map<string, array<array<string>>>>, "
+    "spend_by_month map<string, map<string, struct<lead: bigint, spend: bigint>>>, "
+    "current_month string, current_month_through string, current_month_data_through string, generated_at string"
+)
+
+SEGMENT_SCHEMA = (
+    "map<string, struct<week_ending: string, generated_at: string, "
+    "segments: array<struct<segment_full: string, domain: string, category_name: string, region: string, "
+    "tier: string, is_focus_segment: boolean, distinct_ads: bigint, dau_w_lead: double, total_leads: bigint, "
+    "total_lead_need: double, lead_gap: double, dwl_gap: double, quadrant_demand_supply: string, "
+    "digital_leads: bigint, digital_pct: double>>, "
+    "grand_total: struct<distinct_ads: bigint, dau_w_lead: double, total_leads: bigint, total_lead_need: double, "
+    "lead_gap: double, dwl_gap: double, dwl_gap_total: double, digital_leads: bigint, digital_pct: double>>>"
+)
+
+
+def import_monthly(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """Flatten a monthly document into funnel, campaign and spend rows per month."""
+    doc = _read_document(spark, path, MONTHLY_SCHEMA)
+    month = F.to_date(F.concat(F.col("m"), F.lit("-01")))
+    funnel = (
+        doc.select(F.explode("monthly_summary").alias("m", "verticals"))
+        .select(month.alias("month"), F.explode("verticals").alias("vertical", "cells"))
+        .select("month", "vertical", F.explode("cells").alias("channel", "c"))
+        .select(
+            "month", "vertical", "channel",
+            F.col("c.dau").alias("dau"), F.col("c.adview").alias("dau_w_adview"),
+            F.col("c.lead").alias("dau_w_lead"), F.col("c.totalLead").alias("total_lead"),
+        )
+    )
+    campaigns = (
+        doc.select(F.explode("monthly_campaigns").alias("m", "verticals"))
+        .select(month.alias("month"), F.explode("verticals").alias("vertical", "rows"))
+        .select("month", "vertical", F.posexplode("rows").alias("position", "r"))
+        .select(
+            "month", "vertical", F.col("position").cast("bigint").alias("position"),
+            F.col("r")[0].alias("campaign"), F.col("r")[1].alias("channel"),
+            F.col("r")[2].cast("bigint").alias("dau"), F.col("r")[3].cast("bigint").alias("dau_w_adview"),
+            F.col("r")[4].cast("bigint").alias("dau_w_lead"), F.col("r")[5].cast("bigint").alias("total_lead"),
+        )
+    )
+    spend = (
+        doc.select(F.explode("spend_by_month").alias("m", "campaigns"))
+        .select(month.alias("month"), F.explode("campaigns").alias("campaign", "s"))
+        .select("month", _unkey("campaign"), F.col("s.lead").alias("lead"), F.col("s.spend").alias("spend"))
+    )
+    return {"funnel": funnel, "campaigns": campaigns, "spend": spend}
+
+
+def import_segments(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """Flatten a segment document into per-vertical segment rows and grand totals."""
+    text = _read_text(spark, path)
+    doc = text.select(F.explode(F.from_json("value", SEGMENT_SCHEMA)).alias("vertical", "e"))
+    rows = doc.select(
+        "vertical", F.col("e.week_ending").cast("date").alias("week_ending"), F.inline("e.segments")
+    )
+    totals = doc.select("vertical", F.col("e.week_ending").cast("date").alias("week_ending"), "e.grand_total.*")
+    return {"segments": rows, "grand_total": totals}
+
+
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    from adsift.plans.store import _exists
+
+    if not _exists(spark, path):
+        return spark.createDataFrame([], "value string")
+    return spark.read.text(path)

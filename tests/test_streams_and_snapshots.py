@@ -104,3 +104,21 @@ def test_reingesting_a_date_replaces_that_date_only(spark, odd, scratch):
     stored = ingest.ingest_visits(spark, f"{scratch}/fix", target)
     assert same(stored.where(F.col("date") == day), fix)
     assert same(stored.where(F.col("date") != day), source.where(F.col("date") != day))
+
+
+def test_monthly_and_segment_documents_round_trip(spark, sf001, scratch):
+    from adsift.plans import segment_reports
+
+    config = AuditConfig(min_dau=5)
+    snapshot_jobs.snapshot_export(spark, sf001, scratch, config=config)
+    monthly = snapshots.import_monthly(spark, f"{scratch}/document=monthly")
+    assert same(monthly["funnel"], funnels.monthly_funnel(spark, sf001))
+    expected = funnels.monthly_campaign_funnel(spark, sf001, min_dau=5)
+    assert same(monthly["campaigns"].drop("position").select(*expected.columns), expected)
+    assert same(monthly["spend"], spending.monthly_spend(spark, sf001))
+    segs = snapshots.import_segments(spark, f"{scratch}/document=segments")
+    demand = segment_reports.segment_demand(spark, sf001)
+    assert same(segs["segments"].drop("vertical", "week_ending"), demand)
+    total = segs["grand_total"].drop("vertical", "week_ending")
+    assert same(total, segment_reports.segment_grand_total(spark, sf001))
+    assert snapshots.import_monthly(spark, f"{scratch}/missing")["funnel"].count() == 0
