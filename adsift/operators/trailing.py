@@ -36,17 +36,19 @@ def trailing_funnel(
     client_id) covering at least ``start - (window_days - 1)`` through ``end``.
     """
     cell = ["vertical", "channel"]
-    client = Window.partitionBy(*cell, "client_id").orderBy("date")
-    after = client.rowsBetween(1, Window.unboundedFollowing)
+    # Latest day first: the later active days of a client are the rows already
+    # passed, a frame that grows row by row (linear per client, one sort).
+    newest_first = Window.partitionBy(*cell, "client_id").orderBy(F.col("date").desc())
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     known = daily_rollup.where(F.col("client_id").isNotNull())
     with_next = known.select(
         *cell,
         "date",
         "has_adview",
         "has_lead",
-        F.lead("date").over(client).alias("next_any"),
-        F.min(F.when(F.col("has_adview"), F.col("date"))).over(after).alias("next_adview"),
-        F.min(F.when(F.col("has_lead"), F.col("date"))).over(after).alias("next_lead"),
+        F.lag("date").over(newest_first).alias("next_any"),
+        F.min(F.when(F.col("has_adview"), F.col("date"))).over(later).alias("next_adview"),
+        F.min(F.when(F.col("has_lead"), F.col("date"))).over(later).alias("next_lead"),
     )
 
     def stop(next_col: str):
