@@ -132,30 +132,39 @@ def multi_vertical_audience(
     return per_client.groupBy("channel", "verticals").agg(F.count(F.lit(1)).cast("bigint").alias("clients"))
 
 
+# Sketch size of the audience estimates: 2**14 buckets, about 0.8% relative
+# standard error, so a 5% error is more than six standard errors away.
+SKETCH_LG_K = 14
+
+
+def distinct_estimate(c: F.Column, lg_k: int = SKETCH_LG_K) -> F.Column:
+    """Estimated number of distinct non-null values (Apache DataSketches HLL).
+
+    Each task builds a fixed-size, mergeable sketch, so the shuffle carries
+    one sketch per group and task instead of one row per distinct value.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+
+
 def approx_rolling_funnel(
     spark: SparkSession,
     root: str,
     as_of: dt.date | str | None = None,
-    relative_sd: float = 0.015,
+    lg_k: int = SKETCH_LG_K,
     config: AuditConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Rolling funnel with HyperLogLog++ audience estimates in one shuffle.
+    """Rolling funnel with sketch-based audience estimates in one shuffle.
 
-    Each task ships a fixed-size sketch per cell instead of one row per
-    distinct client, so the shuffle no longer grows with the audience. The
-    default relative standard deviation (about 1.2% at the resulting sketch
-    size) keeps a 5% error more than four standard deviations away.
+    The three audiences are HyperLogLog sketches (``distinct_estimate``);
+    leads stay exact. An empty group estimates exactly 0.
     """
     as_of = as_date(as_of, DEFAULT_AS_OF)
     touches = audited(rolling_touches(AuditTables(spark, root), as_of, config), config.verticals)
+    client = F.col("client_id")
     est = touches.groupBy(*CELL).agg(
-        F.approx_count_distinct("client_id", relative_sd).alias("dau"),
-        F.approx_count_distinct(F.when(F.col("adview_count") > 0, F.col("client_id")), relative_sd).alias(
-            "dau_w_adview"
-        ),
-        F.approx_count_distinct(F.when(F.col("lead_count") > 0, F.col("client_id")), relative_sd).alias(
-            "dau_w_lead"
-        ),
+        distinct_estimate(client, lg_k).alias("dau"),
+        distinct_estimate(F.when(F.col("adview_count") > 0, client), lg_k).alias("dau_w_adview"),
+        distinct_estimate(F.when(F.col("lead_count") > 0, client), lg_k).alias("dau_w_lead"),
         F.coalesce(F.sum("lead_count"), F.lit(0)).cast("bigint").alias("total_lead"),
     )
     filled = zero_filled(est, config.verticals, config.channels)
@@ -172,17 +181,14 @@ def approx_campaign_reach(
     spark: SparkSession,
     root: str,
     as_of: dt.date | str | None = None,
-    relative_sd: float = 0.015,
+    lg_k: int = SKETCH_LG_K,
     config: AuditConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Estimated distinct paid, non-bot clients per campaign over the whole history
-    (HyperLogLog++, about 1.2% relative standard deviation)."""
+    """Estimated distinct paid, non-bot clients per campaign over the whole history."""
     as_of = as_date(as_of, DEFAULT_AS_OF)
     visits = AuditTables(spark, root).visits
     sessions = period_scan(visits, config.history_start, as_of).where(is_paid_human(config.channels))
-    return sessions.groupBy("campaign").agg(
-        F.approx_count_distinct("client_id", relative_sd).cast("double").alias("reach")
-    )
+    return sessions.groupBy("campaign").agg(distinct_estimate(F.col("client_id"), lg_k).cast("double").alias("reach"))
 
 
 # ---------------------------------------------------------------- monthly
