@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adsift.functions.expressions import category_number, is_decimal_integer_text, is_paid_human
+from adsift.operators.common import null_safe_join
 
 
 def unmapped_category_ids(visits: DataFrame, category_dim: DataFrame) -> DataFrame:
@@ -47,19 +48,27 @@ def unmapped_category_ids(visits: DataFrame, category_dim: DataFrame) -> DataFra
 def duplicate_session_keys(visits: DataFrame) -> DataFrame:
     """Session keys on two or more rows: copies and distinct row variants.
 
-    Rows are first counted per distinct row (shuffled by the whole row, so
-    even a key with very many variants spreads over all tasks), then per
-    key with a map-side partial aggregation, so no task receives more than
-    one row per key from each upstream task.
+    Rows are first counted per key, shuffling only the three key columns.
+    Only rows whose key repeats (a small share) are then counted per
+    distinct row; adaptive execution broadcasts the repeated keys when their
+    runtime size allows. Both counts aggregate map-side first, so a key with
+    very many rows or variants is reduced before any exchange.
     """
     key = ["client_id", "visit_id", "date"]
     others = [c for c in visits.columns if c not in key]
-    per_row = visits.groupBy(*key, *others).agg(F.count(F.lit(1)).alias("n"))
-    per_key = per_row.groupBy(*key).agg(
-        F.sum("n").cast("bigint").alias("copies"),
-        F.count(F.lit(1)).cast("bigint").alias("variants"),
+    repeated = (
+        visits.groupBy(*key)
+        .agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
+        .where(F.col("copies") >= 2)
     )
-    return per_key.where(F.col("copies") >= 2)
+    rows = null_safe_join(visits, repeated.select(*key), key, "left_semi")
+    variants = (
+        rows.groupBy(*key, *others)
+        .agg(F.lit(1).alias("_one"))
+        .groupBy(*key)
+        .agg(F.count(F.lit(1)).cast("bigint").alias("variants"))
+    )
+    return null_safe_join(repeated, variants, key, "inner").select(*key, "copies", "variants")
 
 
 def lead_attribution(leads: DataFrame, visits: DataFrame, channels: Sequence[str]) -> DataFrame:
