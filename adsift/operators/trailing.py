@@ -38,14 +38,17 @@ def trailing_funnel(
     cell = ["vertical", "channel"]
     # Latest day first: the later active days of a client are the rows already
     # passed, a frame that grows row by row (linear per client, one sort).
+    # Rows without a client stay in (one small partition per cell): they add
+    # leads but no audience.
     newest_first = Window.partitionBy(*cell, "client_id").orderBy(F.col("date").desc())
     later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
-    known = daily_rollup.where(F.col("client_id").isNotNull())
-    with_next = known.select(
+    with_next = daily_rollup.select(
         *cell,
         "date",
-        "has_adview",
-        "has_lead",
+        "leads",
+        F.col("client_id").isNotNull().alias("known"),
+        F.coalesce(F.col("has_adview"), F.lit(False)).alias("adview"),
+        F.coalesce(F.col("has_lead"), F.lit(False)).alias("lead"),
         F.lag("date").over(newest_first).alias("next_any"),
         F.min(F.when(F.col("has_adview"), F.col("date"))).over(later).alias("next_adview"),
         F.min(F.when(F.col("has_lead"), F.col("date"))).over(later).alias("next_lead"),
@@ -56,48 +59,35 @@ def trailing_funnel(
         limit = F.date_add(F.col("date"), window_days)
         return F.when(F.col(next_col).isNull(), limit).otherwise(F.least(limit, F.col(next_col)))
 
-    event = "struct<day:date,d_dau:int,d_adview:int,d_lead:int>"
-    adview = F.coalesce(F.col("has_adview"), F.lit(False))
-    lead = F.coalesce(F.col("has_lead"), F.lit(False))
-    events = with_next.select(
-        *cell,
-        F.explode(
-            F.filter(
-                F.array(
-                    F.struct(
-                        F.col("date").alias("day"),
-                        F.lit(1).alias("d_dau"),
-                        adview.cast("int").alias("d_adview"),
-                        lead.cast("int").alias("d_lead"),
-                    ).cast(event),
-                    F.struct(stop("next_any"), F.lit(-1), F.lit(0), F.lit(0)).cast(event),
-                    F.when(adview, F.struct(stop("next_adview"), F.lit(0), F.lit(-1), F.lit(0)).cast(event)),
-                    F.when(lead, F.struct(stop("next_lead"), F.lit(0), F.lit(0), F.lit(-1)).cast(event)),
-                ),
-                lambda e: e.isNotNull() & (e["day"] <= F.lit(end)),
-            )
-        ).alias("e"),
-    ).select(*cell, "e.*", F.lit(0).cast("bigint").alias("d_total"))
-
-    leads = daily_rollup.groupBy(*cell, "date").agg(F.sum("leads").alias("total"))
-    lead_events = leads.where(F.col("total").isNotNull()).select(
-        *cell,
-        F.explode(
-            F.filter(
-                F.array(
-                    F.struct(F.col("date").alias("day"), F.col("total").cast("bigint").alias("d_total")),
-                    F.struct(
-                        F.date_add(F.col("date"), window_days).alias("day"),
-                        (-F.col("total")).cast("bigint").alias("d_total"),
-                    ),
-                ),
-                lambda e: e["day"] <= F.lit(end),
-            )
-        ).alias("e"),
-    ).select(*cell, "e.day", F.lit(0).alias("d_dau"), F.lit(0).alias("d_adview"), F.lit(0).alias("d_lead"), "e.d_total")
-
+    event = "struct<day:date,d_dau:int,d_adview:int,d_lead:int,d_total:bigint>"
+    known, adview, lead, leads = F.col("known"), F.col("adview"), F.col("lead"), F.col("leads")
+    zero = F.lit(0)
     deltas = (
-        events.unionByName(lead_events)
+        with_next.select(
+            *cell,
+            F.explode(
+                F.filter(
+                    F.array(
+                        F.struct(
+                            F.col("date"),
+                            known.cast("int"),
+                            (known & adview).cast("int"),
+                            (known & lead).cast("int"),
+                            F.coalesce(leads, F.lit(0)),
+                        ).cast(event),
+                        F.when(known, F.struct(stop("next_any"), F.lit(-1), zero, zero, zero).cast(event)),
+                        F.when(known & adview, F.struct(stop("next_adview"), zero, F.lit(-1), zero, zero).cast(event)),
+                        F.when(known & lead, F.struct(stop("next_lead"), zero, zero, F.lit(-1), zero).cast(event)),
+                        F.when(
+                            leads.isNotNull(),
+                            F.struct(F.date_add(F.col("date"), window_days), zero, zero, zero, -leads).cast(event),
+                        ),
+                    ),
+                    lambda e: e.isNotNull() & (e["day"] <= F.lit(end)),
+                )
+            ).alias("e"),
+        )
+        .select(*cell, "e.*")
         .groupBy(*cell, "day")
         .agg(*[F.sum(c).alias(c) for c in ("d_dau", "d_adview", "d_lead", "d_total")])
     )
