@@ -43,6 +43,9 @@ from adsift.session import ensure_checkpoint_dir
 
 CELL = ["vertical", "channel"]
 
+# A backlog of files is processed in micro-batches of at most this many files.
+DEFAULT_FILES_PER_BATCH = 1000
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     from adsift.plans.store import _exists as exists
@@ -68,7 +71,7 @@ def daily_funnel_stream(
     category_dim: DataFrame,
     work_dir: str,
     config: AuditConfig = DEFAULT_CONFIG,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH,
 ) -> DataFrame:
     """Process the visit files that have landed, then return the daily funnel.
 
@@ -136,7 +139,7 @@ def daily_spend_stream(
     landing: str,
     work_dir: str,
     config: AuditConfig = DEFAULT_CONFIG,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH,
 ) -> DataFrame:
     """Process the spend files that have landed, then return positive daily spend."""
     ensure_checkpoint_dir(spark)
