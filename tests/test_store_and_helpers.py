@@ -56,3 +56,21 @@ def test_scale_settings():
     assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
     assert conf["spark.sql.files.maxPartitionBytes"] == str(256 * 1024**2)
     assert int(scale_conf(1)["spark.sql.shuffle.partitions"]) == 200
+
+
+def test_dashboard_figures_from_the_store_equal_the_raw_reports(spark, sf001, scratch):
+    from adsift.plans import audits, dashboard, performance
+
+    store = ResultStore(spark, f"{scratch}/store")
+    assert refresh.run_rolling_refresh(spark, sf001, store, AS_OF, SMALL.min_dau, SMALL.gates, SMALL).status == "written"
+    for month in range(1, 9):
+        result = refresh.run_monthly_refresh(
+            spark, sf001, store, AS_OF, dt.date(2026, month, 1), SMALL.min_dau, SMALL.gates, SMALL
+        )
+        assert result.status == "written", month
+    pairs = [
+        (dashboard.kpi_cards_from_store(store, SMALL), audits.kpi_cards(spark, sf001, config=SMALL)),
+        (dashboard.monthly_trend_from_store(store, AS_OF), performance.monthly_trend(spark, sf001, config=SMALL)),
+    ]
+    for from_store, from_raw in pairs:
+        assert from_store.exceptAll(from_raw).count() == 0 and from_raw.exceptAll(from_store).count() == 0
