@@ -78,5 +78,5 @@ def visit_ingest(spark: SparkSession, root: str, target: str | None = None) -> D
     from adsift.sources.tables import table_path
 
     target = target or fresh_run_dir(spark, "visits")
-    return ingest_visits(spark, table_path(root, "visits"), target)
+    return ingest_visits(spark, table_path(root, "visits", spark), target)
 

@@ -18,18 +18,28 @@ from pyspark.sql import functions as F
 from adsift.schemas import INPUT_SCHEMAS
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` under ``root``: ``<root>/<name>.parquet`` or ``<root>/<name>``."""
+def _exists(spark: SparkSession | None, path: str) -> bool:
+    if spark is None:
+        return os.path.exists(path)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def table_path(root: str, name: str, spark: SparkSession | None = None) -> str:
+    """Location of table ``name`` under ``root``: ``<root>/<name>.parquet`` or a
+    ``<root>/<name>`` folder (such as a date-partitioned table). With a session,
+    the check goes through the Hadoop file system, so remote roots work too."""
     root = root.rstrip("/")
     candidate = f"{root}/{name}.parquet"
-    if "://" in root or os.path.exists(candidate) or not os.path.exists(f"{root}/{name}"):
+    if _exists(spark, candidate) or not _exists(spark, f"{root}/{name}"):
         return candidate
     return f"{root}/{name}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(root, name))
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(root, name, spark))
 
 
 def date_between(column: str | Column, start: dt.date, end: dt.date) -> Column:
