@@ -45,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     ref.add_argument("--tables", required=True)
     ref.add_argument("--store", required=True)
     ref.add_argument("--as-of")
+    ref.add_argument("--lookback-days", type=int, default=0, help="re-read this many recorded days")
     exp = sub.add_parser("export", help="write the dashboard JSON documents")
     source = exp.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help="compute the results from these tables")
@@ -66,7 +67,9 @@ def main(argv: list[str] | None = None) -> int:
             df.show(1000, truncate=False)
         return 0
     if args.command == "refresh":
-        report = refresh.full_refresh_run(spark, args.tables, store_root=args.store, as_of=args.as_of)
+        report = refresh.full_refresh_run(
+            spark, args.tables, store_root=args.store, as_of=args.as_of, lookback_days=args.lookback_days
+        )
         report.show(truncate=False)
         return 1 if any(r["status"] == refresh.FAILED for r in report.collect()) else 0
     if args.store:

@@ -473,8 +473,11 @@ def run_all(
     store: ResultStore,
     as_of: dt.date,
     config: AuditConfig = DEFAULT_CONFIG,
+    lookback_days: int = 0,
 ) -> list[tuple[int, str, str, int, str]]:
-    """Run the four refreshes in order, stopping after the first failure."""
+    """Run the four refreshes in order, stopping after the first failure.
+
+    ``lookback_days`` is passed to the daily append (re-read recent days)."""
     gates = config.gates
     shared: dict[str, DataFrame | None] = {}
 
@@ -489,7 +492,7 @@ def run_all(
         "monthly_refresh": lambda: run_monthly_refresh(
             spark, root, store, as_of, month_start(as_of), config.min_dau, gates, config, shared.get("cube")
         ),
-        "daily_history_append": lambda: run_daily_append(spark, root, store, as_of, config),
+        "daily_history_append": lambda: run_daily_append(spark, root, store, as_of, config, lookback_days),
         "weekly_segment_refresh": lambda: run_segment_refresh(spark, root, store, as_of, gates, config),
     }
     report = []
@@ -509,11 +512,12 @@ def full_refresh_run(
     root: str,
     store_root: str | None = None,
     as_of: dt.date | str | None = None,
+    lookback_days: int = 0,
     config: AuditConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Run the rolling, monthly, daily and segment refreshes; one row per stage."""
     as_of = as_date(as_of, DEFAULT_AS_OF)
-    report = run_all(spark, root, _store(spark, store_root, "refresh"), as_of, config)
+    report = run_all(spark, root, _store(spark, store_root, "refresh"), as_of, config, lookback_days)
     return spark.createDataFrame(
         [r[:4] for r in report], "position int, stage string, status string, rows bigint"
     )
