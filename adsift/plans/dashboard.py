@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from adsift.config import DEFAULT_AS_OF, DEFAULT_CONFIG, AuditConfig, as_date
 from adsift.functions.dates import month_start
-from adsift.operators import audit, trends
+from adsift.functions.expressions import ratio
+from adsift.operators import audit, goals, trends
 from adsift.plans.store import ResultStore
 
 KPI_MEASURES = ("dau", "save", "dau_w_adview", "dau_w_lead", "total_lead")
@@ -54,3 +55,30 @@ def monthly_trend_from_store(store: ResultStore, as_of: dt.date | str | None = N
         "vertical", "month", "cr", "total_lead", "spend", "cpl",
         (F.col("month") == F.lit(month_start(as_of))).alias("is_partial"),
     )
+
+
+def goal_gap_from_store(
+    store: ResultStore,
+    goals_table: DataFrame,
+    as_of: dt.date | str | None = None,
+    config: AuditConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Distance of each vertical's rolling CR and average CPL from its goals,
+    from the latest published rolling version and the goals table."""
+    as_of = as_date(as_of, DEFAULT_AS_OF)
+    cells = _required(store, "rolling", "funnel")
+    cr = cells.groupBy("vertical").agg(ratio(F.sum("dau_w_lead"), F.sum("dau")).alias("cr"))
+    detail = audit.campaign_detail(_required(store, "rolling", "campaigns"), _required(store, "rolling", "spend"))
+    cpl = audit.average_cpl(detail, config.verticals, config.min_dau).select("vertical", F.col("avg_cpl").alias("cpl"))
+    resolved = goals.goal_resolution(goals_table, config.verticals, as_of.year, broadcast_row_limit=config.broadcast_row_limit)
+    month_goals = goals.goals_for_month(resolved, month_start(as_of))
+    joined = cr.join(cpl, "vertical", "left").join(month_goals, "vertical", "left")
+    return joined.select(
+        "vertical",
+        "cr",
+        "goal_cr",
+        (F.col("cr") - F.col("goal_cr")).alias("cr_gap"),
+        "cpl",
+        "goal_cpl",
+        (ratio("cpl", "goal_cpl") - 1).alias("cpl_gap"),
+    )

@@ -68,7 +68,11 @@ def test_dashboard_figures_from_the_store_equal_the_raw_reports(spark, sf001, sc
             spark, sf001, store, AS_OF, dt.date(2026, month, 1), SMALL.min_dau, SMALL.gates, SMALL
         )
         assert result.status == "written", month
+    from adsift.sources.tables import read_table
+
+    goals_table = read_table(spark, sf001, "goals")
     pairs = [
+        (dashboard.goal_gap_from_store(store, goals_table, AS_OF, SMALL), performance.goal_gap(spark, sf001, config=SMALL)),
         (dashboard.kpi_cards_from_store(store, SMALL), audits.kpi_cards(spark, sf001, config=SMALL)),
         (dashboard.monthly_trend_from_store(store, AS_OF), performance.monthly_trend(spark, sf001, config=SMALL)),
     ]
