@@ -34,6 +34,7 @@ def reports() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run the chosen command; returns the exit code."""
     parser = argparse.ArgumentParser(prog="adsift", description="Paid-campaign audits on Spark")
     sub = parser.add_subparsers(dest="command", required=True)
     rep = sub.add_parser("report", help="run one report")

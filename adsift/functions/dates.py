@@ -33,10 +33,12 @@ def rolling_period(as_of: dt.date, lookback_days: int = ROLLING_LOOKBACK_DAYS) -
 
 
 def month_start(day: dt.date) -> dt.date:
+    """The first day of the month of ``day``."""
     return day.replace(day=1)
 
 
 def next_month(day: dt.date) -> dt.date:
+    """The first day of the month after the month of ``day``."""
     first = month_start(day)
     return (first.replace(year=first.year + 1, month=1) if first.month == 12 else first.replace(month=first.month + 1))
 

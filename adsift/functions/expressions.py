@@ -16,6 +16,7 @@ CATEGORY_ID_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -36,6 +37,7 @@ def category_number(category_id: str | Column = "category_id") -> Column:
 
 
 def is_decimal_integer_text(category_id: str | Column = "category_id") -> Column:
+    """True when the text is an optional sign and decimal digits, white space around allowed."""
     return col(category_id).rlike(CATEGORY_ID_PATTERN)
 
 

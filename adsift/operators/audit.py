@@ -133,6 +133,7 @@ def rank_campaigns(rows: DataFrame, search: str | None = None) -> DataFrame:
 
 
 def with_network(rows: DataFrame) -> DataFrame:
+    """Rows plus the ad network inferred from campaign name and channel."""
     return rows.withColumn("network", campaign_network("campaign", "channel"))
 
 

@@ -179,6 +179,7 @@ def paid_leads_per_segment(per_ad: DataFrame, segments: DataFrame) -> DataFrame:
 
 
 def week_segments(effectiveness: DataFrame, week_end) -> DataFrame:
+    """Upstream segment rows of the week ending ``week_end``."""
     return effectiveness.where(F.col("week_ending") == F.lit(week_end))
 
 
@@ -238,6 +239,7 @@ def segment_grand_total(week_rows: DataFrame, paid: DataFrame) -> DataFrame:
 
 
 def digital_share_band(demand: DataFrame, green_from: float = 0.30, yellow_from: float = 0.15) -> DataFrame:
+    """Colour band of each segment's paid share: green from 30%, yellow from 15%, red below."""
     pct = F.col("digital_pct")
     band = (
         F.when(pct.isNull(), F.lit(None).cast("string"))

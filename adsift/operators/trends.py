@@ -68,6 +68,7 @@ def ytd_campaigns(monthly_campaigns: DataFrame) -> DataFrame:
 
 
 def swing(change: str, worse_when_up: bool, threshold: float) -> F.Column:
+    """'worse', 'better' or 'flat' for a relative change against ``threshold`` (null stays null)."""
     c = F.col(change)
     worse = c >= threshold if worse_when_up else c <= -threshold
     better = c <= -threshold if worse_when_up else c >= threshold

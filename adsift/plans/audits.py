@@ -21,6 +21,7 @@ from adsift.sources.tables import AuditTables
 def rolling_campaigns(
     tables: AuditTables, as_of: dt.date, min_dau: int, config: AuditConfig, rollup: DataFrame | None = None
 ) -> DataFrame:
+    """Rolling campaign funnel rows with dau >= ``min_dau`` (from ``rollup`` when given)."""
     rollup = rollup if rollup is not None else rolling_rollup(tables, as_of, config)
     return campaigns_from(rollup, [], min_dau)
 
@@ -28,6 +29,7 @@ def rolling_campaigns(
 def rolling_detail(
     tables: AuditTables, as_of: dt.date, min_dau: int, config: AuditConfig, rollup: DataFrame | None = None
 ) -> DataFrame:
+    """Rolling campaign rows with spend, CR and CPL."""
     return audit.campaign_detail(
         rolling_campaigns(tables, as_of, min_dau, config, rollup), rolling_spend(tables, as_of, config)
     )
@@ -55,6 +57,7 @@ def campaign_detail(
 def vertical_average_cpl(
     tables: AuditTables, as_of: dt.date, config: AuditConfig, rollup: DataFrame | None = None
 ) -> DataFrame:
+    """Average CPL per audited vertical over rows with the configured audience floor."""
     floor = config.min_dau
     return audit.average_cpl(rolling_detail(tables, as_of, floor, config, rollup), config.verticals, floor)
 
@@ -126,6 +129,7 @@ def active_campaigns(
 def rolling_campaigns_with_save(
     tables: AuditTables, as_of: dt.date, min_dau: int, config: AuditConfig
 ) -> DataFrame:
+    """Rolling campaign rows with the carried-forward save, in the published column order."""
     rows = rolling_campaigns(tables, as_of, min_dau, config)
     return audit.carry_forward_campaigns(rows, tables.prior_saves, config.verticals).select(
         *CELL, "campaign", "dau", "save", "dau_w_adview", "dau_w_lead", "total_lead"

@@ -40,6 +40,7 @@ def _min_dau(min_dau: int | None, config: AuditConfig) -> int:
 
 
 def rolling_touches(tables: AuditTables, as_of: dt.date, config: AuditConfig) -> DataFrame:
+    """Paid touches (any vertical) of the rolling window ending ``as_of``."""
     period = rolling_period(as_of, config.lookback_days)
     return paid_touches(tables.visits, tables.category_dim, period.start, period.end, config)
 
@@ -67,6 +68,7 @@ def campaigns_from(rollup: DataFrame, keys: list[str], min_dau: int) -> DataFram
 
 
 def rolling_rollup(tables: AuditTables, as_of: dt.date, config: AuditConfig) -> DataFrame:
+    """Campaign-grain client rollup of the rolling window."""
     return campaign_rollup(rolling_touches(tables, as_of, config), [], config)
 
 
@@ -201,6 +203,7 @@ def month_touches(tables: AuditTables, as_of: dt.date, config: AuditConfig) -> D
 
 
 def month_rollup(tables: AuditTables, as_of: dt.date, config: AuditConfig) -> DataFrame:
+    """Campaign-grain client rollup per month, history start through ``as_of``."""
     return campaign_rollup(month_touches(tables, as_of, config), ["month"], config)
 
 
@@ -248,6 +251,7 @@ def week_ending(date_col: str = "date") -> F.Column:
 
 
 def weeks_through(start: dt.date, end: dt.date) -> list[dt.date]:
+    """Sundays ending the weeks from the week of ``start`` through the week of ``end``."""
     first = start + dt.timedelta(days=(6 - start.weekday()) % 7)
     weeks = []
     while first <= end + dt.timedelta(days=(6 - end.weekday()) % 7):

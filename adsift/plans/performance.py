@@ -29,6 +29,7 @@ from adsift.sources.tables import AuditTables
 
 
 def resolved_goals(tables: AuditTables, year: int, config: AuditConfig) -> DataFrame:
+    """Goals in force per vertical, month of ``year`` and metric."""
     return goals.goal_resolution(
         tables.goals, config.verticals, year, broadcast_row_limit=config.broadcast_row_limit
     )
@@ -44,6 +45,7 @@ def goal_resolution(
 def status_rows(
     tables: AuditTables, as_of: dt.date, min_dau: int, config: AuditConfig, detail: DataFrame | None = None
 ) -> DataFrame:
+    """Goal ratings of the rolling campaign rows (from ``detail`` when given)."""
     month_goals = goals.goals_for_month(resolved_goals(tables, as_of.year, config), month_start(as_of))
     detail = detail if detail is not None else rolling_detail(tables, as_of, min_dau, config)
     return goals.goal_status(detail, month_goals)
@@ -100,6 +102,7 @@ def goal_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def month_campaigns(
     tables: AuditTables, as_of: dt.date, min_dau: int, config: AuditConfig, rollup: DataFrame | None = None
 ) -> DataFrame:
+    """Monthly campaign funnel rows with dau >= ``min_dau``."""
     rollup = rollup if rollup is not None else month_rollup(tables, as_of, config)
     return campaigns_from(rollup, ["month"], min_dau)
 
@@ -163,6 +166,7 @@ def ytd_campaigns(
 
 
 def swing_rows(tables: AuditTables, as_of: dt.date, min_dau: int, config: AuditConfig) -> DataFrame:
+    """Month-over-month swings per campaign and vertical."""
     return trends.mom_swing(month_campaigns(tables, as_of, min_dau, config), month_spend(tables, as_of, config))
 
 

@@ -411,6 +411,7 @@ def run_segment_refresh(
     config: AuditConfig,
     vertical: str = "pty",
 ) -> RefreshResult:
+    """Publish the newest upstream week's segment rows for ``vertical`` unless already stored or gated."""
     tables = AuditTables(spark, root)
     week = latest_week(tables)
     if week is None:

@@ -33,6 +33,7 @@ def _week_end(tables: AuditTables, week_end: dt.date | str | None) -> dt.date:
 
 
 def priced_ads(tables: AuditTables, config: AuditConfig, ads: DataFrame | None = None) -> DataFrame:
+    """Property listings with thresholds and price tier (all, or the given ``ads``)."""
     tz = tables.spark.conf.get("spark.sql.session.timeZone")
     return segments.ad_price_tier(
         tables.ads if ads is None else ads,
@@ -44,6 +45,7 @@ def priced_ads(tables: AuditTables, config: AuditConfig, ads: DataFrame | None =
 
 
 def week_paid_leads(tables: AuditTables, week_end: dt.date, config: AuditConfig) -> DataFrame:
+    """Paid leads per listing for the week ending ``week_end``."""
     return segments.paid_leads_per_ad(tables.leads, tables.visits, week_period(week_end), config.channels)
 
 
@@ -84,6 +86,7 @@ def paid_leads_per_segment(
 
 
 def demand_rows(tables: AuditTables, week_end: dt.date, config: AuditConfig) -> DataFrame:
+    """Segment demand rows of the week ending ``week_end``."""
     week_rows = segments.week_segments(tables.segment_effectiveness, week_end)
     return segments.segment_demand(week_rows, week_paid_segments(tables, week_end, config))
 
@@ -97,6 +100,7 @@ def segment_demand(
 
 
 def grand_total_row(tables: AuditTables, week_end: dt.date, config: AuditConfig) -> DataFrame:
+    """The grand-total row of the week ending ``week_end``."""
     week_rows = segments.week_segments(tables.segment_effectiveness, week_end)
     return segments.segment_grand_total(week_rows, week_paid_segments(tables, week_end, config))
 

@@ -17,6 +17,7 @@ from adsift.sources.tables import AuditTables, period_scan
 
 
 def rolling_spend(tables: AuditTables, as_of: dt.date, config: AuditConfig) -> DataFrame:
+    """Positive net spend per campaign over the rolling window."""
     period = rolling_period(as_of, config.lookback_days)
     return spend_per_campaign(period_scan(tables.spend_daily, period.start, period.end))
 
@@ -30,6 +31,7 @@ def campaign_spend(
 
 
 def month_spend(tables: AuditTables, as_of: dt.date, config: AuditConfig) -> DataFrame:
+    """Positive net spend per month and campaign, history start through ``as_of``."""
     spend = period_scan(tables.spend_daily, config.history_start, as_of).withColumn(
         "month", F.trunc("date", "month")
     )
@@ -45,6 +47,7 @@ def monthly_spend(
 
 
 def day_spend(tables: AuditTables, start: dt.date, end: dt.date) -> DataFrame:
+    """Positive net spend per day and campaign over ``start``..``end``."""
     return spend_per_campaign(period_scan(tables.spend_daily, start, end), ["date"])
 
 

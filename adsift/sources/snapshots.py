@@ -96,6 +96,7 @@ def _spend_map(spend: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def rolling_document(funnel: DataFrame, campaigns: DataFrame, spend: DataFrame, generated_at: str, window_days: int = 30) -> DataFrame:
+    """The rolling document as one (document, json) row."""
     summary = _summary(funnel.withColumn("_k", F.lit(1)), ["_k"], True)
     lists = _campaign_lists(campaigns.withColumn("_k", F.lit(1)), ["_k"], True)
     spent = _spend_map(spend.withColumn("_k", F.lit(1)), ["_k"])
@@ -118,6 +119,7 @@ def rolling_document(funnel: DataFrame, campaigns: DataFrame, spend: DataFrame,
 def monthly_document(
     funnel: DataFrame, campaigns: DataFrame, spend: DataFrame, months: DataFrame, as_of: dt.date, generated_at: str
 ) -> DataFrame:
+    """The monthly document as one (document, json) row."""
     label = F.date_format("month", "yyyy-MM")
     summary = _summary(funnel.withColumn("m", label), ["m"], False)
     lists = _campaign_lists(campaigns.withColumn("m", label), ["m"], False)
@@ -153,6 +155,7 @@ def monthly_document(
 
 
 def daily_document(funnel: DataFrame, spend: DataFrame, marks: DataFrame, generated_at: str) -> DataFrame:
+    """The daily document as one (document, json) row."""
     day = F.col("date").cast("string")
     summary = _summary(funnel.withColumn("d", day), ["d"], False).withColumn("_k", F.lit(1))
     spent = _spend_map(spend.withColumn("d", day), ["d"]).withColumn("_k", F.lit(1))
@@ -178,6 +181,7 @@ def daily_document(funnel: DataFrame, spend: DataFrame, marks: DataFrame, genera
 
 
 def segment_document(entries: DataFrame, segments_rows: DataFrame, grand_total: DataFrame) -> DataFrame:
+    """The segment document (one entry per vertical) as one (document, json) row."""
     rows = segments_rows.groupBy("vertical").agg(
         F.transform(
             F.array_sort(
