@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsift.llm import chat, copies, language, packing, quality, rules, samples, toxicity
+from adsift.llm import chat, copies, language, packing, quality, rules, samples, similar, toxicity
 from adsift.session import ensure_checkpoint_dir
 
 #: Labelled texts per class that a classifier is fitted on.
@@ -107,3 +107,9 @@ def document_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces, packed into sequences of at most 2048 tokens."""
     ensure_checkpoint_dir(spark)
     return packing.pack(_table(spark, folder, "documents"))
+
+
+def document_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its class of near copies (five-word shingles, similarity from 0.8)."""
+    ensure_checkpoint_dir(spark)
+    return similar.similar_texts(_table(spark, folder, "documents"))
