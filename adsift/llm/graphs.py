@@ -24,11 +24,12 @@ def components(edges: DataFrame) -> DataFrame:
     found = found.select(high.alias("u"), low.alias("v")).where("u != v").distinct().checkpoint()
     before = _fingerprint(found)
     while before[0]:
-        # Neighbours above a node move to the node's smallest neighbour.
-        both = found.union(found.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        nearest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        found = both.join(nearest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        # Then a node and its neighbours below it move to the smallest of them.
+        # Every link moves down to the smallest neighbour of its lower end. The neighbours are
+        # written first, so that a node with very many links can be split in the join.
+        nearest = found.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
+        lower = found.join(nearest.select(F.col("u").alias("v"), "m"), "v", "left")
+        found = lower.select("u", F.coalesce("m", "v").alias("v")).distinct()
+        # Then a node and its lower neighbours move to the smallest of them.
         nearest = found.groupBy("u").agg(F.min("v").alias("m"))
         moved = found.join(nearest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         found = nearest.select("u", F.col("m").alias("v")).union(moved).distinct().checkpoint()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsift.llm import chat, copies, language, packing, quality, rules, samples, similar, toxicity
+from adsift.llm import chat, copies, language, lm, packing, quality, rules, samples, similar, subwords, toxicity
 from adsift.session import ensure_checkpoint_dir
 
 #: Labelled texts per class that a classifier is fitted on.
@@ -113,3 +113,16 @@ def document_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its class of near copies (five-word shingles, similarity from 0.8)."""
     ensure_checkpoint_dir(spark)
     return similar.similar_texts(_table(spark, folder, "documents"))
+
+
+def document_subwords(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's subword ids under merge dropout, and whether they decode to its text."""
+    key = F.xxhash64("doc_id")
+    found = _table(spark, folder, "documents").select("doc_id", subwords.encoded(F.col("text"), key).alias("found"))
+    return found.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"), "found.restored", "found.ids")
+
+
+def document_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document; fold 1 of 5 is never learnt from."""
+    ensure_checkpoint_dir(spark)
+    return lm.language_model_scores(_table(spark, folder, "documents"), samples.fold(F.col("doc_id"), 5) != 1)
