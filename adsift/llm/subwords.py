@@ -26,9 +26,10 @@ from sentencepiece import SentencePieceProcessor
 _SPACE = "▁"
 #: No piece of the vocabulary joins text across the start of such a chunk.
 _CHUNKS = re.compile(r"\n| *[^ \n]+| +")
-_CACHE_ENTRIES = 800_000
+_CACHE_ENTRIES = 1_200_000
 #: Longer chunks are mostly rare words, which one text seldom shares with another.
 SHORT = 6
+_NEVER = 1 << 60
 
 
 class Subwords:
@@ -55,11 +56,29 @@ class Subwords:
         self._known: dict[tuple[int, ...], dict[str, bytes]] = {}
 
     def _merged(self, chunk: str, threshold: int, key: int) -> list[str]:
-        """The pieces of a chunk after working through its agenda of merges.
+        """The pieces of a word-sized chunk after working through its agenda of merges.
 
         A candidate is skipped when 16 bits hashed from ``key``, its piece and its
-        place are below ``threshold``.
+        place are below ``threshold``. The agenda is a plain list, which is fastest for
+        a few characters.
         """
+        parts, order = list(chunk), self._order.get
+        agenda = [order(a + b, _NEVER) for a, b in zip(parts, parts[1:])]
+        while agenda and (rank := min(agenda)) != _NEVER:
+            at = agenda.index(rank)
+            if threshold and ((key ^ rank * 40_503 + at * 2_654_435) * 73_244_475 >> 16 & 0xFFFF) < threshold:
+                agenda[at] = _NEVER
+                continue
+            parts[at] += parts.pop(at + 1)
+            del agenda[at]
+            if at < len(agenda):
+                agenda[at] = order(parts[at] + parts[at + 1], _NEVER)
+            if at:
+                agenda[at - 1] = order(parts[at - 1] + parts[at], _NEVER)
+        return parts
+
+    def _merged_long(self, chunk: str, threshold: int, key: int) -> list[str]:
+        """``_merged`` with a heap as agenda, for chunks of any length."""
         parts: list[str] = list(chunk)
         order, n = self._order.get, len(parts)
         following, preceding = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -90,7 +109,8 @@ class Subwords:
     def _chunk_ids(self, chunk: str, threshold: int, key: int) -> bytes:
         ids: list[int] = []
         known = self._ids
-        for part in self._merged(chunk, threshold, crc32(chunk.encode(), key)):
+        merged = self._merged if len(chunk) <= 64 else self._merged_long
+        for part in merged(chunk, threshold, crc32(chunk.encode(), key)):
             if part in known:
                 ids.append(known[part])
             else:
