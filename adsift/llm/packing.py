@@ -12,10 +12,13 @@ document's run and rank is done per row, on the cluster.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,31 +27,47 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-_CACHE_ENTRIES = 400_000
+_CACHE_ENTRIES = 1_200_000
+#: Between a letter and a mark. A blank put there changes no ids, and makes words come up again.
+_WORD_END = re.compile(rb"(?<=[a-z])(?=[!-&(-/:-@\[-`{-~])")
 
 
 class WordTokenizer:
     """Token ids of a text as little-endian 32-bit bytes, with known words remembered.
 
-    For tokenizers that never join text across a space or a line feed: a text's ids
-    are then those of its pieces between them.
+    For tokenizers that ignore white space and ASCII case, and never join text across a
+    blank or from a letter to a mark other than the apostrophe. A text's ids are then
+    those of its words. A text that may hold a special token is only cut at blanks.
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {"": b""}
+        self._known: dict[bytes, bytes] = {b"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        split = []
+        for text in texts:
+            data = text.encode()
+            if b"<|" not in data:
+                data = _WORD_END.sub(b" ", data.lower())
+            split.append(data.replace(b"\n", b" ").split(b" "))
         known = self._known
         if len(known) > _CACHE_ENTRIES:
-            known = self._known = {"": b""}
+            known = self._known = {b"": b""}
         new = list({word for words in split for word in words if word not in known})
-        for word, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
+        found = self._tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
+        for word, encoding in zip(new, found):
+            known[word] = array("I", encoding.ids).tobytes()
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer at ``path``, with its known words, once per process."""
+    return WordTokenizer(path)
+
+
 def _slices(texts: pa.Array, characters: int) -> Iterator[list[str]]:
     """The column as lists of texts of about ``characters`` in total; null as empty."""
     group, size = [], 0
@@ -73,7 +92,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = word_tokenizer(tokenizer)
         part, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for batch in batches:
             rows: list[tuple] = []
