@@ -41,7 +41,7 @@ class JoinSettings:
     runs: int = 6
     small_bucket: int = 32
     sketch_margin: float = 0.2
-    block_rows: int = 2048
+    block_rows: int = 512
 
 
 def shingles(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
