@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     rep.add_argument("name", choices=sorted(reports()))
     rep.add_argument("--tables", required=True)
     rep.add_argument("--as-of")
-    rep.add_argument("--out")
+    rep.add_argument("--out", required=True, help="folder for the result, which must not exist yet")
     ref = sub.add_parser("refresh", help="run the rolling, monthly, daily and segment refreshes")
     ref.add_argument("--tables", required=True)
     ref.add_argument("--store", required=True)
@@ -55,17 +55,15 @@ def main(argv: list[str] | None = None) -> int:
     exp.add_argument("--as-of")
     args = parser.parse_args(argv)
 
+    if args.command == "report" and args.as_of and "as_of" not in inspect.signature(reports()[args.name]).parameters:
+        parser.error(f"{args.name} covers its whole history and takes no --as-of")
+
     from adsift.session import build_session
 
     spark = build_session()
     if args.command == "report":
         fn = reports()[args.name]
-        kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(fn).parameters else {}
-        df = fn(spark, args.tables, **kwargs)
-        if args.out:
-            df.write.mode("overwrite").parquet(args.out)
-        else:
-            df.show(1000, truncate=False)
+        fn(spark, args.tables, **({"as_of": args.as_of} if args.as_of else {})).write.parquet(args.out)
         return 0
     if args.command == "refresh":
         report = refresh.full_refresh_run(

@@ -56,7 +56,6 @@ class AuditConfig:
     min_dau: int = DEFAULT_MIN_DAU
     gates: PublishGates = field(default_factory=PublishGates)
     # Largest lookup table (rows) that may be broadcast to every task.
-    broadcast_row_limit: int = 200_000
 
 
 DEFAULT_CONFIG = AuditConfig()

@@ -8,24 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-_SIZE_CHECKS: dict[tuple[str, int, int], bool] = {}
-
-
-def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows; its answer is remembered
-    per session and logical plan, so repeated lookups of the same table cost
-    one small job. A lookup that outgrew the bound is returned unchanged, so
-    the planner falls back to a shuffled join (or to adaptive execution's own
-    size-checked broadcast).
-    """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _SIZE_CHECKS[key] else df
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null matches null; keeps one copy of each key."""
     renamed = right

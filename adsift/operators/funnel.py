@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from adsift.config import AuditConfig
 from adsift.functions.expressions import category_number, grid_of, is_paid_human
-from adsift.operators.common import sized_broadcast
 from adsift.schemas import FUNNEL_MEASURES
 from adsift.sources.tables import period_scan
 
@@ -49,7 +48,7 @@ def category_touches(visits: DataFrame, keep: Sequence[str] = TOUCH_COLUMNS) ->
     )
 
 
-def touch_verticals(touches: DataFrame, category_dim: DataFrame, broadcast_row_limit: int) -> DataFrame:
+def touch_verticals(touches: DataFrame, category_dim: DataFrame) -> DataFrame:
     """Vertical of each touch; touches whose id does not map are dropped.
 
     The category id is read as decimal text; repeated dimension rows repeat
@@ -59,7 +58,7 @@ def touch_verticals(touches: DataFrame, category_dim: DataFrame, broadcast_row_l
         F.col("category").alias("__category"), "vertical"
     )
     return touches.join(
-        sized_broadcast(dim, broadcast_row_limit),
+        dim,
         category_number("category_id") == F.col("__category"),
         "inner",
     ).drop("__category")
@@ -75,7 +74,7 @@ def paid_touches(
 ) -> DataFrame:
     """Touches of paid, non-bot sessions dated start..end, with a non-null vertical."""
     sessions = paid_traffic(period_scan(visits, start, end), config.channels)
-    return touch_verticals(category_touches(sessions, keep), category_dim, config.broadcast_row_limit)
+    return touch_verticals(category_touches(sessions, keep), category_dim)
 
 
 def client_rollup(touches: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adsift.functions.expressions import ratio
-from adsift.operators.common import sized_broadcast
 
 # Metrics that carry goals, in dashboard order.
 GOAL_METRICS = ("cr", "cpl", "cost_per_dau", "cost_per_dwl", "cost_per_mau", "cost_per_mau_w_lead")
@@ -40,7 +39,6 @@ def goal_resolution(
     verticals: Sequence[str],
     year: int,
     metrics: Sequence[str] = GOAL_METRICS,
-    broadcast_row_limit: int = 200_000,
 ) -> DataFrame:
     """The goal in force per vertical, month of ``year`` and metric, with its source."""
     spark = goals.sparkSession
@@ -63,7 +61,7 @@ def goal_resolution(
         .when(first_half, F.lit("annual"))
         .otherwise(F.lit("h2"))
     )
-    valid = sized_broadcast(valid_goals(goals), broadcast_row_limit)
+    valid = valid_goals(goals)
     chosen = valid.select(
         "vertical", F.col("period").alias("preferred"), "metric", F.col("goal").alias("preferred_goal")
     )

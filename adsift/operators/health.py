@@ -8,7 +8,9 @@ pass through without a threshold. The ratios themselves come from upstream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Gated ratios and their minimums.
@@ -23,15 +25,16 @@ DIAGNOSTICS = ("conversion_issue_pct", "demand_issue_pct")
 
 
 def supply_demand_health(ratios: DataFrame, thresholds: dict[str, float] | None = None) -> DataFrame:
-    """Per vertical: each gated ratio, whether it passes, and whether all pass.
+    """Per vertical: whether each gated ratio passes, and whether all do.
 
-    A missing (null) ratio does not pass.
+    A ratio that was not measured (null) neither passes nor fails; ``healthy`` is
+    false as soon as one ratio fails, and otherwise null if one is missing.
     """
     limits = thresholds or THRESHOLDS
-    checks = [F.coalesce(F.col(name) >= minimum, F.lit(False)).alias(f"{name}_ok") for name, minimum in limits.items()]
-    rated = ratios.select("vertical", *limits, *DIAGNOSTICS, *checks)
-    healthy = None
-    for name in limits:
-        ok = F.col(f"{name}_ok")
-        healthy = ok if healthy is None else (healthy & ok)
-    return rated.withColumn("healthy", healthy)
+    passes = {f"{name}_ok": F.col(name) >= minimum for name, minimum in limits.items()}
+    return ratios.select(
+        "vertical",
+        *[check.alias(name) for name, check in passes.items()],
+        reduce(Column.__and__, passes.values()).alias("healthy"),
+        *DIAGNOSTICS,
+    )

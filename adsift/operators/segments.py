@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from adsift.config import PROPERTY_CATEGORY_RANGE
 from adsift.functions.dates import Period
 from adsift.functions.expressions import is_paid_human, utc_year
-from adsift.operators.common import sized_broadcast
 from adsift.sources.tables import period_scan
 
 SESSION_KEY = ["client_id", "visit_id", "date"]
@@ -82,21 +81,17 @@ def ad_price_tier(
     price_tiers: DataFrame,
     legacy_price_tiers: DataFrame,
     session_time_zone: str,
-    broadcast_row_limit: int,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Property listings with their thresholds and price tier.
 
     Thresholds are multiplied by exact decimal uplifts, so a price on a
-    threshold always lands on the same side.
+    threshold always lands on the same side. ``carried`` columns of ``ads`` come along.
     """
     low, high = PROPERTY_CATEGORY_RANGE
     listed = ads.where(F.col("category").between(low, high) & F.col("first_approved_time").isNotNull())
-    tiers = sized_broadcast(
-        price_tiers.select("city_id", "category", "ad_type", "mid_tier", "high_tier"), broadcast_row_limit
-    )
-    legacy = sized_broadcast(
-        legacy_price_tiers.select("city_name", "ad_type", "category", "price_segment"), broadcast_row_limit
-    )
+    tiers = price_tiers.select("city_id", "category", "ad_type", "mid_tier", "high_tier")
+    legacy = legacy_price_tiers.select("city_name", "ad_type", "category", "price_segment")
     joined = listed.join(tiers, ["city_id", "category", "ad_type"], "left").join(
         legacy, ["city_name", "ad_type", "category"], "left"
     )
@@ -128,6 +123,7 @@ def ad_price_tier(
         "high_tier",
         "price_segment",
         tier.alias("tier"),
+        *carried,
     )
 
 
@@ -138,11 +134,11 @@ def _lookup(column: str, mapping: dict) -> F.Column:
     return expr
 
 
-def ad_segments(priced: DataFrame, primary_ads: DataFrame) -> DataFrame:
+def ad_segments(priced: DataFrame, primary_ads: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Listings with domain, category name, region, tier and segment key.
 
     Each listing pairs with every ``primary_ads`` row of its id (repeated ids
-    repeat it); a listing on no list keeps one row.
+    repeat it); a listing on no list keeps one row. ``carried`` columns come along.
     """
     marked = priced.join(
         primary_ads.select("ad_id", F.lit(True).alias("is_primary")), "ad_id", "left"
@@ -159,6 +155,7 @@ def ad_segments(priced: DataFrame, primary_ads: DataFrame) -> DataFrame:
         _lookup("category", CATEGORY_NAMES).alias("category_name"),
         region.alias("region"),
         "tier",
+        *carried,
     )
     return classified.withColumn(
         "segment_full",
@@ -169,13 +166,9 @@ def ad_segments(priced: DataFrame, primary_ads: DataFrame) -> DataFrame:
     )
 
 
-def paid_leads_per_segment(per_ad: DataFrame, segments: DataFrame) -> DataFrame:
-    """Paid leads summed per segment key (a null key forms its own row)."""
-    return (
-        per_ad.join(segments.select("ad_id", "segment_full"), "ad_id", "inner")
-        .groupBy("segment_full")
-        .agg(F.sum("n_leads").cast("bigint").alias("digital_leads"))
-    )
+def paid_leads_per_segment(classified: DataFrame, keys: Sequence[str] = ("segment_full",)) -> DataFrame:
+    """``n_leads`` of classified listings summed per segment key (a null key forms its own row)."""
+    return classified.groupBy(*keys).agg(F.sum("n_leads").cast("bigint").alias("digital_leads"))
 
 
 def week_segments(effectiveness: DataFrame, week_end) -> DataFrame:

@@ -29,7 +29,10 @@ def main_vertical(campaign_funnel: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def assigned_spend(spend: DataFrame, campaign_funnel: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Spend per period keys and vertical, each campaign's spend given to its main vertical."""
+    """Spend per period keys and vertical, each campaign's spend given to its main vertical.
+
+    Spend without a campaign name belongs to no campaign and is never assigned.
+    """
     owners = main_vertical(campaign_funnel, keys)
     return (
         spend.join(owners, [*keys, "campaign"], "inner")

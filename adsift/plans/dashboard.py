@@ -70,7 +70,7 @@ def goal_gap_from_store(
     cr = cells.groupBy("vertical").agg(ratio(F.sum("dau_w_lead"), F.sum("dau")).alias("cr"))
     detail = audit.campaign_detail(_required(store, "rolling", "campaigns"), _required(store, "rolling", "spend"))
     cpl = audit.average_cpl(detail, config.verticals, config.min_dau).select("vertical", F.col("avg_cpl").alias("cpl"))
-    resolved = goals.goal_resolution(goals_table, config.verticals, as_of.year, broadcast_row_limit=config.broadcast_row_limit)
+    resolved = goals.goal_resolution(goals_table, config.verticals, as_of.year)
     month_goals = goals.goals_for_month(resolved, month_start(as_of))
     joined = cr.join(cpl, "vertical", "left").join(month_goals, "vertical", "left")
     return joined.select(

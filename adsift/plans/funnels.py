@@ -145,7 +145,8 @@ def distinct_estimate(c: F.Column, lg_k: int = SKETCH_LG_K) -> F.Column:
     Each task builds a fixed-size, mergeable sketch, so the shuffle carries
     one sketch per group and task instead of one row per distinct value.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+    # Hashed first: a sketch skips empty text, which is a value like any other.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), lg_k))
 
 
 def approx_rolling_funnel(

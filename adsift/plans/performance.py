@@ -31,7 +31,7 @@ from adsift.sources.tables import AuditTables
 def resolved_goals(tables: AuditTables, year: int, config: AuditConfig) -> DataFrame:
     """Goals in force per vertical, month of ``year`` and metric."""
     return goals.goal_resolution(
-        tables.goals, config.verticals, year, broadcast_row_limit=config.broadcast_row_limit
+        tables.goals, config.verticals, year
     )
 
 
@@ -129,6 +129,42 @@ def monthly_trend(
     )
 
 
+def budget_pacing(
+    spark: SparkSession, root: str, as_of: dt.date | str | None = None, config: AuditConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Spend and leads per vertical and month against the business plan, prorated for the open month.
+
+    Spend goes to each campaign's main vertical as in ``monthly_trend``. What reaches no
+    vertical has a row of its own, ``unassigned``, so a month's rows add up to its spend.
+    """
+    as_of = as_date(as_of, DEFAULT_AS_OF)
+    tables = AuditTables(spark, root)
+    rollup = month_rollup(tables, as_of, config)
+    leads = monthly_cells(tables, as_of, config, rollup).groupBy("month", "vertical").agg(F.sum("total_lead").alias("leads"))
+    spend = month_spend(tables, as_of, config)
+    owners = trends.main_vertical(month_campaigns(tables, as_of, config.min_dau, config, rollup), ["month"])
+    assigned = (
+        spend.join(owners, ["month", "campaign"], "left")
+        .groupBy("month", F.coalesce("vertical", F.lit("unassigned")).alias("vertical"))
+        .agg(F.sum("spend").alias("spend"))
+    )
+    months = leads.select("month").distinct().select("month", F.lit("unassigned").alias("vertical"), F.lit(None).cast("long").alias("leads"))
+    plan = tables.business_plan.select("vertical", "month", "budget", F.col("leads").alias("planned")).distinct()
+    joined = leads.union(months).join(assigned, ["month", "vertical"], "left").join(plan, ["month", "vertical"], "left")
+    days = F.dayofmonth(F.last_day("month"))
+    elapsed = F.least(F.datediff(F.lit(as_of), "month") + 1, days) / days
+    due = joined.select(
+        "month",
+        "vertical",
+        F.coalesce("spend", F.lit(0)).cast("bigint").alias("spend"),
+        F.col("leads").cast("bigint").alias("leads"),
+        elapsed.alias("elapsed"),
+        (F.col("budget") * elapsed).alias("budget_due"),
+        (F.col("planned") * elapsed).alias("leads_due"),
+    )
+    return due.select("*", ratio("spend", "budget_due").alias("spend_pace"), ratio("leads", "leads_due").alias("lead_pace"))
+
+
 def daily_trend(
     spark: SparkSession,
     root: str,

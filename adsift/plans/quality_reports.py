@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adsift.config import DEFAULT_AS_OF, DEFAULT_CONFIG, PROPERTY_CATEGORY_RANGE, AuditConfig, as_date
 from adsift.functions.dates import week_period
-from adsift.operators import quality
+from adsift.operators import health, quality
 from adsift.operators.funnel import audited, paid_touches
 from adsift.sources.tables import AuditTables, period_scan
 
@@ -95,3 +95,7 @@ def lookup_key_duplicates(spark: SparkSession, root: str) -> DataFrame:
         out = out.unionByName(p)
     return out
 
+
+def supply_demand_health(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each vertical's supply-demand ratios pass, so that weak results are not blamed on traffic alone."""
+    return health.supply_demand_health(AuditTables(spark, root).table("supply_demand"))

@@ -117,18 +117,19 @@ def publish_gates(
     rolling = rolling_period(as_of, config.lookback_days)
     month = month_period(as_of, as_of)
 
-    # The month to date always lies inside the rolling window (a month has at
-    # most 31 days), so the rolling and monthly counts come from one scan of
-    # the window, reduced in stages: per client, per campaign, per cell.
+    # The rolling and monthly counts come from one scan of both periods, reduced
+    # in stages: per client, per campaign, per cell.
     in_month = F.col("date") >= F.lit(month.start)
+    in_window = F.col("date") >= F.lit(rolling.start)
     per_client = (
-        paid_touches(tables.visits, tables.category_dim, rolling.start, rolling.end, config)
+        paid_touches(tables.visits, tables.category_dim, min(rolling.start, month.start), rolling.end, config)
         .groupBy(*CAMPAIGN, "client_id")
-        .agg(F.max(in_month).alias("in_month"))
+        .agg(F.max(in_month).alias("in_month"), F.max(in_window).alias("in_window"))
     )
     known = F.col("client_id").isNotNull()
     per_campaign = per_client.groupBy(*CAMPAIGN).agg(
-        F.count("client_id").alias("dau"),
+        F.count_if(known & F.col("in_window")).alias("dau"),
+        F.max("in_window").alias("in_window"),
         F.count_if(known & F.col("in_month")).alias("month_dau"),
         F.max("in_month").alias("in_month"),
     )
@@ -136,9 +137,10 @@ def publish_gates(
         F.count_if(F.col("dau") >= config.min_dau).alias("campaigns"),
         F.count_if(F.col("month_dau") >= config.min_dau).alias("month_campaigns"),
         F.max("in_month").alias("in_month"),
+        F.max("in_window").alias("in_window"),
     )
     window_counts = per_cell.agg(
-        F.count(F.lit(1)).alias("rolling_funnel"),
+        F.count_if("in_window").alias("rolling_funnel"),
         F.coalesce(F.sum("campaigns"), F.lit(0)).alias("rolling_campaigns"),
         F.count_if(F.col("in_month")).alias("monthly_funnel"),
         F.coalesce(F.sum("month_campaigns"), F.lit(0)).alias("monthly_campaigns"),
@@ -481,6 +483,7 @@ def run_all(
     ``lookback_days`` is passed to the daily append (re-read recent days)."""
     gates = config.gates
     shared: dict[str, DataFrame | None] = {}
+    covered = rolling_period(as_of, config.lookback_days).start <= month_start(as_of)
 
     def rolling() -> RefreshResult:
         result = run_rolling_refresh(spark, root, store, as_of, config.min_dau, gates, config)
@@ -489,9 +492,9 @@ def run_all(
 
     jobs = {
         "rolling_refresh": rolling,
-        # The month to date lies inside the rolling window: reuse its touch cube.
+        # A window that covers the month to date has its touches already.
         "monthly_refresh": lambda: run_monthly_refresh(
-            spark, root, store, as_of, month_start(as_of), config.min_dau, gates, config, shared.get("cube")
+            spark, root, store, as_of, month_start(as_of), config.min_dau, gates, config, shared["cube"] if covered else None
         ),
         "daily_history_append": lambda: run_daily_append(spark, root, store, as_of, config, lookback_days),
         "weekly_segment_refresh": lambda: run_segment_refresh(spark, root, store, as_of, gates, config),

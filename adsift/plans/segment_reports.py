@@ -4,6 +4,7 @@ listing classification, segment demand and its totals, bands and gaps."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from adsift.functions.expressions import is_paid_human
 from adsift.operators import segments
 from adsift.operators.common import global_rank
 from adsift.session import ensure_checkpoint_dir
-from adsift.sources.tables import AuditTables
+from adsift.sources.tables import AuditTables, period_scan
 
 
 def latest_week(tables: AuditTables) -> dt.date | None:
@@ -32,15 +33,13 @@ def _week_end(tables: AuditTables, week_end: dt.date | str | None) -> dt.date:
     return found
 
 
-def priced_ads(tables: AuditTables, config: AuditConfig, ads: DataFrame | None = None) -> DataFrame:
+def priced_ads(
+    tables: AuditTables, config: AuditConfig, ads: DataFrame | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
     """Property listings with thresholds and price tier (all, or the given ``ads``)."""
     tz = tables.spark.conf.get("spark.sql.session.timeZone")
     return segments.ad_price_tier(
-        tables.ads if ads is None else ads,
-        tables.price_tiers,
-        tables.legacy_price_tiers,
-        tz,
-        config.broadcast_row_limit,
+        tables.ads if ads is None else ads, tables.price_tiers, tables.legacy_price_tiers, tz, carried
     )
 
 
@@ -49,12 +48,21 @@ def week_paid_leads(tables: AuditTables, week_end: dt.date, config: AuditConfig)
     return segments.paid_leads_per_ad(tables.leads, tables.visits, week_period(week_end), config.channels)
 
 
+def classified_leads(
+    tables: AuditTables, per_ad: DataFrame, config: AuditConfig, carried: Sequence[str] = ("n_leads",)
+) -> DataFrame:
+    """The listings of ``per_ad`` with their segment; the lead counts ride along.
+
+    Leads and sessions are joined once, and only listings that received a paid
+    lead are classified.
+    """
+    priced = priced_ads(tables, config, tables.ads.join(per_ad, "ad_id"), carried)
+    return segments.ad_segments(priced, tables.primary_ads, carried)
+
+
 def week_paid_segments(tables: AuditTables, week_end: dt.date, config: AuditConfig) -> DataFrame:
-    """Paid leads per segment; only listings that received a paid lead are classified."""
-    per_ad = week_paid_leads(tables, week_end, config)
-    ads = tables.ads.join(per_ad.select("ad_id"), "ad_id", "left_semi")
-    classified = segments.ad_segments(priced_ads(tables, config, ads), tables.primary_ads)
-    return segments.paid_leads_per_segment(per_ad, classified)
+    """Paid leads per segment for the week ending ``week_end``."""
+    return segments.paid_leads_per_segment(classified_leads(tables, week_paid_leads(tables, week_end, config), config))
 
 
 def paid_leads_per_ad(
@@ -143,13 +151,18 @@ def segment_weekly_history(spark: SparkSession, root: str, config: AuditConfig =
     """
     tables = AuditTables(spark, root)
     low, high = PROPERTY_CATEGORY_RANGE
+    weeks = tables.segment_effectiveness.select("week_ending").distinct()
+    first, last = weeks.agg(F.min("week_ending"), F.max("week_ending")).first()
+    if first is None:  # no week upstream: nothing to date, and no row to report
+        first = last = config.history_start
+    start = first - dt.timedelta(days=6)
     lead_keys = (
-        tables.leads.where(F.col("category").between(low, high))
+        period_scan(tables.leads, start, last).where(F.col("category").between(low, high))
         .groupBy(*segments.SESSION_KEY, "ad_id")
         .agg(F.count(F.lit(1)).alias("lead_rows"))
     )
     sessions = (
-        tables.visits.where(is_paid_human(config.channels))
+        period_scan(tables.visits, start, last).where(is_paid_human(config.channels))
         .groupBy(*segments.SESSION_KEY)
         .agg(F.count(F.lit(1)).alias("session_rows"))
     )
@@ -158,7 +171,6 @@ def segment_weekly_history(spark: SparkSession, root: str, config: AuditConfig =
         .groupBy("date", "ad_id")
         .agg(F.sum(F.col("lead_rows") * F.col("session_rows")).alias("n_leads"))
     )
-    weeks = tables.segment_effectiveness.select("week_ending").distinct()
     per_ad = (
         per_ad_day.select(
             "ad_id", "n_leads", F.explode(F.sequence(F.col("date"), F.date_add("date", 6))).alias("week_ending")
@@ -167,13 +179,8 @@ def segment_weekly_history(spark: SparkSession, root: str, config: AuditConfig =
         .groupBy("week_ending", "ad_id")
         .agg(F.sum("n_leads").cast("bigint").alias("n_leads"))
     )
-    ads = tables.ads.join(per_ad.select("ad_id").distinct(), "ad_id", "left_semi")
-    classified = segments.ad_segments(priced_ads(tables, config, ads), tables.primary_ads)
-    paid = (
-        per_ad.join(classified.select("ad_id", "segment_full"), "ad_id", "inner")
-        .groupBy("week_ending", "segment_full")
-        .agg(F.sum("n_leads").cast("bigint").alias("digital_leads"))
-    )
+    classified = classified_leads(tables, per_ad, config, ("week_ending", "n_leads"))
+    paid = segments.paid_leads_per_segment(classified, ("week_ending", "segment_full"))
     rows = tables.segment_effectiveness.join(paid, ["week_ending", "segment_full"], "left")
     total = F.coalesce(F.col("total_leads"), F.lit(0))
     digital = F.coalesce(F.col("digital_leads"), F.lit(0)).cast("bigint")

@@ -147,7 +147,18 @@ LANDING_PAGES = T.StructType(
     ]
 )
 
+SUPPLY_DEMAND = T.StructType(
+    [T.StructField("vertical", T.StringType())]
+    + [
+        T.StructField(name, T.DoubleType())
+        for name in (
+            "ad_coverage", "buyer_coverage", "demand_balance", "supply_balance", "conversion_issue_pct", "demand_issue_pct"
+        )
+    ]
+)
+
 INPUT_SCHEMAS: dict[str, T.StructType] = {
+    "supply_demand": SUPPLY_DEMAND,
     "visits": VISITS,
     "category_dim": CATEGORY_DIM,
     "spend_daily": SPEND_DAILY,

@@ -13,6 +13,8 @@ few adjacent days.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -31,11 +33,29 @@ def _strip_nullability(t: T.DataType) -> T.DataType:
 
 
 def check_schema(spark: SparkSession, path: str, expected: T.StructType = VISITS) -> None:
-    """Raise if the files at ``path`` do not carry exactly the declared columns and types."""
-    found = _strip_nullability(spark.read.parquet(path).schema)
+    """Raise if any file at ``path`` lacks a declared column, has another one, or another type.
+
+    Only the files' footers are read, several at a time. Files of one Parquet schema
+    share one comparison.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def footer(file: str) -> str:
+        source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(file), conf)
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
+    files = spark.read.schema(expected).parquet(path).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        one_of_each = dict(zip(pool.map(footer, map(unquote, files)), files))
     want = _strip_nullability(expected)
-    if found != want:
-        raise ValueError(f"schema of {path} differs from the declared visits schema: {found.simpleString()}")
+    for file in one_of_each.values():
+        found = _strip_nullability(spark.read.parquet(unquote(file)).schema)
+        if found != want:
+            raise ValueError(f"schema of {file} differs from the declared visits schema: {found.simpleString()}")
 
 
 def _input_bytes(spark: SparkSession, path: str) -> int:

@@ -35,13 +35,16 @@ CELL_STRUCT = ["dau", "save", "adview", "lead", "totalLead"]
 
 
 def _key(c: str | Column) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(col.cast("string"), F.lit("null"))
+    """A map key for a name: ``null`` for no name, in quotes for one that reads like it."""
+    col = (F.col(c) if isinstance(c, str) else c).cast("string")
+    return F.when(col.isNull(), F.lit("null")).when(col.rlike('^"*null"*$'), F.concat(F.lit('"'), col, F.lit('"'))).otherwise(col)
 
 
 def _unkey(c: str) -> Column:
-    """A campaign map key back to the name: ``"null"`` stands for no name."""
-    return F.when(F.col(c) != "null", F.col(c)).alias(c)
+    """The name that ``_key`` turned into a map key."""
+    col = F.col(c)
+    quoted = F.when(col.rlike('^"+null"+$'), F.substring(col, F.lit(2), F.length(col) - 2)).otherwise(col)
+    return F.when(col != "null", quoted).alias(c)
 
 
 def _cell(with_save: bool) -> Column:

@@ -6,9 +6,9 @@ checkpoint folder, so a restart resumes after the last committed batch.
 
 * ``daily_funnel_stream``: distinct audiences cannot be updated from
   partial counts, so each micro-batch stores its per-client rollup (one row
-  per date, cell and client) under its batch id, partitioned by month, then
-  recounts the months the batch touched from every stored rollup of those
-  months and overwrites those month partitions of the result. A replayed
+  per date, cell and client) under its batch id, partitioned by date, then
+  recounts the dates the batch touched from every stored rollup of those
+  dates and overwrites those date partitions of the result. A replayed
   batch rewrites its own rollup folder, so nothing is counted twice.
 * ``daily_spend_stream``: sums are additive, so a stateful streaming
   aggregation per (date, campaign) keeps running totals; each micro-batch
@@ -76,9 +76,10 @@ def daily_funnel_stream(
     """Process the visit files that have landed, then return the daily funnel.
 
     ``work_dir`` holds the stream checkpoint, the per-batch rollups
-    (``rollups/batch=N/month=M``) and the result table (partitioned by month);
-    reuse it to resume. A batch recounts only the months it touched, reading
-    just those months' rollups (partition pruning).
+    (``rollups/batch=N/date=D``) and the result table (partitioned by date);
+    reuse it to resume. A batch recounts only the dates it touched, reading
+    just those dates' rollups (partition pruning). One without audited paid
+    traffic changes nothing.
     """
     ensure_checkpoint_dir(spark)
     rollups, result = f"{work_dir}/rollups", f"{work_dir}/result"
@@ -86,21 +87,22 @@ def daily_funnel_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         sessions = paid_traffic(batch.where(F.col("date") >= F.lit(config.history_start)), config.channels)
-        touches = touch_verticals(category_touches(sessions), dim, config.broadcast_row_limit)
+        touches = touch_verticals(category_touches(sessions), dim)
         rollup = client_rollup(audited(touches, config.verticals), ["date", *CELL])
         own = f"{rollups}/batch={batch_id}"
-        rollup.withColumn("month", F.trunc("date", "month")).write.mode("overwrite").partitionBy("month").parquet(own)
-        months = _months_of(spark.read.parquet(own))
-        if not months:
+        rollup.write.mode("overwrite").partitionBy("date").parquet(own)
+        # Read with the schema just written: a batch may have left no file at all.
+        dates = [r["date"] for r in spark.read.schema(rollup.schema).parquet(own).select("date").distinct().collect()]
+        if not dates:
             return
-        stored = spark.read.parquet(rollups).where(F.col("month").isin(months))
+        stored = spark.read.schema(rollup.schema).parquet(rollups).where(F.col("date").isin(dates))
         per_day = funnel_measures(coarsen_rollup(stored, ["date", *CELL]), ["date", *CELL])
         filled = filled_per_period(per_day, config.verticals, config.channels, "date")
         (
-            filled.select("date", *CELL, *FUNNEL_MEASURES, F.trunc("date", "month").alias("month"))
+            filled.select("date", *CELL, *FUNNEL_MEASURES)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
+            .partitionBy("date")
             .parquet(result)
         )
 

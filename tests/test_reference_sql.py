@@ -42,16 +42,9 @@ REPORTS = {
     "campaign_mom_swing": performance.campaign_mom_swing,
     "campaign_diagnosis": performance.campaign_diagnosis,
     "diagnosis_coverage": performance.diagnosis_coverage,
-    "paid_leads_per_ad": segment_reports.paid_leads_per_ad,
     "ad_price_tier": segment_reports.ad_price_tier,
     "ad_segment_classification": segment_reports.ad_segment_classification,
-    "paid_leads_per_segment": segment_reports.paid_leads_per_segment,
-    "segment_demand": segment_reports.segment_demand,
-    "segment_grand_total": segment_reports.segment_grand_total,
     "segment_deficit_ranking": segment_reports.segment_deficit_ranking,
-    "digital_share_band": segment_reports.digital_share_band,
-    "segment_weekly_history": segment_reports.segment_weekly_history,
-    "segment_coverage_gaps": segment_reports.segment_coverage_gaps,
     "category_id_quality": quality_reports.category_id_quality,
     "visit_duplicate_report": quality_reports.visit_duplicate_report,
     "lead_attribution_quality": quality_reports.lead_attribution_quality,

@@ -151,3 +151,16 @@ def test_lookback_replaces_recent_days(spark, scratch):
     assert (dau(plain, "2026-08-19"), dau(store, "2026-08-19")) == (1, 2)
     assert dau(store, "2026-08-18") == 1 and dau(store, "2026-08-20") == 1
     assert store.read("daily", "funnel").count() == 3 * 8
+
+
+def test_a_short_window_still_counts_the_whole_month(spark, sf001, scratch):
+    config = AuditConfig(lookback_days=6, min_dau=1, gates=PublishGates(0, 0, 0, 0, 0, 0, 0))
+    store = ResultStore(spark, scratch)
+    refresh.run_all(spark, sf001, store, d("2026-08-22"), config)
+    month = F.col("month") == "2026-08-01"
+    stored = store.read("monthly", "funnel").where(month)
+    expected = funnels.monthly_funnel(spark, sf001).where(month)
+    assert sorted(map(tuple, stored.select(expected.columns).collect())) == sorted(map(tuple, expected.collect()))
+    counts = {r.result: r.row_count for r in refresh.publish_gates(spark, sf001, config=config).collect()}
+    campaigns = funnels.monthly_campaign_funnel(spark, sf001, min_dau=1).where(month).count()
+    assert counts["monthly_campaigns"] >= campaigns  # the gate also counts other verticals

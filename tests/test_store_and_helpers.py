@@ -48,7 +48,7 @@ def test_supply_demand_health(spark):
         "conversion_issue_pct double, demand_issue_pct double",
     )
     got = {r["vertical"]: (r["ad_coverage_ok"], r["healthy"]) for r in supply_demand_health(ratios).collect()}
-    assert got == {"pty": (True, True), "veh": (False, False), "gds": (False, False)}
+    assert got == {"pty": (True, True), "veh": (False, False), "gds": (None, None)}
 
 
 def test_scale_settings():

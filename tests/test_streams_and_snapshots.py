@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from adsift.config import AuditConfig
@@ -122,3 +124,38 @@ def test_monthly_and_segment_documents_round_trip(spark, sf001, scratch):
     total = segs["grand_total"].drop("vertical", "week_ending")
     assert same(total, segment_reports.segment_grand_total(spark, sf001))
     assert snapshots.import_monthly(spark, f"{scratch}/missing")["funnel"].count() == 0
+
+
+def test_funnel_stream_survives_a_file_without_paid_traffic(spark, sf001, scratch):
+    visits = read_table(spark, sf001, "visits")
+    dim = read_table(spark, sf001, "category_dim")
+    landing, work = f"{scratch}/landing", f"{scratch}/work"
+    visits.where("channel = 'Direct'").write.parquet(f"{landing}/a")
+    assert daily.daily_funnel_stream(spark, landing, dim, work).count() == 0
+    visits.where("channel != 'Direct' or channel is null").write.parquet(f"{landing}/b")
+    result = daily.daily_funnel_stream(spark, landing, dim, work)
+    assert same(result, funnels.daily_funnel(spark, sf001))
+
+
+@pytest.mark.parametrize("change", ["missing", "extra", "retyped"])
+@pytest.mark.parametrize("name", ["a", "z"])
+def test_ingest_checks_every_file(spark, odd, scratch, change, name):
+    visits = read_table(spark, odd, "visits").limit(5)
+    other = {
+        "missing": visits.drop("campaign"),
+        "extra": visits.withColumn("more", F.lit(1)),
+        "retyped": visits.withColumn("visit_id", F.col("visit_id").cast("string")),
+    }[change]
+    visits.write.parquet(f"{scratch}/in/m")
+    other.write.parquet(f"{scratch}/in/{name}")
+    with pytest.raises(ValueError):
+        ingest.ingest_visits(spark, f"{scratch}/in/*", f"{scratch}/out")
+    assert not os.path.exists(f"{scratch}/out")
+
+
+def test_spend_keys_tell_no_name_from_the_name_null(spark):
+    names = [None, "null", '"null"', "x", '"null']
+    rows = spark.createDataFrame([(n,) for n in names], "campaign string")
+    keys = rows.select(snapshots._key("campaign").alias("campaign"))
+    assert len({r[0] for r in keys.collect()}) == len(names)
+    assert [r[0] for r in keys.select(snapshots._unkey("campaign")).collect()] == names
