@@ -26,7 +26,8 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel
     """Learnt from ``labels.toxic`` outside fold 0 of 5."""
     learn = samples.fold(F.col("doc_id"), 5) != 0
     sample = samples.labelled_texts(docs, labels, "toxic", learn, PER_CLASS)
-    return toxicity.fit(samples.one_array(sample["text"]), sample["label"].to_numpy())
+    share = labels.where(learn).agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    return toxicity.fit(samples.one_array(sample["text"]), sample["label"].to_numpy(), prior=share)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

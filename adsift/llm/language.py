@@ -69,11 +69,14 @@ def _vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return weighted / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-9)
 
 
-def fit(training: DataFrame, per_language: int = 400, clusters: int = 4, rounds: int = 8) -> LanguageModel:
+def fit(
+    training: DataFrame, per_language: int = 400, clusters: int = 4, rounds: int = 8, min_share: float = 0.1
+) -> LanguageModel:
     """Learn from the columns ``doc_id``, ``text`` and ``lang`` (rows with a null are left out).
 
     Every text counts for the document frequencies. The centroids come from
-    about ``per_language`` texts of each language, chosen by a hash of the id.
+    about ``per_language`` texts of each language, chosen by a hash of the id. A cluster
+    with less than ``min_share`` of them is dropped: it mostly holds mislabelled texts.
     """
     training = training.select("doc_id", "text", "lang").dropna()
     found = training.select("text").mapInArrow(_document_frequencies, "gram long, n long")
@@ -98,6 +101,9 @@ def fit(training: DataFrame, per_language: int = 400, clusters: int = 4, rounds:
                 nearest = (own @ centers.T).argmax(axis=1) if len(own) else np.empty(0, int)
                 sums = np.stack([own[nearest == k].sum(axis=0) for k in range(len(centers))]) if len(own) else centers
                 centers = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+            if len(own):
+                members = np.bincount((own @ centers.T).argmax(axis=1), minlength=len(centers))
+                centers = centers[members >= min(min_share * len(own), members.max())]
             centroids.append(centers)
             languages += [language] * len(centers)
     table = np.concatenate(centroids) if centroids else np.zeros((0, len(idf)), np.float32)

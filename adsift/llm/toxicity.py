@@ -63,10 +63,12 @@ def fit(
     l2: float = 0.0,
     epochs: int = 4,
     min_texts: int = 3,
+    prior: float | None = None,
 ) -> ToxicityModel:
     """Learn from labelled texts (label 1: toxic), in the order given.
 
-    A feature seen in fewer than ``min_texts`` of them is ignored.
+    A feature seen in fewer than ``min_texts`` of them is ignored. ``prior`` is the share
+    of label 1 where the texts were drawn from, if the sample has another one.
     Without rows of both labels there is nothing to tell apart; the model then
     gives every text the share of label 1 (0.5 without any row).
     """
@@ -102,7 +104,11 @@ def fit(
             squares[at] = new
     learned = weights(slice(None)).astype(np.float32)
     kept = np.flatnonzero(learned[:-1])
-    return ToxicityModel(bits, float(learned[-1]), kept, learned[kept])
+    bias = float(learned[-1])
+    if prior is not None:
+        odds = lambda share: np.log(share / (1 - share))
+        bias += float(odds(np.clip(prior, 1e-6, 1 - 1e-6)) - odds(labels.mean()))
+    return ToxicityModel(bits, bias, kept, learned[kept])
 
 
 def score_texts(texts: pa.Array, model: ToxicityModel, table: np.ndarray | None = None) -> np.ndarray:
