@@ -114,8 +114,9 @@ def active_campaigns(
     min_share: float = 0.5,
 ) -> DataFrame:
     """Campaign rows minus excluded names, app-install names and minority verticals."""
-    shares = vertical_share(campaigns).select("campaign", "vertical", "share")
-    rows = null_safe_join(campaign_exclusions(campaigns, excluded, name_pattern), shares, ["campaign", "vertical"], "left")
+    here = F.sum("dau").over(Window.partitionBy("campaign", "vertical"))
+    everywhere = F.sum("dau").over(Window.partitionBy("campaign"))
+    rows = campaign_exclusions(campaigns.withColumn("share", ratio(here, everywhere)), excluded, name_pattern)
     return rows.where(~F.coalesce(F.col("share") < min_share, F.lit(False))).drop("share")
 
 

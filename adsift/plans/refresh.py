@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from adsift.config import DEFAULT_AS_OF, DEFAULT_CONFIG, AuditConfig, PublishGates, as_date
 from adsift.functions.dates import month_period, month_start, rolling_period
 from adsift.operators import audit, segments
-from adsift.operators.common import null_safe_join
 from adsift.operators.funnel import (
     audited,
     client_rollup,
@@ -374,9 +373,8 @@ def run_daily_append(
     if spend_history is None:
         spend_out = new_spend
     else:
-        kept = null_safe_join(
-            spend_history, new_spend.select("date", "campaign"), ["date", "campaign"], "left_anti"
-        )
+        # Every re-read day is replaced as a whole: spend refunded since then has no new row.
+        kept = spend_history.where(~F.col("date").between(F.lit(start), F.lit(as_of)))
         spend_out = kept.unionByName(new_spend)
     marks = funnel_out.agg(F.max("date").alias("last_day")).select(
         "last_day", F.lit(config.history_start).alias("history_start"), F.lit(as_of).alias("run_date")

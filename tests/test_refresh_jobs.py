@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adsift.config import AuditConfig, PublishGates
 from adsift.plans import funnels, refresh, spending
 from adsift.plans.store import ResultStore
-from tests.builders import d, write_tables
+from tests.builders import d, money, write_tables
 
 SMALL = AuditConfig(min_dau=5, gates=PublishGates(rolling_campaigns=3, rolling_spend=3, monthly_campaigns=2))
 AS_OF = dt.date(2026, 8, 22)
@@ -126,14 +126,15 @@ def test_full_run_stops_after_a_failure(spark, sf001, scratch):
 def test_lookback_replaces_recent_days(spark, scratch):
     config = AuditConfig(history_start=dt.date(2026, 8, 18))
     dim = [(1010, "pty")]
-    first = write_tables(spark, {"visits": [_visit("2026-08-18", "a"), _visit("2026-08-19", "a")], "category_dim": dim}, f"{scratch}/t1")
+    spent = [(d("2026-08-19"), "c", 1, money("10"))]
+    first = write_tables(spark, {"visits": [_visit("2026-08-18", "a"), _visit("2026-08-19", "a")], "category_dim": dim, "spend_daily": spent}, f"{scratch}/t1")
     store = ResultStore(spark, f"{scratch}/store")
     assert refresh.run_daily_append(spark, first, store, dt.date(2026, 8, 19), config).status == refresh.WRITTEN
     # 2026-08-19 was loaded partly: a second client arrives late, and 2026-08-20 lands.
     later = write_tables(
         spark,
         {"visits": [_visit("2026-08-18", "a"), _visit("2026-08-19", "a"), _visit("2026-08-19", "b"), _visit("2026-08-20", "c")],
-         "category_dim": dim},
+         "category_dim": dim, "spend_daily": [*spent, (d("2026-08-19"), "c", 0, money("-10"))]},
         f"{scratch}/t2",
     )
     plain = ResultStore(spark, f"{scratch}/plain")
@@ -151,6 +152,7 @@ def test_lookback_replaces_recent_days(spark, scratch):
     assert (dau(plain, "2026-08-19"), dau(store, "2026-08-19")) == (1, 2)
     assert dau(store, "2026-08-18") == 1 and dau(store, "2026-08-20") == 1
     assert store.read("daily", "funnel").count() == 3 * 8
+    assert (plain.read("daily", "spend").count(), store.read("daily", "spend").count()) == (1, 0)  # refunded since
 
 
 def test_a_short_window_still_counts_the_whole_month(spark, sf001, scratch):
