@@ -1,13 +1,12 @@
 """Command line: run a report, the refresh chain or an export.
 
-    python -m adsift report funnel_summary --tables /data/warehouse --as-of 2026-08-22
+    python -m adsift report funnel_summary --tables /data/warehouse --as-of 2026-08-22 --out /shared/out/summary
     python -m adsift report campaign_funnel --tables /data/warehouse --out /shared/out/campaigns
     python -m adsift refresh --tables /data/warehouse --store /shared/adsift --as-of 2026-08-22
     python -m adsift export --tables /data/warehouse --out /shared/adsift/documents
 
 Run it with ``spark-submit -m`` style launchers or plain ``python`` (a local
-session). Outputs go to Parquet folders; without ``--out`` a report prints
-its rows.
+session). Outputs go to Parquet folders.
 """
 
 from __future__ import annotations
@@ -16,9 +15,9 @@ import argparse
 import inspect
 import sys
 
-from adsift.plans import audits, funnels, performance, quality_reports, refresh, segment_reports, snapshot_jobs, spending
+from adsift.plans import audits, funnels, performance, quality_reports, refresh, scorecards, segment_reports, snapshot_jobs, spending
 
-REPORT_MODULES = (funnels, spending, audits, performance, segment_reports, quality_reports)
+REPORT_MODULES = (funnels, spending, audits, performance, scorecards, segment_reports, quality_reports)
 
 
 def reports() -> dict:

@@ -112,10 +112,14 @@ def active_campaigns(
     excluded: Sequence[str] = (),
     name_pattern: str = "install",
     min_share: float = 0.5,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Campaign rows minus excluded names, app-install names and minority verticals."""
-    here = F.sum("dau").over(Window.partitionBy("campaign", "vertical"))
-    everywhere = F.sum("dau").over(Window.partitionBy("campaign"))
+    """Campaign rows minus excluded names, app-install names and minority verticals.
+
+    A vertical's share of a campaign is taken within each value of ``keys`` (such as a period).
+    """
+    here = F.sum("dau").over(Window.partitionBy(*keys, "campaign", "vertical"))
+    everywhere = F.sum("dau").over(Window.partitionBy(*keys, "campaign"))
     rows = campaign_exclusions(campaigns.withColumn("share", ratio(here, everywhere)), excluded, name_pattern)
     return rows.where(~F.coalesce(F.col("share") < min_share, F.lit(False))).drop("share")
 

@@ -211,9 +211,11 @@ def run_rolling_refresh(
 ) -> RefreshResult:
     """``prior_saves`` overrides the ``prior_saves`` table, for example with the
     saves of a previously published rolling document
-    (``sources.snapshots.prior_saves_from_rolling``)."""
+    (``sources.snapshots.prior_saves_from_rolling``). So do the saves of a store that
+    was seeded from earlier documents; they stay with its rolling results."""
     tables = AuditTables(spark, root)
-    saves = prior_saves if prior_saves is not None else tables.prior_saves
+    seeded = store.read("rolling", "saves")
+    saves = next(rows for rows in (prior_saves, seeded, tables.prior_saves) if rows is not None)
     window = rolling_period(as_of, config.lookback_days)
     cube = touch_cube(tables, window.start, window.end, config)
     cells_all = cube_funnel(cube, CELL)
@@ -228,7 +230,8 @@ def run_rolling_refresh(
         return RefreshResult(FAILED, _empty_like(funnel_rows), 0, f"gate counts {counts} below {needed}", cube)
 
     campaign_rows = audit.carry_forward_campaigns(audited(campaigns_all, config.verticals), saves, config.verticals).select(*CAMPAIGN, "dau", "save", "dau_w_adview", "dau_w_lead", "total_lead")
-    store.publish("rolling", {"funnel": funnel_rows, "campaigns": campaign_rows, "spend": spend}, as_of)
+    carried = {} if seeded is None else {"saves": seeded}
+    store.publish("rolling", {"funnel": funnel_rows, "campaigns": campaign_rows, "spend": spend, **carried}, as_of)
     published = store.read("rolling", "funnel")
     return RefreshResult(WRITTEN, published, published.count(), cube=cube)
 

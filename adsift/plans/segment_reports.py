@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 
 from adsift.config import DEFAULT_CONFIG, PROPERTY_CATEGORY_RANGE, AuditConfig, as_date
 from adsift.functions.dates import week_period
-from adsift.functions.expressions import is_paid_human
+from adsift.functions.expressions import is_paid_human, ratio
 from adsift.operators import segments
 from adsift.operators.common import global_rank
 from adsift.session import ensure_checkpoint_dir
 from adsift.sources.tables import AuditTables, period_scan
 
 
-def latest_week(tables: AuditTables) -> dt.date | None:
-    """Greatest ``week_ending`` upstream (a single value read by the driver)."""
-    row = tables.segment_effectiveness.agg(F.max("week_ending").alias("w")).first()
+def latest_week(tables: AuditTables, through: dt.date | None = None) -> dt.date | None:
+    """Greatest ``week_ending`` upstream, or that up to ``through`` (a single value read by the driver)."""
+    weeks = tables.segment_effectiveness
+    if through is not None:
+        weeks = weeks.where(F.col("week_ending") <= F.lit(through))
+    row = weeks.agg(F.max("week_ending").alias("w")).first()
     return row["w"] if row else None
 
 
@@ -141,15 +144,13 @@ def digital_share_band(
     return segments.digital_share_band(segment_demand(spark, root, week_end, config))
 
 
-def segment_weekly_history(spark: SparkSession, root: str, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Segment demand for every upstream week: the trend of paid share per segment.
+def every_week_paid_leads(tables: AuditTables, config: AuditConfig, keys: Sequence[str] = ()) -> DataFrame:
+    """Paid leads per listing for every upstream week, split by ``keys`` of the session.
 
-    All weeks are computed in one pass. Lead events are paired with their
-    paid sessions on the same date and reduced to paid leads per listing and
-    day; each day then counts toward the upstream weeks ending 0 to 6 days
-    later. The work grows with the history, not with weeks times history.
+    Lead events are paired with their paid sessions on the same date and reduced to
+    one row per listing and day; each day then counts toward the upstream weeks
+    ending 0 to 6 days later. The work grows with the history, not with weeks times history.
     """
-    tables = AuditTables(spark, root)
     low, high = PROPERTY_CATEGORY_RANGE
     weeks = tables.segment_effectiveness.select("week_ending").distinct()
     first, last = weeks.agg(F.min("week_ending"), F.max("week_ending")).first()
@@ -163,23 +164,28 @@ def segment_weekly_history(spark: SparkSession, root: str, config: AuditConfig =
     )
     sessions = (
         period_scan(tables.visits, start, last).where(is_paid_human(config.channels))
-        .groupBy(*segments.SESSION_KEY)
+        .groupBy(*segments.SESSION_KEY, *keys)
         .agg(F.count(F.lit(1)).alias("session_rows"))
     )
     per_ad_day = (
         lead_keys.join(sessions, segments.SESSION_KEY, "inner")
-        .groupBy("date", "ad_id")
+        .groupBy("date", "ad_id", *keys)
         .agg(F.sum(F.col("lead_rows") * F.col("session_rows")).alias("n_leads"))
     )
-    per_ad = (
+    return (
         per_ad_day.select(
-            "ad_id", "n_leads", F.explode(F.sequence(F.col("date"), F.date_add("date", 6))).alias("week_ending")
+            "ad_id", *keys, "n_leads", F.explode(F.sequence(F.col("date"), F.date_add("date", 6))).alias("week_ending")
         )
         .join(weeks, "week_ending", "left_semi")
-        .groupBy("week_ending", "ad_id")
+        .groupBy("week_ending", "ad_id", *keys)
         .agg(F.sum("n_leads").cast("bigint").alias("n_leads"))
     )
-    classified = classified_leads(tables, per_ad, config, ("week_ending", "n_leads"))
+
+
+def segment_weekly_history(spark: SparkSession, root: str, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Segment demand for every upstream week: the trend of paid share per segment."""
+    tables = AuditTables(spark, root)
+    classified = classified_leads(tables, every_week_paid_leads(tables, config), config, ("week_ending", "n_leads"))
     paid = segments.paid_leads_per_segment(classified, ("week_ending", "segment_full"))
     rows = tables.segment_effectiveness.join(paid, ["week_ending", "segment_full"], "left")
     total = F.coalesce(F.col("total_leads"), F.lit(0))
@@ -193,6 +199,29 @@ def segment_weekly_history(spark: SparkSession, root: str, config: AuditConfig =
     )
 
 
+def campaign_segment_fit(spark: SparkSession, root: str, config: AuditConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Whether each paid campaign's property leads reach segments that lack leads.
+
+    Over all upstream weeks, a lead is ``short`` when its segment had a lead deficit
+    that week, ``served`` when the segment is listed without one, and ``unlisted`` otherwise.
+    """
+    tables = AuditTables(spark, root)
+    per_ad = every_week_paid_leads(tables, config, ["campaign"])
+    classified = classified_leads(tables, per_ad, config, ("week_ending", "campaign", "n_leads"))
+    paid = segments.paid_leads_per_segment(classified, ("week_ending", "segment_full", "campaign"))
+    lacking = F.coalesce(F.max(F.col("lead_deficit") > 0), F.lit(False))
+    upstream = tables.segment_effectiveness.groupBy("week_ending", "segment_full").agg(lacking.alias("short"))
+    short = F.col("short")
+    counts = paid.join(upstream, ["week_ending", "segment_full"], "left").groupBy("campaign").agg(
+        F.sum("digital_leads").alias("paid_leads"),
+        *[
+            F.sum(F.when(rule, F.col("digital_leads")).otherwise(0)).alias(f"{name}_leads")
+            for name, rule in {"short": short, "served": ~short, "unlisted": short.isNull()}.items()
+        ],
+    )
+    return counts.withColumn("short_share", ratio("short_leads", F.col("short_leads") + F.col("served_leads")))
+
+
 def segment_coverage_gaps(
     spark: SparkSession, root: str, week_end: dt.date | str | None = None, config: AuditConfig = DEFAULT_CONFIG
 ) -> DataFrame:

@@ -50,7 +50,7 @@ def result_documents(
         daily_rows, spending.daily_spend(spark, root, config.history_start, as_of, config), marks, generated_at
     )
     documents = rolling.unionByName(monthly).unionByName(daily)
-    week = latest_week(tables)
+    week = latest_week(tables, as_of)
     if week is not None:
         entries = spark.createDataFrame(
             [("pty", week, dt.datetime.fromisoformat(generated_at))],

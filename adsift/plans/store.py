@@ -38,7 +38,8 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reaches."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
@@ -87,7 +88,7 @@ class ResultStore:
         if version is None:
             return None
         path = self._table_path(kind, version, table)
-        return self.spark.read.parquet(path) if _exists(self.spark, path) else None
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
 
     def _next_version(self, kind: str) -> int:
         """One above every version folder present, committed or left by a failed run."""

@@ -15,7 +15,7 @@ Four documents are produced, matching what the dashboard reads:
 
 In funnel cells ``lead`` counts clients with a lead; in spend entries it counts
 leads. A null campaign is written under the key ``"null"`` and read back as
-null (so a campaign literally named ``null`` cannot be told apart). Documents are
+null; a campaign literally named ``null`` is written in quotes. Documents are
 assembled with Spark aggregates over the (small, aggregated) result tables;
 each document is one text row, written with ``DataFrame.write.text``.
 """
@@ -27,7 +27,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsift.plans.store import ResultStore
+from adsift.plans.store import ResultStore, path_exists
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -268,12 +268,15 @@ DAILY_SCHEMA = (
 )
 
 
-def _read_document(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    from adsift.plans.store import _exists
+def document_exists(spark: SparkSession, path: str | None) -> bool:
+    """Whether there is a document at ``path`` (a file, or a folder that Spark wrote)."""
+    return path is not None and path_exists(spark, path)
 
-    if not _exists(spark, path):
+
+def _read_document(spark: SparkSession, path: str | None, schema: str) -> DataFrame:
+    if not document_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).json(path, multiLine=True)
 
 
 def import_rolling(spark: SparkSession, path: str) -> dict[str, DataFrame]:
@@ -402,9 +405,46 @@ def import_segments(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     return {"segments": rows, "grand_total": totals}
 
 
-def _read_text(spark: SparkSession, path: str) -> DataFrame:
-    from adsift.plans.store import _exists
-
-    if not _exists(spark, path):
+def _read_text(spark: SparkSession, path: str | None) -> DataFrame:
+    if not document_exists(spark, path):
         return spark.createDataFrame([], "value string")
-    return spark.read.text(path)
+    return spark.read.text(path, wholetext=True)
+
+
+# ---------------------------------------------------------------- as published tables
+
+CELL_NAMES = {"adview": "dau_w_adview", "lead": "dau_w_lead", "totalLead": "total_lead"}
+
+
+def rolling_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """A rolling document as the store's rolling tables, with its save figures in ``saves``."""
+    doc = import_rolling(spark, path)
+    return {
+        "funnel": doc["summary"].withColumnsRenamed(CELL_NAMES),
+        "campaigns": doc["campaigns"].drop("position").withColumnsRenamed(CELL_NAMES),
+        "spend": doc["spend"],
+        "saves": prior_saves_from_rolling(doc),
+    }
+
+
+def monthly_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """A monthly document as the store's monthly tables; run dates are known for its open month only."""
+    tables = import_monthly(spark, path)
+    doc = _read_document(spark, path, MONTHLY_SCHEMA)
+    is_open = F.col("m") == F.col("current_month")
+    months = doc.select("*", F.explode(F.map_keys("monthly_summary")).alias("m")).select(
+        F.to_date(F.concat("m", F.lit("-01"))).alias("month"),
+        F.when(is_open, F.col("current_month_through")).cast("date").alias("run_date"),
+        F.when(is_open, F.col("current_month_data_through")).cast("date").alias("data_through"),
+    )
+    return {**tables, "campaigns": tables["campaigns"].drop("position"), "months": months}
+
+
+def segment_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """A segment document as the store's segment tables."""
+    tables = import_segments(spark, path)
+    doc = _read_text(spark, path).select(F.explode(F.from_json("value", SEGMENT_SCHEMA)).alias("vertical", "e"))
+    entries = doc.select(
+        "vertical", F.col("e.week_ending").cast("date").alias("week_ending"), F.col("e.generated_at").cast("timestamp").alias("generated_at")
+    )
+    return {"entries": entries, **{name: rows.drop("week_ending") for name, rows in tables.items()}}

@@ -38,6 +38,7 @@ from adsift.operators.funnel import (
     paid_traffic,
     touch_verticals,
 )
+from adsift.plans.store import path_exists
 from adsift.schemas import FUNNEL_MEASURES, SPEND_DAILY, VISITS
 from adsift.session import ensure_checkpoint_dir
 
@@ -47,12 +48,6 @@ CELL = ["vertical", "channel"]
 DEFAULT_FILES_PER_BATCH = 1000
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    from adsift.plans.store import _exists as exists
-
-    return exists(spark, path)
-
-
 def _source(spark: SparkSession, landing: str, schema, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
@@ -114,7 +109,7 @@ def daily_funnel_stream(
         .start()
     )
     query.awaitTermination()
-    if not _exists(spark, result):
+    if not path_exists(spark, result):
         return spark.createDataFrame([], "date date, vertical string, channel string, dau bigint, "
                                          "dau_w_adview bigint, dau_w_lead bigint, total_lead bigint")
     return spark.read.parquet(result).select("date", *CELL, *FUNNEL_MEASURES)
@@ -127,7 +122,7 @@ def _merge_spend(spark: SparkSession, result: str, updates: DataFrame) -> None:
     months = _months_of(fresh)
     if not months:
         return
-    if _exists(spark, result):
+    if path_exists(spark, result):
         current = spark.read.parquet(result).where(F.col("month").isin(months))
         kept = null_safe_join(current, fresh.select("date", "campaign"), ["date", "campaign"], "left_anti")
         fresh = kept.select(*fresh.columns).unionByName(fresh)
@@ -169,7 +164,7 @@ def daily_spend_stream(
 
 def read_daily_spend(spark: SparkSession, result: str) -> DataFrame:
     """Positive daily spend from the streamed running totals."""
-    if not _exists(spark, result):
+    if not path_exists(spark, result):
         return spark.createDataFrame([], "date date, campaign string, lead bigint, spend bigint")
     totals = spark.read.parquet(result).drop("month")
     return totals.where(F.col("net_spend") > 0).select(
