@@ -12,7 +12,7 @@ from adsift.config import DEFAULT_AS_OF, DEFAULT_CONFIG, AuditConfig, as_date
 from adsift.functions.expressions import campaign_network as network_of
 from adsift.functions.expressions import ratio
 from adsift.operators import audit
-from adsift.plans.funnels import CELL, _min_dau, campaigns_from, rolling_funnel_cells, rolling_rollup
+from adsift.plans.funnels import CELL, _min_dau, campaigns_from, rolling_funnel_cells, rolling_rollup, stored
 from adsift.plans.spending import rolling_spend
 from adsift.schemas import FUNNEL_MEASURES
 from adsift.sources.tables import AuditTables
@@ -76,11 +76,12 @@ def kpi_cards(
     """Headline figures per vertical: audiences, save, leads and average CPL."""
     as_of = as_date(as_of, DEFAULT_AS_OF)
     tables = AuditTables(spark, root)
-    cells = audit.with_cell_saves(rolling_funnel_cells(tables, as_of, config), tables.prior_saves)
+    rollup = stored(rolling_rollup(tables, as_of, config))
+    cells = audit.with_cell_saves(rolling_funnel_cells(tables, as_of, config, rollup), tables.prior_saves)
     per_vertical = cells.groupBy("vertical").agg(
         *[F.sum(m).cast("bigint").alias(m) for m in ("dau", "save", "dau_w_adview", "dau_w_lead", "total_lead")]
     )
-    cpl = vertical_average_cpl(tables, as_of, config).select("vertical", "avg_cpl")
+    cpl = vertical_average_cpl(tables, as_of, config, rollup).select("vertical", "avg_cpl")
     return per_vertical.join(cpl, "vertical", "left").select(
         "vertical", "dau", "save", "dau_w_adview", "dau_w_lead", "total_lead", "avg_cpl"
     )

@@ -27,6 +27,7 @@ from adsift.operators.funnel import (
 )
 from adsift.operators.trailing import trailing_funnel
 from adsift.schemas import FUNNEL_MEASURES
+from adsift.session import ensure_checkpoint_dir
 from adsift.sources.tables import AuditTables, period_scan
 
 CELL = ["vertical", "channel"]
@@ -49,12 +50,20 @@ def campaign_rollup(touches: DataFrame, keys: list[str], config: AuditConfig) ->
     """Per-client rollup of audited touches per keys, cell and campaign.
 
     Reports that need both cell and campaign figures derive both from this
-    one rollup: the plans then share (reuse) its shuffle, so the sessions
-    are scanned and exploded once.
+    one rollup once it is ``stored``, so the sessions are scanned and exploded once.
     """
     return client_rollup(audited(touches, config.verticals), [*keys, *CELL, "campaign"])
 
 
+def stored(rollup: DataFrame) -> DataFrame:
+    """``rollup`` written to the shared checkpoint folder, for reports that derive several tables from it.
+
+    Column pruning trims each use differently, so Spark would scan the sessions once per use.
+    """
+    ensure_checkpoint_dir(rollup.sparkSession)
+    return rollup.checkpoint(eager=True)
+
+
 def cells_from(rollup: DataFrame, keys: list[str], fill: DataFrame | None = None) -> DataFrame:
     """Cell funnel (per keys) from a campaign-grain client rollup."""
     grain = [*keys, *CELL]

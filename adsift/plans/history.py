@@ -28,14 +28,8 @@ def seed_store(spark: SparkSession, store: ResultStore, documents: Mapping[str,
     nothing. The rolling document's save figures serve the following rolling refreshes.
     Returns the kinds of result that were seeded.
     """
-    readers = {
-        "rolling": snapshots.rolling_tables,
-        "monthly": snapshots.monthly_tables,
-        "daily": snapshots.import_daily,
-        "segments": snapshots.segment_tables,
-    }
     seeded = []
-    for kind, read in readers.items():
+    for kind, read in snapshots.TABLE_READERS.items():
         path = documents.get(kind)
         if path and snapshots.document_exists(spark, path) and store.latest_version(kind) is None:
             store.publish(kind, read(spark, path), as_of)

@@ -12,16 +12,18 @@ from adsift.functions.dates import month_start
 from adsift.functions.expressions import ratio
 from adsift.operators import audit, goals, trends
 from adsift.operators.common import null_safe_join
-from adsift.operators.funnel import paid_touches
+from adsift.operators.funnel import filled_per_period, paid_touches
 from adsift.plans.audits import rolling_detail, vertical_average_cpl
 from adsift.plans.funnels import (
     _min_dau,
     campaign_rollup,
     campaigns_from,
-    daily_cells,
+    cells_from,
     month_rollup,
     monthly_cells,
     rolling_funnel_cells,
+    rolling_rollup,
+    stored,
 )
 from adsift.plans.spending import day_spend, month_spend
 from adsift.session import ensure_checkpoint_dir
@@ -69,12 +71,13 @@ def goal_gap(
     """Distance of each vertical's rolling CR and average CPL from its goals."""
     as_of = as_date(as_of, DEFAULT_AS_OF)
     tables = AuditTables(spark, root)
+    rollup = stored(rolling_rollup(tables, as_of, config))
     cr = (
-        rolling_funnel_cells(tables, as_of, config)
+        rolling_funnel_cells(tables, as_of, config, rollup)
         .groupBy("vertical")
         .agg(ratio(F.sum("dau_w_lead"), F.sum("dau")).alias("cr"))
     )
-    cpl = vertical_average_cpl(tables, as_of, config).select("vertical", F.col("avg_cpl").alias("cpl"))
+    cpl = vertical_average_cpl(tables, as_of, config, rollup).select("vertical", F.col("avg_cpl").alias("cpl"))
     month_goals = goals.goals_for_month(resolved_goals(tables, as_of.year, config), month_start(as_of))
     joined = cr.join(cpl, "vertical", "left").join(month_goals, "vertical", "left")
     return joined.select(
@@ -113,9 +116,10 @@ def monthly_trend(
     """CR and CPL per vertical and month, spend given to each campaign's main vertical."""
     as_of = as_date(as_of, DEFAULT_AS_OF)
     tables = AuditTables(spark, root)
-    funnel_rows = monthly_cells(tables, as_of, config)
+    rollup = stored(month_rollup(tables, as_of, config))
+    funnel_rows = monthly_cells(tables, as_of, config, rollup)
     spend = trends.assigned_spend(
-        month_spend(tables, as_of, config), month_campaigns(tables, as_of, config.min_dau, config), ["month"]
+        month_spend(tables, as_of, config), month_campaigns(tables, as_of, config.min_dau, config, rollup), ["month"]
     )
     trend = trends.vertical_trend(funnel_rows, spend, ["month"])
     return trend.select(
@@ -139,7 +143,7 @@ def budget_pacing(
     """
     as_of = as_date(as_of, DEFAULT_AS_OF)
     tables = AuditTables(spark, root)
-    rollup = month_rollup(tables, as_of, config)
+    rollup = stored(month_rollup(tables, as_of, config))
     leads = monthly_cells(tables, as_of, config, rollup).groupBy("month", "vertical").agg(F.sum("total_lead").alias("leads"))
     spend = month_spend(tables, as_of, config)
     owners = trends.main_vertical(month_campaigns(tables, as_of, config.min_dau, config, rollup), ["month"])
@@ -177,9 +181,9 @@ def daily_trend(
     end = as_date(end, DEFAULT_AS_OF)
     tables = AuditTables(spark, root)
     touches = paid_touches(tables.visits, tables.category_dim, start, end, config)
-    cells = daily_cells(touches, config)
-    per_campaign = campaigns_from(campaign_rollup(touches, ["date"], config), ["date"], 0)
-    spend = trends.assigned_spend(day_spend(tables, start, end), per_campaign, ["date"])
+    rollup = stored(campaign_rollup(touches, ["date"], config))
+    cells = filled_per_period(cells_from(rollup, ["date"]), config.verticals, config.channels, "date")
+    spend = trends.assigned_spend(day_spend(tables, start, end), campaigns_from(rollup, ["date"], 0), ["date"])
     return trends.vertical_trend(cells, spend, ["date"]).select(
         "date", "vertical", "cr", "total_lead", "spend", "cpl"
     )

@@ -17,10 +17,9 @@ from adsift.config import DEFAULT_AS_OF, DEFAULT_CONFIG, AuditConfig, as_date
 from adsift.functions.expressions import ratio
 from adsift.operators import audit, goals, trends
 from adsift.operators.funnel import coarsen_rollup, paid_touches
-from adsift.plans.funnels import CELL, _min_dau, campaign_rollup, campaigns_from, cells_from
+from adsift.plans.funnels import CELL, _min_dau, campaign_rollup, campaigns_from, cells_from, stored
 from adsift.plans.performance import resolved_goals
 from adsift.plans.spending import month_spend
-from adsift.session import ensure_checkpoint_dir
 from adsift.sources.tables import AuditTables
 
 YEAR_TO_DATE = "ytd"
@@ -38,11 +37,10 @@ METRIC_RATIOS = {
 
 def year_rollup(tables: AuditTables, as_of: dt.date, config: AuditConfig) -> DataFrame:
     """Audited paid touches of the year through ``as_of`` per date, cell, campaign and client."""
-    ensure_checkpoint_dir(tables.spark)
     start = max(config.history_start, dt.date(as_of.year, 1, 1))
     touches = paid_touches(tables.visits, tables.category_dim, start, as_of, config)
     rollup = campaign_rollup(touches, ["date"], config)
-    return rollup.withColumn("month", F.trunc("date", "month")).checkpoint(eager=True)
+    return stored(rollup.withColumn("month", F.trunc("date", "month")))
 
 
 def month_campaign_rows(rollup: DataFrame, min_dau: int) -> DataFrame:

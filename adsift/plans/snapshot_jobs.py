@@ -85,7 +85,7 @@ def snapshot_import(
     as_of: dt.date | str | None = None,
     config: AuditConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Rolling campaign rows read back from a rolling document, with their positions.
+    """The rows of all documents in ``folder``, as ``snapshots.document_rows`` describes them.
 
     Without ``folder`` the documents are first exported from the tables in
     ``root`` to a new folder, so the result is the round trip of the export.
@@ -93,6 +93,4 @@ def snapshot_import(
     if folder is None:
         folder = fresh_run_dir(spark, "snapshots")
         snapshot_export(spark, root, folder, as_of, config)
-    imported = snapshots.import_rolling(spark, f"{folder}/document=rolling")
-    return imported["campaigns"]
-
+    return snapshots.document_rows(spark, {kind: f"{folder}/document={kind}" for kind in snapshots.TABLE_READERS})

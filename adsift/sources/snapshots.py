@@ -23,6 +23,8 @@ each document is one text row, written with ``DataFrame.write.text``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -448,3 +450,20 @@ def segment_tables(spark: SparkSession, path: str) -> dict[str, DataFrame]:
         "vertical", F.col("e.week_ending").cast("date").alias("week_ending"), F.col("e.generated_at").cast("timestamp").alias("generated_at")
     )
     return {"entries": entries, **{name: rows.drop("week_ending") for name, rows in tables.items()}}
+
+
+TABLE_READERS = {"rolling": rolling_tables, "monthly": monthly_tables, "daily": import_daily, "segments": segment_tables}
+
+
+def document_rows(spark: SparkSession, documents: Mapping[str, str]) -> DataFrame:
+    """All tables of the documents at these paths as one table of rows.
+
+    ``document`` and ``part`` say where a row is from (such as ``monthly`` and ``spend``); columns that
+    its part lacks are null. A missing document or key has no rows.
+    """
+    parts = [
+        rows.select(F.lit(kind).alias("document"), F.lit(part).alias("part"), "*")
+        for kind, read in TABLE_READERS.items()
+        for part, rows in read(spark, documents.get(kind)).items()
+    ]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from adsift.plans import audits, funnels, performance, quality_reports, refresh, segment_reports, spending
+from adsift.plans import audits, funnels, performance, quality_reports, refresh, scorecards, segment_reports, spending
 
 REPORTS = [
     funnels.funnel_summary, funnels.campaign_funnel, funnels.monthly_funnel, funnels.daily_funnel,
@@ -30,6 +30,19 @@ def test_no_cross_products_or_python(spark, sf001, report):
     assert not [name for name in FORBIDDEN if name in plan]
 
 
+@pytest.mark.parametrize(
+    "report",
+    [
+        audits.kpi_cards, performance.goal_gap, performance.monthly_trend, performance.daily_trend,
+        performance.budget_pacing, scorecards.goal_scorecard, scorecards.campaign_period_table,
+    ],
+    ids=lambda f: f.__name__,
+)
+def test_sessions_are_scanned_once(spark, sf001, report):
+    # Everything comes from the stored rollup; its one scan is over by now.
+    assert "is_bot" not in plan_of(report(spark, sf001))
+
+
 def test_rolling_scan_is_pruned_and_filtered(spark, sf001):
     plan = plan_of(funnels.funnel_summary(spark, sf001))
     assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date,2026-07-23), LessThanOrEqual(date,2026-08-22)" in plan

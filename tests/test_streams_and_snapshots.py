@@ -124,6 +124,11 @@ def test_monthly_and_segment_documents_round_trip(spark, sf001, scratch):
     total = segs["grand_total"].drop("vertical", "week_ending")
     assert same(total, segment_reports.segment_grand_total(spark, sf001))
     assert snapshots.import_monthly(spark, f"{scratch}/missing")["funnel"].count() == 0
+    rows = snapshot_jobs.snapshot_import(spark, sf001, scratch)
+    months = rows.where("document = 'monthly' and part = 'funnel'").select(*monthly["funnel"].columns)
+    assert same(months.withColumn("dau_w_lead", F.col("dau_w_lead").cast("long")), monthly["funnel"])
+    assert {r.document for r in rows.select("document").distinct().collect()} == {"rolling", "monthly", "daily", "segments"}
+    assert snapshot_jobs.snapshot_import(spark, sf001, f"{scratch}/missing").isEmpty()
 
 
 def test_funnel_stream_survives_a_file_without_paid_traffic(spark, sf001, scratch):
