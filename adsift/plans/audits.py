@@ -128,10 +128,10 @@ def active_campaigns(
 
 
 def rolling_campaigns_with_save(
-    tables: AuditTables, as_of: dt.date, min_dau: int, config: AuditConfig
+    tables: AuditTables, as_of: dt.date, min_dau: int, config: AuditConfig, rollup: DataFrame | None = None
 ) -> DataFrame:
     """Rolling campaign rows with the carried-forward save, in the published column order."""
-    rows = rolling_campaigns(tables, as_of, min_dau, config)
+    rows = rolling_campaigns(tables, as_of, min_dau, config, rollup)
     return audit.carry_forward_campaigns(rows, tables.prior_saves, config.verticals).select(
         *CELL, "campaign", "dau", "save", "dau_w_adview", "dau_w_lead", "total_lead"
     )

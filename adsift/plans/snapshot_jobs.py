@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.config import DEFAULT_AS_OF, DEFAULT_CONFIG, AuditConfig, as_date
+from adsift.functions.dates import rolling_period
 from adsift.operators import audit
+from adsift.operators.funnel import coarsen_rollup, filled_per_period, paid_touches
 from adsift.plans import funnels, spending
 from adsift.plans.audits import rolling_campaigns_with_save
 from adsift.plans.segment_reports import grand_total_row, demand_rows, latest_week
@@ -20,29 +22,38 @@ from adsift.sources.tables import AuditTables
 def result_documents(
     spark: SparkSession, root: str, as_of: dt.date, config: AuditConfig, generated_at: str
 ) -> DataFrame:
-    """(document, json) for the rolling, monthly, daily and segment results as of ``as_of``."""
+    """(document, json) for the rolling, monthly, daily and segment results as of ``as_of``.
+
+    All traffic figures come from one scan of the sessions.
+    """
     tables = AuditTables(spark, root)
-    cells = funnels.rolling_funnel_cells(tables, as_of, config)
+    window = rolling_period(as_of, config.lookback_days)
+    touches = paid_touches(tables.visits, tables.category_dim, min(window.start, config.history_start), as_of, config)
+    cube = funnels.stored(funnels.campaign_rollup(touches, ["date"], config))
+    campaign = [*funnels.CELL, "campaign"]
+    recent = coarsen_rollup(cube.where(F.col("date") >= F.lit(window.start)), campaign)
+    history = cube.where(F.col("date") >= F.lit(config.history_start)).withColumn("month", F.trunc("date", "month"))
+    by_month = coarsen_rollup(history, ["month", *campaign])
+
     rolling = snapshots.rolling_document(
-        audit.with_cell_saves(cells, tables.prior_saves),
-        rolling_campaigns_with_save(tables, as_of, config.min_dau, config),
+        audit.with_cell_saves(funnels.rolling_funnel_cells(tables, as_of, config, recent), tables.prior_saves),
+        rolling_campaigns_with_save(tables, as_of, config.min_dau, config, recent),
         spending.rolling_spend(tables, as_of, config),
         generated_at,
         config.lookback_days,
     )
-    month_touches = funnels.month_touches(tables, as_of, config)
-    months = month_touches.groupBy("month").agg(F.max("date").alias("data_through")).select(
+    months = history.groupBy("month").agg(F.max("date").alias("data_through")).select(
         "month", F.lit(as_of).alias("run_date"), "data_through"
     )
     monthly = snapshots.monthly_document(
-        funnels.monthly_funnel(spark, root, as_of, config),
-        funnels.monthly_campaign_funnel(spark, root, as_of, config.min_dau, config),
+        funnels.monthly_cells(tables, as_of, config, by_month),
+        funnels.campaigns_from(by_month, ["month"], config.min_dau),
         spending.monthly_spend(spark, root, as_of, config),
         months,
         as_of,
         generated_at,
     )
-    daily_rows = funnels.daily_funnel(spark, root, config.history_start, as_of, config)
+    daily_rows = filled_per_period(funnels.cells_from(history, ["date"]), config.verticals, config.channels, "date")
     marks = daily_rows.agg(F.max("date").alias("last_day")).select(
         "last_day", F.lit(config.history_start).alias("history_start")
     )
