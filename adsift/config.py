@@ -55,7 +55,6 @@ class AuditConfig:
     lookback_days: int = ROLLING_LOOKBACK_DAYS
     min_dau: int = DEFAULT_MIN_DAU
     gates: PublishGates = field(default_factory=PublishGates)
-    # Largest lookup table (rows) that may be broadcast to every task.
 
 
 DEFAULT_CONFIG = AuditConfig()
