@@ -1,9 +1,9 @@
 """SentencePiece BPE with seeded merge dropout, and its exact inverse.
 
-Encoding works through an agenda of candidate merges, best first. A keyed hash
-decides for each candidate whether it is skipped, so one text has many
-segmentations, and each of them can be had again from its key. Without dropout the
-ids are those of the SentencePiece library. Any segmentation decodes to the
+Encoding works through an agenda of candidate merges, best first. Each candidate is
+skipped with the same probability, drawn anew for every word of every text, so a word is
+cut differently from place to place. The draws follow from the text's key, from which its
+segmentation can be had again. Without dropout the ids are those of the SentencePiece library. Any segmentation decodes to the
 original text: characters outside the vocabulary become byte tokens, and so does the
 character that stands for a space, where a text contains it.
 """
@@ -13,9 +13,10 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from zlib import crc32
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,21 @@ _SPACE = "▁"
 #: No piece of the vocabulary joins text across the start of such a chunk.
 _CHUNKS = re.compile(r"\n| *[^ \n]+| +")
 _CACHE_ENTRIES = 1_200_000
-#: Longer chunks are mostly rare words, which one text seldom shares with another.
-SHORT = 6
+#: Longer chunks seldom meet the same skips twice, so their segmentations are not kept.
+SHORT = 12
 _NEVER = 1 << 60
 
 
+def _gaps(dropout: float, seed: int, key: int) -> Iterator[int]:
+    """How many candidates are merged before each one that is skipped, without end."""
+    if not dropout:
+        yield from repeat(_NEVER)
+    # This generator's numbers are the same in every version of numpy.
+    draws = np.random.RandomState([part & 0xFFFFFFFF for part in (seed, key, key >> 32)])
+    while True:
+        yield from (draws.geometric(dropout, 256) - 1).tolist()
+
+
 class Subwords:
     """Encoder and decoder for one SentencePiece BPE model file with byte fallback."""
 
@@ -53,34 +64,36 @@ class Subwords:
                 self._ids[text] = number
                 self._order[text] = round(-model.get_score(number))
                 self._pieces.append(text.encode())
-        self._known: dict[tuple[int, ...], dict[str, bytes]] = {}
+        self._known: dict[str | tuple[str | int, ...], tuple[bytes, int]] = {}
 
-    def _merged(self, chunk: str, threshold: int, key: int) -> list[str]:
+    def _merged(self, chunk: str, left: int, gaps: Iterator[int]) -> tuple[list[str], int, int]:
         """The pieces of a word-sized chunk after working through its agenda of merges.
 
-        A candidate is skipped when 16 bits hashed from ``key``, its piece and its
-        place are below ``threshold``. The agenda is a plain list, which is fastest for
-        a few characters.
+        ``left`` candidates are merged before one is skipped, then as many as ``gaps`` says
+        next. What is left of the last gap and the number of skips are returned too. The agenda
+        is a plain list, which is fastest for a few characters.
         """
-        parts, order = list(chunk), self._order.get
+        parts, order, skipped = list(chunk), self._order.get, 0
         agenda = [order(a + b, _NEVER) for a, b in zip(parts, parts[1:])]
         while agenda and (rank := min(agenda)) != _NEVER:
             at = agenda.index(rank)
-            if threshold and ((key ^ rank * 40_503 + at * 2_654_435) * 73_244_475 >> 16 & 0xFFFF) < threshold:
+            if not left:
                 agenda[at] = _NEVER
+                left, skipped = next(gaps), skipped + 1
                 continue
+            left -= 1
             parts[at] += parts.pop(at + 1)
             del agenda[at]
             if at < len(agenda):
                 agenda[at] = order(parts[at] + parts[at + 1], _NEVER)
             if at:
                 agenda[at - 1] = order(parts[at - 1] + parts[at], _NEVER)
-        return parts
+        return parts, left, skipped
 
-    def _merged_long(self, chunk: str, threshold: int, key: int) -> list[str]:
+    def _merged_long(self, chunk: str, left: int, gaps: Iterator[int]) -> tuple[list[str], int, int]:
         """``_merged`` with a heap as agenda, for chunks of any length."""
         parts: list[str] = list(chunk)
-        order, n = self._order.get, len(parts)
+        order, n, skipped = self._order.get, len(parts), 0
         following, preceding = list(range(1, n + 1)), list(range(-1, n - 1))
         pairs = map(str.__add__, parts, parts[1:])
         agenda = [(rank, at, pair) for at, pair in enumerate(pairs) if (rank := order(pair)) is not None]
@@ -90,8 +103,10 @@ class Subwords:
             after = following[at]
             if after >= n or not parts[at] or len(parts[at]) + len(parts[after]) != len(pair):
                 continue  # one side has been merged meanwhile
-            if threshold and ((key ^ rank * 40_503 + at * 2_654_435) * 73_244_475 >> 16 & 0xFFFF) < threshold:
+            if not left:
+                left, skipped = next(gaps), skipped + 1
                 continue
+            left -= 1
             parts[at], parts[after] = pair, ""
             end = following[at] = following[after]
             if end < n:
@@ -104,37 +119,51 @@ class Subwords:
                 longer = parts[before] + pair
                 if (rank := order(longer)) is not None:
                     heappush(agenda, (rank, before, longer))
-        return [part for part in parts if part]
-
-    def _chunk_ids(self, chunk: str, threshold: int, key: int) -> bytes:
-        ids: list[int] = []
-        known = self._ids
-        merged = self._merged if len(chunk) <= 64 else self._merged_long
-        for part in merged(chunk, threshold, crc32(chunk.encode(), key)):
-            if part in known:
-                ids.append(known[part])
-            else:
-                ids.extend(self._bytes[value] for value in part.encode())
-        return array("i", ids).tobytes()
+        return [part for part in parts if part], left, skipped
 
-    def encode(self, text: str, dropout: float = 0.0, seed: int = 0, variant: int = 0) -> np.ndarray:
-        """Token ids of ``text``; ``seed`` and ``variant`` pick the segmentation when ``dropout`` is above 0.
+    def _chunk_ids(self, chunk: str, left: int, gaps: Iterator[int]) -> tuple[bytes, int, int]:
+        parts, left, skipped = (self._merged if len(chunk) <= 64 else self._merged_long)(chunk, left, gaps)
+        ids = list(map(self._ids.get, parts))
+        if None in ids:
+            ids = [i for part, own in zip(parts, ids) for i in ([self._bytes[b] for b in part.encode()] if own is None else [own])]
+        return array("i", ids).tobytes(), left, skipped
 
-        ``variant`` changes how chunks of up to ``SHORT`` characters are cut, ``seed`` changes all.
+    def _known_ids(self, chunk: str, left: int, gaps: Iterator[int]) -> tuple[bytes, int]:
+        """``_chunk_ids``, looked up by the gaps between the chunk's skips where these were met before.
+
+        Kept with the ids is the number of merges after the last skip.
         """
+        known, path = self._known, (chunk,)
+        found = known.get(chunk)
+        while found and left < found[1]:
+            path += (left,)
+            left = next(gaps)
+            found = known.get(path)
+        if found:
+            return found[0], left - found[1]
+        first, *others = *path[1:], left
+        ids, rest, skipped = self._chunk_ids(chunk, first, chain(others, gaps))
+        if skipped == len(others):
+            known[path if others else chunk] = ids, left - rest
+        return ids, rest
+
+    def encode(self, text: str, dropout: float = 0.0, seed: int = 0, key: int = 0) -> np.ndarray:
+        """Token ids of ``text``; ``seed`` and ``key`` pick the segmentation when ``dropout`` is above 0."""
         if not text:
             return np.empty(0, np.int32)
-        if sum(map(len, self._known.values())) > _CACHE_ENTRIES:
-            self._known.clear()
-        threshold = int(dropout * (1 << 16))
-        long = self._known.setdefault((threshold, seed), {})
-        short = self._known.setdefault((threshold, seed, variant), {})
-        found = []
+        known = self._known
+        if len(known) > _CACHE_ENTRIES:
+            known.clear()
+        gaps = _gaps(dropout, seed, key)
+        left, longest, found = next(gaps), SHORT if dropout else len(text) + 1, []
         for chunk in _CHUNKS.findall(" " + text):
-            known = short if len(chunk) <= SHORT else long
-            ids = known.get(chunk)
-            if ids is None:
-                ids = known[chunk] = self._chunk_ids(chunk, threshold, seed + variant * 7919 if known is short else seed)
+            usual = known.get(chunk)
+            if usual and left >= usual[1]:
+                ids, left = usual[0], left - usual[1]
+            elif len(chunk) <= longest:
+                ids, left = self._known_ids(chunk, left, gaps)
+            else:
+                ids, left, _ = self._chunk_ids(chunk, left, gaps)
             found.append(ids)
         return np.frombuffer(b"".join(found), np.int32)
 
@@ -149,13 +178,11 @@ def subwords(path: str) -> Subwords:
     return Subwords(path)
 
 
-def encoded(
-    text: Column, row_key: Column, model: str | None = None, dropout: float = 0.1, seed: int = 1, variants: int = 4
-) -> Column:
+def encoded(text: Column, row_key: Column, model: str | None = None, dropout: float = 0.1, seed: int = 1) -> Column:
     """A struct of ``ids`` and ``restored`` for each text; null counts as empty.
 
-    ``row_key`` (a number) chooses one of ``variants`` segmentations, so that words are cut
-    differently from text to text; ``seed`` gives new ones for each epoch. ``restored`` says whether the
+    ``row_key`` (a number) picks the segmentation. Words are cut differently from text to text and
+    within a text; ``seed`` gives new segmentations for each epoch. ``restored`` says whether the
     ids decode to the same text. ``model`` is a path that every executor can read, by
     default ``piece_bpe_32k.model`` in ``$TOKENIZER_DIR``.
     """
@@ -167,7 +194,7 @@ def encoded(
         found, restored = [], []
         for text, key in zip(texts, keys):
             value = text.as_py() or ""
-            ids = model.encode(value, dropout, seed, (key.as_py() or 0) % variants)
+            ids = model.encode(value, dropout, seed, key.as_py() or 0)
             found.append(ids)
             restored.append(model.decode(ids) == value)
         offsets = np.concatenate([[0], np.cumsum([len(ids) for ids in found])]).astype(np.int32)
