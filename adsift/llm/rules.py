@@ -23,8 +23,8 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 WINDOW = 5
 _SYMBOLS = np.zeros(256, np.int64)
 _SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = 1
-#: The lowest cutoff of each ratio: no group is held to a stricter one.
-RATIOS = {"symbols": 0.1, "duplicate_lines": 0.3, "repeated_words": 0.2}
+#: Texts this little above their group's upper quartile are no outliers, even where most texts are alike.
+MARGIN = 0.05
 
 
 def measure_texts(texts: pa.Array) -> dict[str, np.ndarray]:
@@ -74,10 +74,9 @@ def quality_rules(docs: DataFrame, min_group: int = 200, reach: float = 6.0) ->
     """Measures and verdict of every row of ``docs`` (``doc_id, text, lang, source``).
 
     Adds ``n_words`` and the other measures, ``base_failed`` (under 10 words, or over a
-    fifth of the words repeated) and ``kept``. A ratio fails where it exceeds
-    both its floor in ``RATIOS`` and ``q3 + reach * (q3 - q1)`` of its language and
-    source, or of its language where the group has fewer than ``min_group``
-    texts. Null languages and sources are groups of their own. Rows are never
+    fifth of the words repeated) and ``kept``. A ratio fails where it exceeds the upper
+    quartile q3 of its language and source by more than ``reach * (q3 - q1)`` and more than
+    ``MARGIN``. Groups of fewer than ``min_group`` texts use the quartiles of their language. Null languages and sources are groups of their own. Rows are never
     merged, so a repeated id is judged each time it occurs.
     """
     measured = docs.select("doc_id", "lang", "source", text_measures("text").alias("m"))
@@ -94,7 +93,7 @@ def quality_rules(docs: DataFrame, min_group: int = 200, reach: float = 6.0) ->
     def fence(name: str) -> Column:
         sketch = F.when(F.col("n") >= min_group, F.col(name)).otherwise(F.col(f"{name}_all"))
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return F.greatest(high + reach * (high - low), F.lit(RATIOS[name]))
+        return high + F.greatest(reach * (high - low), F.lit(MARGIN))
 
     thresholds = (
         by_group.alias("g")

@@ -80,6 +80,20 @@ def test_rules_measure_like_brute_force_and_keep_normal_texts(spark):
     assert rules.quality_rules(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_rules_reject_outliers_of_their_own_group(spark):
+    def text(k, n_symbols):
+        return sentence(random.Random(k), 60).replace(" ", "# ", n_symbols)
+
+    rows = [(k, text(k, 0), "aa", "plain") for k in range(60)] + [(100 + k, text(k, 20 + k % 5), "aa", "code") for k in range(60)]
+    phrase = sentence(random.Random(7), 5)
+    rows += [(200, text(200, 22), "aa", "plain"), (201, f"{phrase} {text(201, 0)} {phrase}", "aa", "plain")]
+    found = rules.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), min_group=20)
+    found = {r.doc_id: r for r in found.collect()}
+    assert not found[200].base_failed and not found[200].kept
+    assert not found[201].base_failed and not found[201].kept  # a seventh of its words, where others repeat none
+    assert all(r.kept for k, r in found.items() if k < 200)
+
+
 def test_sample_is_bounded_and_keeps_to_its_fold(spark):
     docs = spark.createDataFrame([(k, f"text {k}") for k in range(300)], "doc_id long, text string")
     labels = spark.createDataFrame([(k, k % 2) for k in range(300)] + [(None, 1), (5, None)], "doc_id long, toxic int")
