@@ -76,17 +76,18 @@ def fit(
 
     Every text counts for the document frequencies. The centroids come from
     about ``per_language`` texts of each language, chosen by a hash of the id. A cluster
-    with less than ``min_share`` of them is dropped: it mostly holds mislabelled texts.
+    with less than ``min_share`` of them is dropped as mislabelled where it lies closer to
+    the largest cluster of another language than to that of its own.
     """
     training = training.select("doc_id", "text", "lang").dropna()
-    found = training.select("text").mapInArrow(_document_frequencies, "gram long, n long")
-    frequencies = {r["gram"]: r["n"] for r in found.groupBy("gram").agg(F.sum("n").alias("n")).collect()}
+    grams = training.select("text").mapInArrow(_document_frequencies, "gram long, n long")
+    frequencies = {r["gram"]: r["n"] for r in grams.groupBy("gram").agg(F.sum("n").alias("n")).collect()}
     n_docs = frequencies.pop(-1, 0)
     idf = np.zeros(1 << GRAM_BITS, np.float32)
     for gram, n in frequencies.items():
         idf[gram] = np.log((1 + n_docs) / (1 + n)) + 0.1
     shares = {r["lang"]: min(1.0, per_language / r["n"]) for r in training.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    centroids, languages = [], []
+    centroids, languages, found = [], [], []
     if shares:
         share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
         spread = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
@@ -103,9 +104,13 @@ def fit(
                 centers = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
             if len(own):
                 members = np.bincount((own @ centers.T).argmax(axis=1), minlength=len(centers))
-                centers = centers[members >= min(min_share * len(own), members.max())]
-            centroids.append(centers)
-            languages += [language] * len(centers)
+                found.append((language, centers[members > 0], members[members > 0]))
+    largest = [centers[members.argmax()] for _, centers, members in found]
+    for k, (language, centers, members) in enumerate(found):
+        at_home = (centers @ np.stack(largest).T).argmax(axis=1) == k
+        centers = centers[at_home | (members >= min(min_share * members.sum(), members.max()))]
+        centroids.append(centers)
+        languages += [language] * len(centers)
     table = np.concatenate(centroids) if centroids else np.zeros((0, len(idf)), np.float32)
     return LanguageModel(idf, table, tuple(languages))
 

@@ -55,6 +55,21 @@ def test_language_by_nearest_centroid(spark):
     assert docs.select(language.language(spark, F.col("text"), empty).alias("l")).where("l.lang != 'und'").count() == 0
 
 
+def test_language_keeps_small_registers_but_not_mislabelled_texts(spark):
+    rng = random.Random(5)
+
+    def register():  # stands for a second script of language aa, with a few of its usual words
+        return " ".join("".join(rng.choices("κλμνξπρστ", k=5)) for _ in range(40)) + " " + sentence(rng, 6)
+
+    rows = [(k, sentence(rng, 60, "bb" if k % 2 else "aa"), "bb" if k % 2 else "aa") for k in range(400)]
+    rows += [(400 + k, register(), "aa") for k in range(14)] + [(500 + k, sentence(rng, 60, "aa"), "bb") for k in range(14)]
+    model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    new = [register() for _ in range(20)] + [sentence(rng, 60) for _ in range(20)]
+    found, _, distance = language.identify_texts(pa.array(new), model)
+    assert found == ["aa"] * 40
+    assert distance[:20].max() < 0.6
+
+
 def brute_measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     seen, copies = set(), 0
