@@ -21,8 +21,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.config import AuditConfig
@@ -131,6 +132,54 @@ def funnel(touches: DataFrame, keys: Sequence[str], fill: DataFrame | None = Non
     return funnel_measures(client_rollup(touches, keys), keys, fill)
 
 
+@dataclass(frozen=True)
+class Grain:
+    """One of several funnels that are counted together: per ``period``, cell and maybe campaign.
+
+    ``period`` is a date column (none: all touches are one period); touches that do not
+    meet ``where`` are left out of this grain only. Without ``clients`` only leads are counted,
+    which spares the shuffle one row per client.
+    """
+
+    name: str
+    period: Column | None = None
+    by_campaign: bool = False
+    where: Column | None = None
+    clients: bool = True
+
+
+GRAIN_KEYS = ["grain", "period", "vertical", "channel", "campaign"]
+
+
+def combined_funnel(touches: DataFrame, grains: Sequence[Grain]) -> DataFrame:
+    """Funnel measures of several grains from one pass over the touches.
+
+    Distinct clients of a cell are not the sum of its campaigns' clients, so each touch
+    counts once towards every grain that it belongs to. The partial aggregation absorbs
+    the copies before the shuffle. Rows have ``GRAIN_KEYS`` and the measures; a grain
+    without campaigns has a null ``campaign``.
+    """
+
+    def entry(g: Grain) -> Column:
+        own = F.struct(
+            F.lit(g.name).alias("grain"),
+            (F.lit(None) if g.period is None else g.period).cast("date").alias("period"),
+            (F.col("campaign") if g.by_campaign else F.lit(None)).cast("string").alias("campaign"),
+            (F.col("client_id") if g.clients else F.lit(None)).cast("string").alias("client_id"),
+        )
+        return own if g.where is None else F.when(g.where, own)
+
+    entries = F.inline(F.array(*[entry(g) for g in grains]))
+    spread = touches.select("vertical", "channel", "adview_count", "lead_count", entries)
+    return funnel(spread.where(F.col("grain").isNotNull()), GRAIN_KEYS)
+
+
+def grain_rows(combined: DataFrame, name: str, period: str | None = None) -> DataFrame:
+    """One grain of a ``combined_funnel``, its period named ``period`` (or dropped)."""
+    rows = combined.where(F.col("grain") == name).drop("grain")
+    return rows.withColumnRenamed("period", period) if period else rows.drop("period")
+
+
 def audited(df: DataFrame, verticals: Sequence[str]) -> DataFrame:
     """Rows of the audited verticals only."""
     return df.where(F.col("vertical").isin(list(verticals)))

@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 from adsift.config import DEFAULT_AS_OF, DEFAULT_CONFIG, AuditConfig, as_date
 from adsift.plans.funnels import CELL, daily_funnel
-from adsift.plans.refresh import run_daily_append
-from adsift.plans.store import ResultStore
+from adsift.plans.refresh import daily_marks, run_daily_append
+from adsift.plans.store import Parts, ResultStore
 from adsift.schemas import FUNNEL_MEASURES
 from adsift.session import ensure_checkpoint_dir
 from adsift.sources import snapshots
 
 DAY_CELL = ["date", *CELL]
 
+# The column by which the refreshes replace parts of each kind of result.
+PART_COLUMNS = {"monthly": "month", "daily": "date", "segments": "vertical"}
+
 
 def seed_store(spark: SparkSession, store: ResultStore, documents: Mapping[str, str], as_of: dt.date) -> list[str]:
     """Publish earlier JSON documents as the first version of every result that ``store`` lacks.
@@ -32,7 +35,10 @@ def seed_store(spark: SparkSession, store: ResultStore, documents: Mapping[str,
     for kind, read in snapshots.TABLE_READERS.items():
         path = documents.get(kind)
         if path and snapshots.document_exists(spark, path) and store.latest_version(kind) is None:
-            store.publish(kind, read(spark, path), as_of)
+            column = PART_COLUMNS.get(kind)
+            tables = read(spark, path)
+            in_parts = {n: Parts(rows, column, lambda _: True) for n, rows in tables.items() if column in rows.columns}
+            store.publish(kind, tables | in_parts, as_of)
             seeded.append(kind)
     return seeded
 
@@ -73,7 +79,8 @@ def repair_history(
 
     Every day from the history start through ``as_of`` is counted again and compared. Returns
     the corrected cells beside their recorded values (null for a day that was not
-    recorded); a new version is published only if there are any. Recorded days of which the
+    recorded); a new version is published only if there are any, and only their days are
+    written. Recorded days of which the
     source holds no traffic any more are kept, since sources expire.
     """
     as_of = as_date(as_of, DEFAULT_AS_OF)
@@ -88,12 +95,12 @@ def repair_history(
     for m in FUNNEL_MEASURES:
         same = same & F.col(m).eqNullSafe(F.col(f"old_{m}"))
     changes = counted.join(recorded, DAY_CELL, "left").where(~same).checkpoint(eager=True)
-    if not changes.isEmpty():
-        kept = history.join(changes, DAY_CELL, "left_anti")
+    days = {str(r["date"]) for r in changes.select("date").distinct().collect()}
+    if days:
+        same_days = store.read("daily", "funnel", only=days.__contains__)
+        kept = (history.limit(0) if same_days is None else same_days).join(changes, DAY_CELL, "left_anti")
         funnel = kept.unionByName(changes.select(*DAY_CELL, *FUNNEL_MEASURES))
-        marks = funnel.agg(F.max("date").alias("last_day")).select(
-            "last_day", F.lit(config.history_start).alias("history_start"), F.lit(as_of).alias("run_date")
-        )
-        spend = store.read("daily", "spend")
-        store.publish("daily", {"funnel": funnel, "marks": marks} | ({} if spend is None else {"spend": spend}), as_of)
+        last_day = dt.date.fromisoformat(max([*days, *store.parts("daily", "funnel")]))
+        tables = {"funnel": Parts(funnel, "date", days.__contains__), "marks": daily_marks(spark, last_day, as_of, config)}
+        store.publish("daily", tables, as_of, keep=["spend"])
     return changes

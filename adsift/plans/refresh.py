@@ -20,16 +20,18 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.config import DEFAULT_AS_OF, DEFAULT_CONFIG, AuditConfig, PublishGates, as_date
 from adsift.functions.dates import month_period, month_start, rolling_period
 from adsift.operators import audit, segments
 from adsift.operators.funnel import (
+    Grain,
     audited,
     client_rollup,
     coarsen_rollup,
+    combined_funnel,
     filled_per_period,
     funnel_measures,
     paid_touches,
@@ -37,7 +39,7 @@ from adsift.operators.funnel import (
 )
 from adsift.operators.spend import campaign_spend
 from adsift.plans.segment_reports import latest_week, week_paid_segments
-from adsift.plans.store import ResultStore
+from adsift.plans.store import Parts, ResultStore
 from adsift.schemas import FUNNEL_MEASURES
 from adsift.session import ensure_checkpoint_dir, fresh_run_dir
 from adsift.sources.tables import AuditTables, period_scan
@@ -116,48 +118,36 @@ def publish_gates(
     rolling = rolling_period(as_of, config.lookback_days)
     month = month_period(as_of, as_of)
 
-    # The rolling and monthly counts come from one scan of both periods, reduced
-    # in stages: per client, per campaign, per cell.
-    in_month = F.col("date") >= F.lit(month.start)
-    in_window = F.col("date") >= F.lit(rolling.start)
-    per_client = (
-        paid_touches(tables.visits, tables.category_dim, min(rolling.start, month.start), rolling.end, config)
-        .groupBy(*CAMPAIGN, "client_id")
-        .agg(F.max(in_month).alias("in_month"), F.max(in_window).alias("in_window"))
-    )
-    known = F.col("client_id").isNotNull()
-    per_campaign = per_client.groupBy(*CAMPAIGN).agg(
-        F.count_if(known & F.col("in_window")).alias("dau"),
-        F.max("in_window").alias("in_window"),
-        F.count_if(known & F.col("in_month")).alias("month_dau"),
-        F.max("in_month").alias("in_month"),
-    )
-    per_cell = per_campaign.groupBy(*CELL).agg(
-        F.count_if(F.col("dau") >= config.min_dau).alias("campaigns"),
-        F.count_if(F.col("month_dau") >= config.min_dau).alias("month_campaigns"),
-        F.max("in_month").alias("in_month"),
-        F.max("in_window").alias("in_window"),
-    )
-    window_counts = per_cell.agg(
-        F.count_if("in_window").alias("rolling_funnel"),
-        F.coalesce(F.sum("campaigns"), F.lit(0)).alias("rolling_campaigns"),
-        F.count_if(F.col("in_month")).alias("monthly_funnel"),
-        F.coalesce(F.sum("month_campaigns"), F.lit(0)).alias("monthly_campaigns"),
-    )
-    window_rows = window_counts.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(name).alias("result"),
-                        F.col(name).cast("bigint").alias("row_count"),
-                        F.lit(getattr(gates, name)).cast("bigint").alias("minimum"),
-                    )
-                    for name in ("rolling_funnel", "rolling_campaigns", "monthly_funnel", "monthly_campaigns")
-                ]
-            )
-        )
-    )
+    # One scan of the sessions serves all traffic counts. Days need no clients, only the cells that have touches.
+    first = min(rolling.start, month.start, config.history_start)
+    day = F.col("date")
+    grains = [
+        Grain("rolling", by_campaign=True, where=day >= F.lit(rolling.start)),
+        Grain("monthly", by_campaign=True, where=day >= F.lit(month.start)),
+        Grain("daily", day, where=day >= F.lit(config.history_start), clients=False),
+    ]
+    figures = combined_funnel(paid_touches(tables.visits, tables.category_dim, first, as_of, config), grains)
+    per_cell = figures.groupBy("grain", "period", *CELL).agg(F.count_if(F.col("dau") >= config.min_dau).alias("campaigns"))
+
+    def cells(grain: str) -> Column:
+        return F.count_if(F.col("grain") == grain)
+
+    def campaigns(grain: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("grain") == grain, F.col("campaigns"))), F.lit(0))
+
+    counted = {
+        "rolling_funnel": cells("rolling"),
+        "rolling_campaigns": campaigns("rolling"),
+        "monthly_funnel": cells("monthly"),
+        "monthly_campaigns": campaigns("monthly"),
+        "daily_funnel": cells("daily"),
+    }
+    totals = per_cell.agg(*[count.cast("bigint").alias(name) for name, count in counted.items()])
+    rows = [
+        F.struct(F.lit(n).alias("result"), F.col(n).alias("row_count"), F.lit(getattr(gates, n)).cast("bigint").alias("minimum"))
+        for n in counted
+    ]
+    traffic_rows = totals.select(F.inline(F.array(*rows)))
 
     def count_row(result: str, df: DataFrame, minimum: int) -> DataFrame:
         return df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
@@ -168,25 +158,11 @@ def publish_gates(
     segment_rows = tables.segment_effectiveness.where(
         F.col("week_ending") == F.lit(week) if week is not None else F.lit(False)
     )
-    daily_keys = (
-        paid_touches(tables.visits, tables.category_dim, config.history_start, as_of, config)
-        .select("date", *CELL)
-        .distinct()
+    spend_rows = campaign_spend(period_scan(tables.spend_daily, rolling.start, rolling.end))
+    counts = traffic_rows.unionByName(count_row("rolling_spend", spend_rows, gates.rolling_spend)).unionByName(
+        count_row("segments", segment_rows, gates.segments)
     )
     daily_range_days = (as_of - config.history_start).days + 1
-    parts = [
-        window_rows,
-        count_row(
-            "rolling_spend",
-            campaign_spend(period_scan(tables.spend_daily, rolling.start, rolling.end)),
-            gates.rolling_spend,
-        ),
-        count_row("segments", segment_rows, gates.segments),
-        count_row("daily_funnel", daily_keys, gates.daily_funnel),
-    ]
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
     one_day = daily_range_days == 1
     status = (
         F.when(F.col("row_count") >= F.col("minimum"), F.lit("pass"))
@@ -230,8 +206,7 @@ def run_rolling_refresh(
         return RefreshResult(FAILED, _empty_like(funnel_rows), 0, f"gate counts {counts} below {needed}", cube)
 
     campaign_rows = audit.carry_forward_campaigns(audited(campaigns_all, config.verticals), saves, config.verticals).select(*CAMPAIGN, "dau", "save", "dau_w_adview", "dau_w_lead", "total_lead")
-    carried = {} if seeded is None else {"saves": seeded}
-    store.publish("rolling", {"funnel": funnel_rows, "campaigns": campaign_rows, "spend": spend, **carried}, as_of)
+    store.publish("rolling", {"funnel": funnel_rows, "campaigns": campaign_rows, "spend": spend}, as_of, keep=["saves"])
     published = store.read("rolling", "funnel")
     return RefreshResult(WRITTEN, published, published.count(), cube=cube)
 
@@ -294,13 +269,12 @@ def run_monthly_refresh(
         month_col, F.lit(as_of).alias("run_date"), "data_through"
     )
     new = {"funnel": funnel_rows, "campaigns": campaign_rows, "spend": spend_rows, "months": marks}
-    tables_out = {}
-    for name, rows in new.items():
-        previous = store.read("monthly", name)
-        kept = previous.where(F.col("month") != F.lit(first)) if previous is not None else None
-        tables_out[name] = rows if kept is None else kept.unionByName(rows)
-    store.publish("monthly", tables_out, as_of)
-    published = store.read("monthly", "funnel").where(F.col("month") == F.lit(first))
+
+    def this_month(key: str) -> bool:
+        return key == str(first)
+
+    store.publish("monthly", {name: Parts(rows, "month", this_month) for name, rows in new.items()}, as_of)
+    published = store.read("monthly", "funnel", only=this_month)
     return RefreshResult(WRITTEN, published, published.count())
 
 
@@ -326,6 +300,11 @@ def monthly_refresh(
 # ---------------------------------------------------------------- daily
 
 
+def daily_marks(spark: SparkSession, last_day: dt.date | None, as_of: dt.date, config: AuditConfig) -> DataFrame:
+    """The daily history's latest day with traffic, its start and the run date."""
+    return spark.createDataFrame([(last_day, config.history_start, as_of)], "last_day date, history_start date, run_date date")
+
+
 def run_daily_append(
     spark: SparkSession,
     root: str,
@@ -341,16 +320,10 @@ def run_daily_append(
     default 0, recorded days are never rewritten.
     """
     tables = AuditTables(spark, root)
-    funnel_history = store.read("daily", "funnel")
-    spend_history = store.read("daily", "spend")
-    last_day = None
-    if funnel_history is not None:
-        last_day = funnel_history.agg(F.max("date").alias("d")).first()["d"]
-    if last_day is None:
-        start = config.history_start
-    else:
-        start = max(config.history_start, last_day + dt.timedelta(days=1 - lookback_days))
-        funnel_history = funnel_history.where(F.col("date") < F.lit(start))
+    recorded = [dt.date.fromisoformat(day) for day in store.parts("daily", "funnel")]
+    start = config.history_start
+    if recorded:
+        start = max(start, recorded[-1] + dt.timedelta(days=1 - lookback_days))
     empty = tables.spark.createDataFrame(
         [], "date date, vertical string, channel string, dau bigint, dau_w_adview bigint, dau_w_lead bigint, total_lead bigint"
     )
@@ -360,7 +333,9 @@ def run_daily_append(
     ensure_checkpoint_dir(spark)
     touches = paid_touches(tables.visits, tables.category_dim, start, as_of, config)
     per_day_all = funnel_measures(client_rollup(touches, ["date", *CELL]), ["date", *CELL]).checkpoint(eager=True)
-    if per_day_all.count() == 0:
+    shown = F.col("vertical").isin(list(config.verticals))
+    found = per_day_all.agg(F.count("*").alias("rows"), F.max(F.when(shown, F.col("date"))).alias("last_day")).first()
+    if found["rows"] == 0:
         if new_days == 1:
             return RefreshResult(SKIPPED, empty, 0, f"no data yet for {start}")
         return RefreshResult(FAILED, empty, 0, f"no data for {start}..{as_of}")
@@ -372,18 +347,16 @@ def run_daily_append(
     new_spend = campaign_spend(period_scan(tables.spend_daily, start, as_of), ["date"]).select(
         "date", "campaign", "lead", "spend"
     )
-    funnel_out = added if funnel_history is None else funnel_history.unionByName(added)
-    if spend_history is None:
-        spend_out = new_spend
-    else:
-        # Every re-read day is replaced as a whole: spend refunded since then has no new row.
-        kept = spend_history.where(~F.col("date").between(F.lit(start), F.lit(as_of)))
-        spend_out = kept.unionByName(new_spend)
-    marks = funnel_out.agg(F.max("date").alias("last_day")).select(
-        "last_day", F.lit(config.history_start).alias("history_start"), F.lit(as_of).alias("run_date")
-    )
-    store.publish("daily", {"funnel": funnel_out, "spend": spend_out, "marks": marks}, as_of)
-    published = store.read("daily", "funnel").where(F.col("date") >= F.lit(start))
+
+    def read_now(day: str) -> bool:
+        return str(start) <= day <= str(as_of)
+
+    # Every day read is replaced as a whole: spend refunded since then has no new row.
+    tables_out = {"funnel": Parts(added, "date", read_now), "spend": Parts(new_spend, "date", read_now)}
+    kept_days = [day for day in recorded if not read_now(str(day))]
+    last_day = max([day for day in (*kept_days, found["last_day"]) if day is not None], default=None)
+    store.publish("daily", tables_out | {"marks": daily_marks(spark, last_day, as_of, config)}, as_of)
+    published = store.read("daily", "funnel", only=read_now)
     return RefreshResult(WRITTEN, published, published.count())
 
 
@@ -442,12 +415,12 @@ def run_segment_refresh(
         "segments": demand.select(F.lit(vertical).alias("vertical"), "*"),
         "grand_total": total.select(F.lit(vertical).alias("vertical"), "*"),
     }
-    out = {}
-    for name, rows in new.items():
-        previous = store.read("segments", name)
-        out[name] = rows if previous is None else previous.where(F.col("vertical") != vertical).unionByName(rows)
-    store.publish("segments", out, as_of)
-    published = store.read("segments", "segments").where(F.col("vertical") == vertical).drop("vertical")
+
+    def this_vertical(key: str) -> bool:
+        return key == vertical
+
+    store.publish("segments", {name: Parts(rows, "vertical", this_vertical) for name, rows in new.items()}, as_of)
+    published = store.read("segments", "segments", only=this_vertical).drop("vertical")
     return RefreshResult(WRITTEN, published, published.count())
 
 

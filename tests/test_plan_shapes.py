@@ -43,6 +43,11 @@ def test_sessions_are_scanned_once(spark, sf001, report):
     assert "is_bot" not in plan_of(report(spark, sf001))
 
 
+def test_gates_scan_the_sessions_once(spark, sf001):
+    plan = plan_of(refresh.publish_gates(spark, sf001))
+    assert sum("FileScan" in line and "visits.parquet" in line for line in plan.splitlines()) == 1
+
+
 def test_rolling_scan_is_pruned_and_filtered(spark, sf001):
     plan = plan_of(funnels.funnel_summary(spark, sf001))
     assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date,2026-07-23), LessThanOrEqual(date,2026-08-22)" in plan

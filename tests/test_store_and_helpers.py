@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
+
+import pytest
 
 from adsift.config import AuditConfig, PublishGates
 from adsift.operators.health import supply_demand_health
-from adsift.plans import refresh
-from adsift.plans.store import ResultStore
+from adsift.plans import funnels, refresh
+from adsift.plans.store import Parts, ResultStore
 from adsift.session import scale_conf
 from adsift.sources import snapshots
 
@@ -22,10 +25,10 @@ def test_store_export_and_save_carry_forward_from_the_document(spark, sf001, scr
     assert [r[2] for r in report] == ["written"] * 4
     documents = snapshots.export_documents(store, AS_OF, "2026-08-22T03:00:00+00:00")
     snapshots.write_documents(documents, f"{scratch}/docs")
-    docs = {r["document"]: json.loads(r["json"]) for r in documents.collect()}
-    assert set(docs) == {"rolling", "monthly", "daily", "segments"}
-    assert docs["daily"]["last_day"] == "2026-08-22"
-    assert docs["monthly"]["current_month"] == "2026-08"
+    docs = {(r["document"], r["part"]): json.loads(r["json"]) for r in documents.collect()}
+    assert {name for name, _ in docs} == {"rolling", "monthly", "daily", "segments"}
+    assert docs["daily", "2026-08-22"]["last_day"] == "2026-08-22"
+    assert docs["monthly", "2026-08"]["current_month"] == "2026-08"
     # The saves of the published document, fed back, reproduce the published tables.
     previous = snapshots.prior_saves_from_rolling(snapshots.import_rolling(spark, f"{scratch}/docs/document=rolling"))
     before = {t: store.read("rolling", t) for t in ("funnel", "campaigns")}
@@ -78,3 +81,39 @@ def test_dashboard_figures_from_the_store_equal_the_raw_reports(spark, sf001, sc
     ]
     for from_store, from_raw in pairs:
         assert from_store.exceptAll(from_raw).count() == 0 and from_raw.exceptAll(from_store).count() == 0
+
+
+def _days(spark, *rows):
+    return spark.createDataFrame([(dt.date(2026, 1, day), n) for day, n in rows], "date date, n bigint")
+
+
+def test_a_version_writes_only_the_days_it_changes(spark, scratch):
+    store = ResultStore(spark, scratch)
+    found = lambda only=None: sorted((r.date.day, r.n) for r in store.read("daily", "t", only).collect())
+    store.publish("daily", {"t": Parts(_days(spark, (1, 10), (2, 20), (3, 30)), "date", lambda _: True), "w": _days(spark, (9, 9))}, AS_OF)
+    store.publish("daily", {"t": Parts(_days(spark, (4, 40)), "date", lambda day: day >= "2026-01-04")}, AS_OF, keep=["w"])
+    assert found() == [(1, 10), (2, 20), (3, 30), (4, 40)]
+    assert [r.n for r in spark.read.parquet(f"{scratch}/daily/v000002/t").collect()] == [40]
+    assert store.read("daily", "w").count() == 1 and not (Path(scratch) / "daily/v000002/w").exists()
+    # Day 2 is counted again, and day 3 has lost its rows.
+    store.publish("daily", {"t": Parts(_days(spark, (2, 21), (2, 22)), "date", lambda day: "2026-01-02" <= day <= "2026-01-03")}, AS_OF)
+    assert found() == [(1, 10), (2, 21), (2, 22), (4, 40)]
+    assert found(lambda day: day == "2026-01-02") == [(2, 21), (2, 22)] and found(lambda _: False) == []
+    assert store.parts("daily", "t") == ["2026-01-01", "2026-01-02", "2026-01-04"]
+    assert store.read("daily", "w") is None  # neither written nor kept
+    store.publish("other", {"t": _days(spark, (1, 1))}, AS_OF)
+    with pytest.raises(ValueError):
+        store.publish("other", {"t": Parts(_days(spark, (1, 1)), "date", lambda _: True)}, AS_OF)
+    assert store.committed("other") == [1]
+
+
+def test_appending_a_day_to_the_history_writes_that_day(spark, sf001, scratch):
+    store = ResultStore(spark, scratch)
+    for as_of in (dt.date(2026, 8, 20), dt.date(2026, 8, 21)):
+        assert refresh.run_daily_append(spark, sf001, store, as_of, SMALL).status == refresh.WRITTEN
+    for name in ("funnel", "spend"):
+        days = spark.read.parquet(f"{scratch}/daily/v000002/{name}").select("date").distinct().collect()
+        assert [r.date for r in days] == [dt.date(2026, 8, 21)]
+    whole = funnels.daily_funnel(spark, sf001, end="2026-08-21")
+    stored = store.read("daily", "funnel")
+    assert stored.exceptAll(whole).isEmpty() and whole.exceptAll(stored).isEmpty()
