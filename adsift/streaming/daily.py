@@ -6,10 +6,11 @@ checkpoint folder, so a restart resumes after the last committed batch.
 
 * ``daily_funnel_stream``: distinct audiences cannot be updated from
   partial counts, so each micro-batch stores its per-client rollup (one row
-  per date, cell and client) under its batch id, partitioned by date, then
-  recounts the dates the batch touched from every stored rollup of those
-  dates and overwrites those date partitions of the result. A replayed
-  batch rewrites its own rollup folder, so nothing is counted twice.
+  per date, cell and client) under ``date=D/batch=N``, then recounts the dates
+  it touched from the folders of those dates and overwrites their partitions
+  of the result. No other date's folder is opened or listed, however long the
+  stream has run. A replayed batch rewrites its own folders, so nothing is
+  counted twice.
 * ``daily_spend_stream``: sums are additive, so a stateful streaming
   aggregation per (date, campaign) keeps running totals; each micro-batch
   merges the updated keys into the affected month partitions. Keys whose
@@ -22,8 +23,11 @@ checkpoint folder, so a restart resumes after the last committed batch.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adsift.config import DEFAULT_CONFIG, AuditConfig
 from adsift.functions.expressions import money_to_long
@@ -60,6 +64,12 @@ def _months_of(df: DataFrame) -> list:
     return [r["month"] for r in df.select("month").distinct().collect()]
 
 
+def _client_rollups(spark: SparkSession, clients: str, schema: StructType, dates: list[dt.date]) -> DataFrame | None:
+    """The stored rollups of ``dates``, read by path; None if there are none."""
+    folders = [path for path in (f"{clients}/date={date}" for date in dates) if path_exists(spark, path)]
+    return spark.read.schema(schema).option("basePath", clients).parquet(*folders) if folders else None
+
+
 def daily_funnel_stream(
     spark: SparkSession,
     landing: str,
@@ -71,26 +81,26 @@ def daily_funnel_stream(
     """Process the visit files that have landed, then return the daily funnel.
 
     ``work_dir`` holds the stream checkpoint, the per-batch rollups
-    (``rollups/batch=N/date=D``) and the result table (partitioned by date);
-    reuse it to resume. A batch recounts only the dates it touched, reading
-    just those dates' rollups (partition pruning). One without audited paid
-    traffic changes nothing.
+    (``clients/date=D/batch=N``) and the result table (partitioned by date);
+    reuse it to resume. A batch without audited paid traffic changes nothing.
     """
     ensure_checkpoint_dir(spark)
-    rollups, result = f"{work_dir}/rollups", f"{work_dir}/result"
+    clients, result = f"{work_dir}/clients", f"{work_dir}/result"
     dim = category_dim.cache()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         sessions = paid_traffic(batch.where(F.col("date") >= F.lit(config.history_start)), config.channels)
         touches = touch_verticals(category_touches(sessions), dim)
-        rollup = client_rollup(audited(touches, config.verticals), ["date", *CELL])
-        own = f"{rollups}/batch={batch_id}"
-        rollup.write.mode("overwrite").partitionBy("date").parquet(own)
-        # Read with the schema just written: a batch may have left no file at all.
-        dates = [r["date"] for r in spark.read.schema(rollup.schema).parquet(own).select("date").distinct().collect()]
-        if not dates:
+        rollup = client_rollup(audited(touches, config.verticals), ["date", *CELL]).withColumn("batch", F.lit(batch_id))
+        (
+            rollup.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("date", "batch")
+            .parquet(clients)
+        )
+        stored = _client_rollups(spark, clients, rollup.schema, [r["date"] for r in sessions.select("date").distinct().collect()])
+        if stored is None:
             return
-        stored = spark.read.schema(rollup.schema).parquet(rollups).where(F.col("date").isin(dates))
         per_day = funnel_measures(coarsen_rollup(stored, ["date", *CELL]), ["date", *CELL])
         filled = filled_per_period(per_day, config.verticals, config.channels, "date")
         (
@@ -108,7 +118,10 @@ def daily_funnel_stream(
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        dim.unpersist()
     if not path_exists(spark, result):
         return spark.createDataFrame([], "date date, vertical string, channel string, dau bigint, "
                                          "dau_w_adview bigint, dau_w_lead bigint, total_lead bigint")
