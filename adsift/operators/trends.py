@@ -31,11 +31,11 @@ def main_vertical(campaign_funnel: DataFrame, keys: Sequence[str]) -> DataFrame:
 def assigned_spend(spend: DataFrame, campaign_funnel: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spend per period keys and vertical, each campaign's spend given to its main vertical.
 
-    Spend without a campaign name belongs to no campaign and is never assigned.
+    Traffic and spend without a campaign name count as one more campaign.
     """
     owners = main_vertical(campaign_funnel, keys)
     return (
-        spend.join(owners, [*keys, "campaign"], "inner")
+        null_safe_join(spend, owners, [*keys, "campaign"])
         .groupBy(*keys, "vertical")
         .agg(F.sum("spend").cast("bigint").alias("spend"))
     )
@@ -84,7 +84,7 @@ def mom_swing(monthly_campaigns: DataFrame, monthly_spend: DataFrame, threshold:
         F.sum("dau").alias("dau"), F.sum("dau_w_lead").alias("dau_w_lead"), F.sum("total_lead").alias("total_lead")
     )
     spend = monthly_spend.select("month", "campaign", "spend")
-    valued = per_month.join(spend, ["month", "campaign"], "left").select(
+    valued = null_safe_join(per_month, spend, ["month", "campaign"], "left").select(
         "month",
         "campaign",
         "vertical",

@@ -12,26 +12,27 @@ from adsift.config import DEFAULT_AS_OF, DEFAULT_CONFIG, AuditConfig, as_date
 from adsift.functions.expressions import campaign_network as network_of
 from adsift.functions.expressions import ratio
 from adsift.operators import audit
-from adsift.plans.funnels import CELL, _min_dau, campaigns_from, rolling_funnel_cells, rolling_rollup, stored
+from adsift.plans.funnels import CELL, _min_dau, campaigns_from, rolling_figures, rolling_rollup
 from adsift.plans.spending import rolling_spend
 from adsift.schemas import FUNNEL_MEASURES
 from adsift.sources.tables import AuditTables
 
 
 def rolling_campaigns(
-    tables: AuditTables, as_of: dt.date, min_dau: int, config: AuditConfig, rollup: DataFrame | None = None
+    tables: AuditTables, as_of: dt.date, min_dau: int, config: AuditConfig, campaigns: DataFrame | None = None
 ) -> DataFrame:
-    """Rolling campaign funnel rows with dau >= ``min_dau`` (from ``rollup`` when given)."""
-    rollup = rollup if rollup is not None else rolling_rollup(tables, as_of, config)
-    return campaigns_from(rollup, [], min_dau)
+    """Rolling campaign funnel rows with dau >= ``min_dau`` (of ``campaigns`` when given)."""
+    if campaigns is not None:
+        return campaigns.where(F.col("dau") >= min_dau)
+    return campaigns_from(rolling_rollup(tables, as_of, config), [], min_dau)
 
 
 def rolling_detail(
-    tables: AuditTables, as_of: dt.date, min_dau: int, config: AuditConfig, rollup: DataFrame | None = None
+    tables: AuditTables, as_of: dt.date, min_dau: int, config: AuditConfig, campaigns: DataFrame | None = None
 ) -> DataFrame:
     """Rolling campaign rows with spend, CR and CPL."""
     return audit.campaign_detail(
-        rolling_campaigns(tables, as_of, min_dau, config, rollup), rolling_spend(tables, as_of, config)
+        rolling_campaigns(tables, as_of, min_dau, config, campaigns), rolling_spend(tables, as_of, config)
     )
 
 
@@ -55,11 +56,11 @@ def campaign_detail(
 
 
 def vertical_average_cpl(
-    tables: AuditTables, as_of: dt.date, config: AuditConfig, rollup: DataFrame | None = None
+    tables: AuditTables, as_of: dt.date, config: AuditConfig, campaigns: DataFrame | None = None
 ) -> DataFrame:
     """Average CPL per audited vertical over rows with the configured audience floor."""
     floor = config.min_dau
-    return audit.average_cpl(rolling_detail(tables, as_of, floor, config, rollup), config.verticals, floor)
+    return audit.average_cpl(rolling_detail(tables, as_of, floor, config, campaigns), config.verticals, floor)
 
 
 def average_cpl(
@@ -76,12 +77,12 @@ def kpi_cards(
     """Headline figures per vertical: audiences, save, leads and average CPL."""
     as_of = as_date(as_of, DEFAULT_AS_OF)
     tables = AuditTables(spark, root)
-    rollup = stored(rolling_rollup(tables, as_of, config))
-    cells = audit.with_cell_saves(rolling_funnel_cells(tables, as_of, config, rollup), tables.prior_saves)
+    figures, campaigns = rolling_figures(tables, as_of, config)
+    cells = audit.with_cell_saves(figures, tables.prior_saves)
     per_vertical = cells.groupBy("vertical").agg(
         *[F.sum(m).cast("bigint").alias(m) for m in ("dau", "save", "dau_w_adview", "dau_w_lead", "total_lead")]
     )
-    cpl = vertical_average_cpl(tables, as_of, config, rollup).select("vertical", "avg_cpl")
+    cpl = vertical_average_cpl(tables, as_of, config, campaigns).select("vertical", "avg_cpl")
     return per_vertical.join(cpl, "vertical", "left").select(
         "vertical", "dau", "save", "dau_w_adview", "dau_w_lead", "total_lead", "avg_cpl"
     )
@@ -128,10 +129,10 @@ def active_campaigns(
 
 
 def rolling_campaigns_with_save(
-    tables: AuditTables, as_of: dt.date, min_dau: int, config: AuditConfig, rollup: DataFrame | None = None
+    tables: AuditTables, as_of: dt.date, min_dau: int, config: AuditConfig, campaigns: DataFrame | None = None
 ) -> DataFrame:
     """Rolling campaign rows with the carried-forward save, in the published column order."""
-    rows = rolling_campaigns(tables, as_of, min_dau, config, rollup)
+    rows = rolling_campaigns(tables, as_of, min_dau, config, campaigns)
     return audit.carry_forward_campaigns(rows, tables.prior_saves, config.verticals).select(
         *CELL, "campaign", "dau", "save", "dau_w_adview", "dau_w_lead", "total_lead"
     )

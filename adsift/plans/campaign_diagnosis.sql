@@ -116,7 +116,7 @@ per_month AS (
 valued AS (
   SELECT p.month, p.campaign, p.vertical, p.dwl::DOUBLE / NULLIF(p.dau, 0) AS cr,
          s.spend::DOUBLE / NULLIF(p.tl, 0) AS cpl
-  FROM per_month p LEFT JOIN ms s ON s.month = p.month AND s.campaign = p.campaign
+  FROM per_month p LEFT JOIN ms s ON s.month = p.month AND s.campaign IS NOT DISTINCT FROM p.campaign
 ),
 changes AS (
   SELECT c.*, c.cr / NULLIF(p.cr, 0) - 1 AS cr_change, c.cpl / NULLIF(p.cpl, 0) - 1 AS cpl_change

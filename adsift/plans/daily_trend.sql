@@ -44,7 +44,7 @@ ds AS (
   WHERE date BETWEEN DATE '2026-01-01' AND DATE '2026-08-22' GROUP BY ALL HAVING SUM(spend) > 0
 ),
 vs AS (
-  SELECT o.date, o.vertical, SUM(s.spend) AS spend FROM ds s JOIN owner o ON o.date = s.date AND o.campaign = s.campaign
+  SELECT o.date, o.vertical, SUM(s.spend) AS spend FROM ds s JOIN owner o ON o.date = s.date AND o.campaign IS NOT DISTINCT FROM s.campaign
   GROUP BY ALL
 )
 SELECT f.date, f.vertical, SUM(f.dwl)::DOUBLE / NULLIF(SUM(f.dau), 0) AS cr, CAST(SUM(f.tl) AS BIGINT) AS total_lead,

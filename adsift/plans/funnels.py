@@ -7,6 +7,7 @@ tables, reads only the dates its period needs and returns a DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,19 +16,21 @@ from adsift.config import DEFAULT_AS_OF, DEFAULT_CONFIG, AuditConfig, as_date
 from adsift.functions.dates import months_through, rolling_period
 from adsift.functions.expressions import is_paid_human
 from adsift.operators.funnel import (
+    Grain,
     audited,
     cell_grid,
     client_rollup,
-    coarsen_rollup,
+    combined_funnel,
     filled_per_period,
     funnel,
     funnel_measures,
+    grain_rows,
     paid_touches,
     zero_filled,
 )
 from adsift.operators.trailing import trailing_funnel
 from adsift.schemas import FUNNEL_MEASURES
-from adsift.session import ensure_checkpoint_dir
+from adsift.session import fresh_run_dir
 from adsift.sources.tables import AuditTables, period_scan
 
 CELL = ["vertical", "channel"]
@@ -49,25 +52,21 @@ def rolling_touches(tables: AuditTables, as_of: dt.date, config: AuditConfig) ->
 def campaign_rollup(touches: DataFrame, keys: list[str], config: AuditConfig) -> DataFrame:
     """Per-client rollup of audited touches per keys, cell and campaign.
 
-    Reports that need both cell and campaign figures derive both from this
-    one rollup once it is ``stored``, so the sessions are scanned and exploded once.
+    Reports that need cell figures as well count them together (``combined_funnel``).
     """
     return client_rollup(audited(touches, config.verticals), [*keys, *CELL, "campaign"])
 
 
-def stored(rollup: DataFrame) -> DataFrame:
-    """``rollup`` written to the shared checkpoint folder, for reports that derive several tables from it.
+def stored_funnel(touches: DataFrame, grains: Sequence[Grain], config: AuditConfig) -> DataFrame:
+    """The combined funnel of audited touches, written as Parquet for reports that read it several times.
 
-    Column pruning trims each use differently, so Spark would scan the sessions once per use.
+    It has a row per period, cell and campaign, however large the traffic is. Column
+    pruning trims each use differently, so without it Spark would scan the sessions once per use.
     """
-    ensure_checkpoint_dir(rollup.sparkSession)
-    return rollup.checkpoint(eager=True)
-
-
-def cells_from(rollup: DataFrame, keys: list[str], fill: DataFrame | None = None) -> DataFrame:
-    """Cell funnel (per keys) from a campaign-grain client rollup."""
-    grain = [*keys, *CELL]
-    return funnel_measures(coarsen_rollup(rollup, grain), grain, fill)
+    figures = combined_funnel(audited(touches, config.verticals), grains)
+    path = f"{fresh_run_dir(touches.sparkSession, 'funnel')}/rows"
+    figures.write.parquet(path)
+    return touches.sparkSession.read.schema(figures.schema).parquet(path)
 
 
 def campaigns_from(rollup: DataFrame, keys: list[str], min_dau: int) -> DataFrame:
@@ -81,17 +80,17 @@ def rolling_rollup(tables: AuditTables, as_of: dt.date, config: AuditConfig) ->
     return campaign_rollup(rolling_touches(tables, as_of, config), [], config)
 
 
-def rolling_funnel_cells(
-    tables: AuditTables, as_of: dt.date, config: AuditConfig, rollup: DataFrame | None = None
-) -> DataFrame:
-    """The 8 rolling cells with a ``has_touches`` flag (before dropping it).
+def rolling_figures(tables: AuditTables, as_of: dt.date, config: AuditConfig) -> tuple[DataFrame, DataFrame]:
+    """The 8 rolling cells (with ``has_touches``) and all campaign rows, from one scan of the sessions."""
+    grains = [Grain("cell"), Grain("campaign", by_campaign=True)]
+    figures = stored_funnel(rolling_touches(tables, as_of, config), grains, config)
+    cells = zero_filled(grain_rows(figures, "cell"), config.verticals, config.channels)
+    return cells, grain_rows(figures, "campaign")
 
-    Alone, the touches are rolled up straight to the cell grain; given the
-    campaign-grain ``rollup`` of the same window, the cells are derived from it.
-    """
+
+def rolling_funnel_cells(tables: AuditTables, as_of: dt.date, config: AuditConfig) -> DataFrame:
+    """The 8 rolling cells with a ``has_touches`` flag (before dropping it)."""
     grid = cell_grid(tables.spark, config.verticals, config.channels)
-    if rollup is not None:
-        return cells_from(rollup, [], grid)
     touches = audited(rolling_touches(tables, as_of, config), config.verticals)
     return funnel(touches, CELL, fill=grid)
 
@@ -217,14 +216,20 @@ def month_rollup(tables: AuditTables, as_of: dt.date, config: AuditConfig) -> Da
     return campaign_rollup(month_touches(tables, as_of, config), ["month"], config)
 
 
-def monthly_cells(
-    tables: AuditTables, as_of: dt.date, config: AuditConfig, rollup: DataFrame | None = None
-) -> DataFrame:
+def month_figures(tables: AuditTables, as_of: dt.date, config: AuditConfig) -> tuple[DataFrame, DataFrame]:
+    """8 cells per month (zeros where empty) and all campaign rows per month, from one scan of the sessions."""
+    month = F.col("month")
+    grains = [Grain("cell", month), Grain("campaign", month, by_campaign=True)]
+    figures = stored_funnel(month_touches(tables, as_of, config), grains, config)
+    months = months_through(config.history_start, as_of)
+    cells = zero_filled(grain_rows(figures, "cell", "month"), config.verticals, config.channels, "month", months)
+    return cells, grain_rows(figures, "campaign", "month")
+
+
+def monthly_cells(tables: AuditTables, as_of: dt.date, config: AuditConfig) -> DataFrame:
     """8 cells per month from the history start through as_of's month (zeros where empty)."""
     months = months_through(config.history_start, as_of)
     grid = cell_grid(tables.spark, config.verticals, config.channels, "month", months)
-    if rollup is not None:
-        return cells_from(rollup, ["month"], grid)
     touches = audited(month_touches(tables, as_of, config), config.verticals)
     return funnel(touches, ["month", *CELL], fill=grid)
 

@@ -50,7 +50,7 @@ owner AS (
   ) WHERE rn = 1
 ),
 vs AS (
-  SELECT o.month, o.vertical, SUM(s.spend) AS spend FROM ms s JOIN owner o ON o.month = s.month AND o.campaign = s.campaign
+  SELECT o.month, o.vertical, SUM(s.spend) AS spend FROM ms s JOIN owner o ON o.month = s.month AND o.campaign IS NOT DISTINCT FROM s.campaign
   GROUP BY ALL
 )
 SELECT f.vertical, f.month, SUM(f.dwl)::DOUBLE / NULLIF(SUM(f.dau), 0) AS cr, CAST(SUM(f.tl) AS BIGINT) AS total_lead,

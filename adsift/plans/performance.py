@@ -12,18 +12,15 @@ from adsift.functions.dates import month_start
 from adsift.functions.expressions import ratio
 from adsift.operators import audit, goals, trends
 from adsift.operators.common import null_safe_join
-from adsift.operators.funnel import filled_per_period, paid_touches
+from adsift.operators.funnel import Grain, filled_per_period, grain_rows, paid_touches
 from adsift.plans.audits import rolling_detail, vertical_average_cpl
 from adsift.plans.funnels import (
     _min_dau,
-    campaign_rollup,
     campaigns_from,
-    cells_from,
+    month_figures,
     month_rollup,
-    monthly_cells,
-    rolling_funnel_cells,
-    rolling_rollup,
-    stored,
+    rolling_figures,
+    stored_funnel,
 )
 from adsift.plans.spending import day_spend, month_spend
 from adsift.session import ensure_checkpoint_dir
@@ -71,13 +68,9 @@ def goal_gap(
     """Distance of each vertical's rolling CR and average CPL from its goals."""
     as_of = as_date(as_of, DEFAULT_AS_OF)
     tables = AuditTables(spark, root)
-    rollup = stored(rolling_rollup(tables, as_of, config))
-    cr = (
-        rolling_funnel_cells(tables, as_of, config, rollup)
-        .groupBy("vertical")
-        .agg(ratio(F.sum("dau_w_lead"), F.sum("dau")).alias("cr"))
-    )
-    cpl = vertical_average_cpl(tables, as_of, config, rollup).select("vertical", F.col("avg_cpl").alias("cpl"))
+    cells, campaigns = rolling_figures(tables, as_of, config)
+    cr = cells.groupBy("vertical").agg(ratio(F.sum("dau_w_lead"), F.sum("dau")).alias("cr"))
+    cpl = vertical_average_cpl(tables, as_of, config, campaigns).select("vertical", F.col("avg_cpl").alias("cpl"))
     month_goals = goals.goals_for_month(resolved_goals(tables, as_of.year, config), month_start(as_of))
     joined = cr.join(cpl, "vertical", "left").join(month_goals, "vertical", "left")
     return joined.select(
@@ -102,12 +95,9 @@ def goal_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return goals.goal_reconciliation(tables.goals, goals.plan_goals(tables.business_plan))
 
 
-def month_campaigns(
-    tables: AuditTables, as_of: dt.date, min_dau: int, config: AuditConfig, rollup: DataFrame | None = None
-) -> DataFrame:
+def month_campaigns(tables: AuditTables, as_of: dt.date, min_dau: int, config: AuditConfig) -> DataFrame:
     """Monthly campaign funnel rows with dau >= ``min_dau``."""
-    rollup = rollup if rollup is not None else month_rollup(tables, as_of, config)
-    return campaigns_from(rollup, ["month"], min_dau)
+    return campaigns_from(month_rollup(tables, as_of, config), ["month"], min_dau)
 
 
 def monthly_trend(
@@ -116,11 +106,9 @@ def monthly_trend(
     """CR and CPL per vertical and month, spend given to each campaign's main vertical."""
     as_of = as_date(as_of, DEFAULT_AS_OF)
     tables = AuditTables(spark, root)
-    rollup = stored(month_rollup(tables, as_of, config))
-    funnel_rows = monthly_cells(tables, as_of, config, rollup)
-    spend = trends.assigned_spend(
-        month_spend(tables, as_of, config), month_campaigns(tables, as_of, config.min_dau, config, rollup), ["month"]
-    )
+    funnel_rows, campaigns = month_figures(tables, as_of, config)
+    shown = campaigns.where(F.col("dau") >= config.min_dau)
+    spend = trends.assigned_spend(month_spend(tables, as_of, config), shown, ["month"])
     trend = trends.vertical_trend(funnel_rows, spend, ["month"])
     return trend.select(
         "vertical",
@@ -138,15 +126,15 @@ def budget_pacing(
 ) -> DataFrame:
     """Spend and leads per vertical and month against the business plan, prorated for the open month.
 
-    Spend goes to each campaign's main vertical as in ``monthly_trend``. What reaches no
+    Spend goes to each named campaign's main vertical as in ``monthly_trend``. What reaches no
     vertical has a row of its own, ``unassigned``, so a month's rows add up to its spend.
     """
     as_of = as_date(as_of, DEFAULT_AS_OF)
     tables = AuditTables(spark, root)
-    rollup = stored(month_rollup(tables, as_of, config))
-    leads = monthly_cells(tables, as_of, config, rollup).groupBy("month", "vertical").agg(F.sum("total_lead").alias("leads"))
+    cells, campaigns = month_figures(tables, as_of, config)
+    leads = cells.groupBy("month", "vertical").agg(F.sum("total_lead").alias("leads"))
     spend = month_spend(tables, as_of, config)
-    owners = trends.main_vertical(month_campaigns(tables, as_of, config.min_dau, config, rollup), ["month"])
+    owners = trends.main_vertical(campaigns.where(F.col("dau") >= config.min_dau), ["month"])
     assigned = (
         spend.join(owners, ["month", "campaign"], "left")
         .groupBy("month", F.coalesce("vertical", F.lit("unassigned")).alias("vertical"))
@@ -181,9 +169,10 @@ def daily_trend(
     end = as_date(end, DEFAULT_AS_OF)
     tables = AuditTables(spark, root)
     touches = paid_touches(tables.visits, tables.category_dim, start, end, config)
-    rollup = stored(campaign_rollup(touches, ["date"], config))
-    cells = filled_per_period(cells_from(rollup, ["date"]), config.verticals, config.channels, "date")
-    spend = trends.assigned_spend(day_spend(tables, start, end), campaigns_from(rollup, ["date"], 0), ["date"])
+    day = F.col("date")
+    figures = stored_funnel(touches, [Grain("cell", day), Grain("campaign", day, by_campaign=True)], config)
+    cells = filled_per_period(grain_rows(figures, "cell", "date"), config.verticals, config.channels, "date")
+    spend = trends.assigned_spend(day_spend(tables, start, end), grain_rows(figures, "campaign", "date"), ["date"])
     return trends.vertical_trend(cells, spend, ["date"]).select(
         "date", "vertical", "cr", "total_lead", "spend", "cpl"
     )
@@ -271,7 +260,7 @@ def campaign_drilldown(
     vertical's share of the campaign's audience with the inflated-CPL
     warning, the goal rating, the inferred cause when the campaign is red,
     and the landing pages registered for that campaign and vertical
-    (``landing_pages``: campaign, vertical, url; none when not given).
+    (``landing_pages``: campaign, vertical, url; by default the table of that name, if any).
     """
     as_of = as_date(as_of, DEFAULT_AS_OF)
     floor = _min_dau(min_dau, config)
@@ -302,13 +291,9 @@ def campaign_drilldown(
     record = null_safe_join(funnel_part, shares, ["campaign", "vertical"], "left")
     record = null_safe_join(record, rating, ["campaign", "vertical"], "left")
     record = null_safe_join(record, diagnosed, ["campaign", "vertical"], "left")
-    if landing_pages is not None:
-        pages = landing_pages.groupBy("campaign", "vertical").agg(
-            F.array_sort(F.collect_set("url")).alias("landing_pages")
-        )
-        record = record.join(pages, ["campaign", "vertical"], "left")
-    else:
-        record = record.withColumn("landing_pages", F.lit(None).cast("array<string>"))
+    landing_pages = tables.optional("landing_pages") if landing_pages is None else landing_pages
+    pages = landing_pages.groupBy("campaign", "vertical").agg(F.array_sort(F.collect_set("url")).alias("landing_pages"))
+    record = record.join(pages, ["campaign", "vertical"], "left")
     return record.select(
         "campaign",
         "vertical",

@@ -1,8 +1,7 @@
 """Results against goals for every month and for the year to date.
 
-Both reports read the sessions once: the year's paid touches are reduced to one row
-per date, cell, campaign and client, written to the shared checkpoint folder, and
-daily, monthly and campaign figures are derived from that.
+Both reports read the sessions once: daily, monthly and campaign figures are counted
+together and written to the shared folder as one small table.
 """
 
 from __future__ import annotations
@@ -16,8 +15,8 @@ from pyspark.sql import functions as F
 from adsift.config import DEFAULT_AS_OF, DEFAULT_CONFIG, AuditConfig, as_date
 from adsift.functions.expressions import ratio
 from adsift.operators import audit, goals, trends
-from adsift.operators.funnel import coarsen_rollup, paid_touches
-from adsift.plans.funnels import CELL, _min_dau, campaign_rollup, campaigns_from, cells_from, stored
+from adsift.operators.funnel import Grain, grain_rows, paid_touches
+from adsift.plans.funnels import CELL, _min_dau, stored_funnel
 from adsift.plans.performance import resolved_goals
 from adsift.plans.spending import month_spend
 from adsift.sources.tables import AuditTables
@@ -35,17 +34,18 @@ METRIC_RATIOS = {
 }
 
 
-def year_rollup(tables: AuditTables, as_of: dt.date, config: AuditConfig) -> DataFrame:
-    """Audited paid touches of the year through ``as_of`` per date, cell, campaign and client."""
+def year_figures(tables: AuditTables, as_of: dt.date, config: AuditConfig) -> DataFrame:
+    """Funnel of the year through ``as_of``: cells per ``day`` and ``month``, and each month's ``campaign`` rows."""
     start = max(config.history_start, dt.date(as_of.year, 1, 1))
     touches = paid_touches(tables.visits, tables.category_dim, start, as_of, config)
-    rollup = campaign_rollup(touches, ["date"], config)
-    return stored(rollup.withColumn("month", F.trunc("date", "month")))
+    month = F.trunc("date", "month")
+    grains = [Grain("day", F.col("date")), Grain("month", month), Grain("campaign", month, by_campaign=True)]
+    return stored_funnel(touches, grains, config)
 
 
-def month_campaign_rows(rollup: DataFrame, min_dau: int) -> DataFrame:
+def month_campaign_rows(figures: DataFrame, min_dau: int) -> DataFrame:
     """Campaign funnel rows per month with at least ``min_dau`` clients."""
-    return campaigns_from(coarsen_rollup(rollup, ["month", *CELL, "campaign"]), ["month"], min_dau)
+    return grain_rows(figures, "campaign", "month").where(F.col("dau") >= min_dau)
 
 
 def with_year(month: str = "month") -> Column:
@@ -72,9 +72,9 @@ def period_goals(tables: AuditTables, audience: DataFrame, as_of: dt.date, confi
     return months.select(F.date_format("month", "yyyy-MM").alias("period"), "vertical", "metric", "goal").unionByName(yearly)
 
 
-def month_audience(rollup: DataFrame) -> DataFrame:
+def month_audience(figures: DataFrame) -> DataFrame:
     """Clients, clients with a lead and leads per month and vertical, both channels added up."""
-    return cells_from(rollup, ["month"]).groupBy("month", "vertical").agg(
+    return grain_rows(figures, "month", "month").groupBy("month", "vertical").agg(
         F.sum("dau").alias("month_clients"), F.sum("dau_w_lead").alias("month_leaders"), F.sum("total_lead").alias("leads")
     )
 
@@ -89,14 +89,15 @@ def goal_scorecard(
     """
     as_of = as_date(as_of, DEFAULT_AS_OF)
     tables = AuditTables(spark, root)
-    rollup = year_rollup(tables, as_of, config)
-    monthly = month_audience(rollup)
+    figures = year_figures(tables, as_of, config)
+    monthly = month_audience(figures)
     daily = (
-        cells_from(rollup, ["date"])
+        grain_rows(figures, "day", "date")
         .groupBy(F.trunc("date", "month").alias("month"), "vertical")
         .agg(F.sum("dau").alias("day_clients"), F.sum("dau_w_lead").alias("day_leaders"))
     )
-    spend = trends.assigned_spend(month_spend(tables, as_of, config), month_campaign_rows(rollup, config.min_dau), ["month"])
+    named = month_spend(tables, as_of, config).where(F.col("campaign").isNotNull())
+    spend = trends.assigned_spend(named, month_campaign_rows(figures, config.min_dau), ["month"])
     facts = monthly.join(daily, ["month", "vertical"], "left").join(spend, ["month", "vertical"], "left")
     sums = ["month_clients", "month_leaders", "leads", "day_clients", "day_leaders", "spend"]
     totals = facts.select(with_year(), "vertical", *sums).groupBy("period", "vertical").agg(*[F.sum(c).alias(c) for c in sums])
@@ -126,10 +127,10 @@ def campaign_period_table(
     """
     as_of = as_date(as_of, DEFAULT_AS_OF)
     tables = AuditTables(spark, root)
-    rollup = year_rollup(tables, as_of, config)
+    figures = year_figures(tables, as_of, config)
     measures = ["dau", "dau_w_lead", "total_lead"]
     rows = (
-        month_campaign_rows(rollup, _min_dau(min_dau, config))
+        month_campaign_rows(figures, _min_dau(min_dau, config))
         .select(with_year(), *CELL, "campaign", *measures)
         .groupBy("period", *CELL, "campaign")
         .agg(*[F.sum(c).cast("bigint").alias(c) for c in measures])
@@ -141,7 +142,7 @@ def campaign_period_table(
         .groupBy("period", "campaign")
         .agg(F.sum("spend").cast("bigint").alias("spend"))
     )
-    wanted = period_goals(tables, month_audience(rollup), as_of, config).groupBy("period", "vertical").agg(
+    wanted = period_goals(tables, month_audience(figures), as_of, config).groupBy("period", "vertical").agg(
         *[F.max(F.when(F.col("metric") == m, F.col("goal"))).alias(f"goal_{m}") for m in goals.MONTHLY_GOAL_METRICS]
     )
     shown = audit.with_network(audit.active_campaigns(rows, excluded, keys=["period"]))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsift.config import DEFAULT_AS_OF, DEFAULT_CONFIG, AuditConfig, as_date
-from adsift.functions.dates import rolling_period
+from adsift.functions.dates import months_through, rolling_period
 from adsift.operators import audit
-from adsift.operators.funnel import coarsen_rollup, filled_per_period, paid_touches
+from adsift.operators.funnel import Grain, filled_per_period, grain_rows, paid_touches, zero_filled
 from adsift.plans import funnels, spending
 from adsift.plans.audits import rolling_campaigns_with_save
 from adsift.plans.segment_reports import grand_total_row, demand_rows, latest_week
@@ -22,43 +22,51 @@ from adsift.sources.tables import AuditTables
 def result_documents(
     spark: SparkSession, root: str, as_of: dt.date, config: AuditConfig, generated_at: str
 ) -> DataFrame:
-    """(document, json) for the rolling, monthly, daily and segment results as of ``as_of``.
+    """(document, part, json) for the rolling, monthly, daily and segment results as of ``as_of``.
 
     All traffic figures come from one scan of the sessions.
     """
     tables = AuditTables(spark, root)
     window = rolling_period(as_of, config.lookback_days)
     touches = paid_touches(tables.visits, tables.category_dim, min(window.start, config.history_start), as_of, config)
-    cube = funnels.stored(funnels.campaign_rollup(touches, ["date"], config))
-    campaign = [*funnels.CELL, "campaign"]
-    recent = coarsen_rollup(cube.where(F.col("date") >= F.lit(window.start)), campaign)
-    history = cube.where(F.col("date") >= F.lit(config.history_start)).withColumn("month", F.trunc("date", "month"))
-    by_month = coarsen_rollup(history, ["month", *campaign])
+    day, month = F.col("date"), F.trunc("date", "month")
+    recent, recorded = day >= F.lit(window.start), day >= F.lit(config.history_start)
+    grains = [
+        Grain("window cell", where=recent),
+        Grain("window campaign", by_campaign=True, where=recent),
+        Grain("month cell", month, where=recorded),
+        Grain("month campaign", month, by_campaign=True, where=recorded),
+        Grain("day cell", day, where=recorded),
+    ]
+    figures = funnels.stored_funnel(touches, grains, config)
 
+    window_cells = zero_filled(grain_rows(figures, "window cell"), config.verticals, config.channels)
     rolling = snapshots.rolling_document(
-        audit.with_cell_saves(funnels.rolling_funnel_cells(tables, as_of, config, recent), tables.prior_saves),
-        rolling_campaigns_with_save(tables, as_of, config.min_dau, config, recent),
+        audit.with_cell_saves(window_cells, tables.prior_saves),
+        rolling_campaigns_with_save(tables, as_of, config.min_dau, config, grain_rows(figures, "window campaign")),
         spending.rolling_spend(tables, as_of, config),
+        as_of,
         generated_at,
         config.lookback_days,
     )
-    months = history.groupBy("month").agg(F.max("date").alias("data_through")).select(
+    days = grain_rows(figures, "day cell", "date")
+    months = days.groupBy(month.alias("month")).agg(F.max("date").alias("data_through")).select(
         "month", F.lit(as_of).alias("run_date"), "data_through"
     )
+    all_months = months_through(config.history_start, as_of)
     monthly = snapshots.monthly_document(
-        funnels.monthly_cells(tables, as_of, config, by_month),
-        funnels.campaigns_from(by_month, ["month"], config.min_dau),
+        zero_filled(grain_rows(figures, "month cell", "month"), config.verticals, config.channels, "month", all_months),
+        grain_rows(figures, "month campaign", "month").where(F.col("dau") >= config.min_dau),
         spending.monthly_spend(spark, root, as_of, config),
         months,
         as_of,
         generated_at,
     )
-    daily_rows = filled_per_period(funnels.cells_from(history, ["date"]), config.verticals, config.channels, "date")
-    marks = daily_rows.agg(F.max("date").alias("last_day")).select(
-        "last_day", F.lit(config.history_start).alias("history_start")
-    )
     daily = snapshots.daily_document(
-        daily_rows, spending.daily_spend(spark, root, config.history_start, as_of, config), marks, generated_at
+        filled_per_period(days, config.verticals, config.channels, "date"),
+        spending.daily_spend(spark, root, config.history_start, as_of, config),
+        config.history_start,
+        generated_at,
     )
     documents = rolling.unionByName(monthly).unionByName(daily)
     week = latest_week(tables, as_of)
@@ -80,13 +88,13 @@ def snapshot_export(
     as_of: dt.date | str | None = None,
     config: AuditConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Write the four dashboard documents under ``folder`` and return them as
-    (document, json) rows read back from the written files."""
+    """Write the four dashboard documents under ``folder``, one file per period, and return
+    them as (document, part, json) rows read back from the written files."""
     as_of = as_date(as_of, DEFAULT_AS_OF)
     folder = folder or fresh_run_dir(spark, "snapshots")
     generated_at = dt.datetime.now(dt.timezone.utc).isoformat()
     snapshots.write_documents(result_documents(spark, root, as_of, config, generated_at), folder)
-    return spark.read.text(folder).select("document", F.col("value").alias("json"))
+    return snapshots.written_documents(spark, folder)
 
 
 def snapshot_import(

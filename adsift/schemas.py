@@ -171,6 +171,7 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     "goals": GOALS,
     "business_plan": BUSINESS_PLAN,
     "prior_saves": PRIOR_SAVES,
+    "landing_pages": LANDING_PAGES,
 }
 
 # Shape of the funnel measures every funnel grain returns.

@@ -15,9 +15,12 @@ Four documents are produced, matching what the dashboard reads:
 
 In funnel cells ``lead`` counts clients with a lead; in spend entries it counts
 leads. A null campaign is written under the key ``"null"`` and read back as
-null; a campaign literally named ``null`` is written in quotes. Documents are
-assembled with Spark aggregates over the (small, aggregated) result tables;
-each document is one text row, written with ``DataFrame.write.text``.
+null; a campaign literally named ``null`` is written in quotes.
+
+A document is written as one JSON object per period (month, day) or vertical, each in a
+file of its own. Each object has the keys above and holds that period only, so a history
+of any length is spread over tasks, and objects merged by key give the whole document. The
+import reads both forms: such parts, and an earlier system's document in one piece.
 """
 
 from __future__ import annotations
@@ -100,93 +103,71 @@ def _spend_map(spend: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def rolling_document(funnel: DataFrame, campaigns: DataFrame, spend: DataFrame, generated_at: str, window_days: int = 30) -> DataFrame:
-    """The rolling document as one (document, json) row."""
+def _one(key: str, value: str) -> Column:
+    """A map with one entry, or null without a value."""
+    return F.when(F.col(value).isNotNull(), F.create_map(F.col(key), F.col(value)))
+
+
+def _document(name: str, rows: DataFrame, part: Column, fields: list[Column]) -> DataFrame:
+    return rows.select(
+        F.lit(name).alias("document"), part.cast("string").alias("part"), F.to_json(F.struct(*fields), JSON_OPTIONS).alias("json")
+    )
+
+
+def rolling_document(
+    funnel: DataFrame, campaigns: DataFrame, spend: DataFrame, as_of: dt.date, generated_at: str, window_days: int = 30
+) -> DataFrame:
+    """The rolling document: one row, the window that ends ``as_of``."""
     summary = _summary(funnel.withColumn("_k", F.lit(1)), ["_k"], True)
     lists = _campaign_lists(campaigns.withColumn("_k", F.lit(1)), ["_k"], True)
     spent = _spend_map(spend.withColumn("_k", F.lit(1)), ["_k"])
     doc = summary.join(lists, "_k", "full").join(spent, "_k", "full")
-    return doc.select(
-        F.lit("rolling").alias("document"),
-        F.to_json(
-            F.struct(
-                F.lit(generated_at).alias("generated_at"),
-                F.lit(window_days).alias("window_days"),
-                "summary",
-                "campaigns",
-                F.col("spend").alias("spend_last30"),
-            ),
-            JSON_OPTIONS,
-        ).alias("json"),
-    )
+    times = [F.lit(generated_at).alias("generated_at"), F.lit(window_days).alias("window_days")]
+    fields = [*times, F.col("summary"), F.col("campaigns"), F.col("spend").alias("spend_last30")]
+    return _document("rolling", doc, F.lit(str(as_of)), fields)
 
 
 def monthly_document(
     funnel: DataFrame, campaigns: DataFrame, spend: DataFrame, months: DataFrame, as_of: dt.date, generated_at: str
 ) -> DataFrame:
-    """The monthly document as one (document, json) row."""
+    """The monthly document, one row per month; the row of ``as_of``'s month names it as the current one."""
     label = F.date_format("month", "yyyy-MM")
     summary = _summary(funnel.withColumn("m", label), ["m"], False)
     lists = _campaign_lists(campaigns.withColumn("m", label), ["m"], False)
     spent = _spend_map(spend.withColumn("m", label), ["m"])
-    per_month = summary.join(lists, "m", "full").join(spent, "m", "full").withColumn("_k", F.lit(1))
-    nested = per_month.groupBy("_k").agg(
-        F.map_from_entries(F.collect_list(F.struct("m", "summary"))).alias("monthly_summary"),
-        F.map_from_entries(F.collect_list(F.struct("m", "campaigns"))).alias("monthly_campaigns"),
-        F.map_from_entries(F.collect_list(F.struct("m", "spend"))).alias("spend_by_month"),
-    )
     current = months.where(F.col("month") == F.lit(as_of.replace(day=1))).select(
-        F.date_format("month", "yyyy-MM").alias("current_month"),
+        label.alias("m"),
+        label.alias("current_month"),
         F.col("run_date").cast("string").alias("current_month_through"),
         F.col("data_through").cast("string").alias("current_month_data_through"),
-        F.lit(1).alias("_k"),
-    )
-    doc = nested.join(current, "_k", "left")
-    return doc.select(
-        F.lit("monthly").alias("document"),
-        F.to_json(
-            F.struct(
-                "monthly_summary",
-                "monthly_campaigns",
-                "spend_by_month",
-                "current_month",
-                "current_month_through",
-                "current_month_data_through",
-                F.lit(generated_at).alias("generated_at"),
-            ),
-            JSON_OPTIONS,
-        ).alias("json"),
     )
+    doc = summary.join(lists, "m", "full").join(spent, "m", "full").join(current, "m", "left")
+    fields = [
+        _one("m", "summary").alias("monthly_summary"),
+        _one("m", "campaigns").alias("monthly_campaigns"),
+        _one("m", "spend").alias("spend_by_month"),
+        *[F.col(c) for c in ("current_month", "current_month_through", "current_month_data_through")],
+        F.lit(generated_at).alias("generated_at"),
+    ]
+    return _document("monthly", doc, F.col("m"), fields)
 
 
-def daily_document(funnel: DataFrame, spend: DataFrame, marks: DataFrame, generated_at: str) -> DataFrame:
-    """The daily document as one (document, json) row."""
+def daily_document(funnel: DataFrame, spend: DataFrame, history_start: dt.date | None, generated_at: str) -> DataFrame:
+    """The daily document, one row per day; ``last_day`` is the row's own day if it has traffic."""
     day = F.col("date").cast("string")
-    summary = _summary(funnel.withColumn("d", day), ["d"], False).withColumn("_k", F.lit(1))
-    spent = _spend_map(spend.withColumn("d", day), ["d"]).withColumn("_k", F.lit(1))
-    nested_summary = summary.groupBy("_k").agg(
-        F.map_from_entries(F.collect_list(F.struct("d", "summary"))).alias("daily_summary")
-    )
-    nested_spend = spent.groupBy("_k").agg(F.map_from_entries(F.collect_list(F.struct("d", "spend"))).alias("spend_by_day"))
-    mark = marks.select(
-        F.col("last_day").cast("string").alias("last_day"),
-        F.col("history_start").cast("string").alias("history_start"),
-        F.lit(1).alias("_k"),
-    )
-    doc = nested_summary.join(nested_spend, "_k", "full").join(mark, "_k", "left")
-    return doc.select(
-        F.lit("daily").alias("document"),
-        F.to_json(
-            F.struct(
-                "daily_summary", "spend_by_day", "last_day", "history_start", F.lit(generated_at).alias("generated_at")
-            ),
-            JSON_OPTIONS,
-        ).alias("json"),
-    )
+    doc = _summary(funnel.withColumn("d", day), ["d"], False).join(_spend_map(spend.withColumn("d", day), ["d"]), "d", "full")
+    fields = [
+        _one("d", "summary").alias("daily_summary"),
+        _one("d", "spend").alias("spend_by_day"),
+        F.when(F.col("summary").isNotNull(), F.col("d")).alias("last_day"),
+        F.lit(None if history_start is None else str(history_start)).cast("string").alias("history_start"),
+        F.lit(generated_at).alias("generated_at"),
+    ]
+    return _document("daily", doc, F.col("d"), fields)
 
 
 def segment_document(entries: DataFrame, segments_rows: DataFrame, grand_total: DataFrame) -> DataFrame:
-    """The segment document (one entry per vertical) as one (document, json) row."""
+    """The segment document, one row per vertical with its latest week."""
     rows = segments_rows.groupBy("vertical").agg(
         F.transform(
             F.array_sort(
@@ -196,62 +177,48 @@ def segment_document(entries: DataFrame, segments_rows: DataFrame, grand_total:
         ).alias("segments")
     )
     total = grand_total.select("vertical", F.struct(*[c for c in grand_total.columns if c != "vertical"]).alias("grand_total"))
-    per_vertical = entries.join(rows, "vertical", "left").join(total, "vertical", "left")
-    doc = per_vertical.agg(
-        F.map_from_entries(
-            F.collect_list(
-                F.struct(
-                    "vertical",
-                    F.struct(
-                        F.col("week_ending").cast("string").alias("week_ending"),
-                        F.date_format("generated_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("generated_at"),
-                        "segments",
-                        "grand_total",
-                    ),
-                )
-            )
-        ).alias("doc")
+    entry = F.struct(
+        F.col("week_ending").cast("string").alias("week_ending"),
+        F.date_format("generated_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("generated_at"),
+        "segments",
+        "grand_total",
+    )
+    doc = entries.join(rows, "vertical", "left").join(total, "vertical", "left")
+    return doc.select(
+        F.lit("segments").alias("document"),
+        F.col("vertical").alias("part"),
+        F.to_json(F.create_map("vertical", entry), JSON_OPTIONS).alias("json"),
     )
-    return doc.select(F.lit("segments").alias("document"), F.to_json("doc", JSON_OPTIONS).alias("json"))
 
 
 def export_documents(store: ResultStore, as_of: dt.date, generated_at: str) -> DataFrame:
-    """(document, json) rows for every result kind the store holds."""
-    parts = []
+    """(document, part, json) rows for every result kind the store holds."""
+
+    def tables(kind: str, *names: str) -> list[DataFrame]:
+        return [store.read(kind, name) for name in names]
+
+    parts = [store.spark.createDataFrame([], "document string, part string, json string")]
     if store.latest_version("rolling") is not None:
-        parts.append(
-            rolling_document(
-                store.read("rolling", "funnel"), store.read("rolling", "campaigns"), store.read("rolling", "spend"), generated_at
-            )
-        )
+        parts.append(rolling_document(*tables("rolling", "funnel", "campaigns", "spend"), as_of, generated_at))
     if store.latest_version("monthly") is not None:
-        parts.append(
-            monthly_document(
-                store.read("monthly", "funnel"),
-                store.read("monthly", "campaigns"),
-                store.read("monthly", "spend"),
-                store.read("monthly", "months"),
-                as_of,
-                generated_at,
-            )
-        )
+        parts.append(monthly_document(*tables("monthly", "funnel", "campaigns", "spend", "months"), as_of, generated_at))
     if store.latest_version("daily") is not None:
-        parts.append(daily_document(store.read("daily", "funnel"), store.read("daily", "spend"), store.read("daily", "marks"), generated_at))
+        marks = store.read("daily", "marks").first()
+        parts.append(daily_document(*tables("daily", "funnel", "spend"), marks and marks["history_start"], generated_at))
     if store.latest_version("segments") is not None:
-        parts.append(
-            segment_document(store.read("segments", "entries"), store.read("segments", "segments"), store.read("segments", "grand_total"))
-        )
-    if not parts:
-        return store.spark.createDataFrame([], "document string, json string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        parts.append(segment_document(*tables("segments", "entries", "segments", "grand_total")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_documents(documents: DataFrame, folder: str) -> None:
-    """Write each document as ``<folder>/<document>/part-*.txt`` holding one JSON line."""
-    documents.write.mode("overwrite").partitionBy("document").text(folder)
+    """Write each row as a file of its own, ``<folder>/document=<name>/part=<part>/part-*.txt``."""
+    documents.write.mode("overwrite").partitionBy("document", "part").text(folder)
+
+
+def written_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The (document, part, json) rows that ``write_documents`` left in ``folder``."""
+    rows = spark.read.schema("value string, document string, part string").text(folder)
+    return rows.select("document", "part", F.col("value").alias("json"))
 
 
 # ---------------------------------------------------------------- import
@@ -339,9 +306,9 @@ def import_daily(spark: SparkSession, path: str) -> dict[str, DataFrame]:
         .select(F.col("date").cast("date").alias("date"), F.explode("campaigns").alias("campaign", "s"))
         .select("date", _unkey("campaign"), F.col("s.lead").alias("lead"), F.col("s.spend").alias("spend"))
     )
-    marks = doc.select(
-        F.col("last_day").cast("date").alias("last_day"), F.col("history_start").cast("date").alias("history_start")
-    )
+    marks = doc.agg(
+        F.max("last_day").cast("date").alias("last_day"), F.min("history_start").cast("date").alias("history_start")
+    ).where("last_day IS NOT NULL OR history_start IS NOT NULL")
     return {"funnel": funnel, "spend": spend, "marks": marks}
 
 

@@ -66,6 +66,12 @@ class AuditTables:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def optional(self, name: str) -> DataFrame:
+        """Table ``name``, or an empty one where the folder lacks it."""
+        if _exists(self.spark, table_path(self.root, name, self.spark)):
+            return self.table(name)
+        return self.spark.createDataFrame([], INPUT_SCHEMAS[name])
+
     @property
     def visits(self) -> DataFrame:
         return self.table("visits")

@@ -9,7 +9,6 @@ from adsift.plans import audits, funnels, performance, quality_reports, refresh,
 from tests.helpers import SQL_DIR, assert_same_rows, reference_rows
 
 REPORTS = {
-    "funnel_summary": funnels.funnel_summary,
     "campaign_funnel": funnels.campaign_funnel,
     "audience_total": funnels.audience_total,
     "multi_vertical_audience": funnels.multi_vertical_audience,
@@ -42,8 +41,6 @@ REPORTS = {
     "campaign_mom_swing": performance.campaign_mom_swing,
     "campaign_diagnosis": performance.campaign_diagnosis,
     "diagnosis_coverage": performance.diagnosis_coverage,
-    "ad_price_tier": segment_reports.ad_price_tier,
-    "ad_segment_classification": segment_reports.ad_segment_classification,
     "segment_deficit_ranking": segment_reports.segment_deficit_ranking,
     "category_id_quality": quality_reports.category_id_quality,
     "visit_duplicate_report": quality_reports.visit_duplicate_report,

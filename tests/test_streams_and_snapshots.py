@@ -164,3 +164,43 @@ def test_spend_keys_tell_no_name_from_the_name_null(spark):
     keys = rows.select(snapshots._key("campaign").alias("campaign"))
     assert len({r[0] for r in keys.collect()}) == len(names)
     assert [r[0] for r in keys.select(snapshots._unkey("campaign")).collect()] == names
+
+
+def test_a_batch_opens_only_the_dates_it_touches(spark, sf001, scratch):
+    visits = read_table(spark, sf001, "visits")
+    dim = read_table(spark, sf001, "category_dim")
+    landing, work = f"{scratch}/landing", f"{scratch}/work"
+    visits.where("date = '2026-03-02'").write.parquet(f"{landing}/a")
+    daily.daily_funnel_stream(spark, landing, dim, work)
+    # A file that no reader could open lies among the rollups of an earlier date.
+    with open(f"{work}/clients/date=2026-03-02/batch=0/part-broken.parquet", "w") as broken:
+        broken.write("not a Parquet file")
+    visits.where("date = '2026-03-03'").write.parquet(f"{landing}/b")
+    result = daily.daily_funnel_stream(spark, landing, dim, work)
+    assert same(result, funnels.daily_funnel(spark, sf001, "2026-03-02", "2026-03-03"))
+
+
+def test_documents_are_written_by_period_and_merge_into_one(spark, sf001, scratch):
+    config = AuditConfig(min_dau=5)
+    rows = snapshot_jobs.snapshot_export(spark, sf001, f"{scratch}/parts", config=config).collect()
+    days = {str(r.date) for r in funnels.daily_funnel(spark, sf001).collect()}
+    assert days <= {r.part for r in rows if r.document == "daily"}
+    assert sorted(r.part for r in rows if r.document == "monthly") == [f"2026-{m:02d}" for m in range(1, 9)]
+    assert len({(r.document, r.part) for r in rows}) == len(rows)
+    # An earlier system writes each document in one piece, over several lines.
+    os.makedirs(f"{scratch}/whole")
+    for name in ("monthly", "daily"):
+        whole = {}
+        for part in (json.loads(r.json) for r in rows if r.document == name):
+            assert all(len(value) == 1 for value in part.values() if isinstance(value, dict))
+            for key, value in part.items():
+                if isinstance(value, dict):
+                    whole.setdefault(key, {}).update(value)
+                elif value is not None:
+                    whole[key] = max(whole.get(key, value), value)
+        with open(f"{scratch}/whole/{name}.json", "w") as file:
+            json.dump(whole, file, indent=1)
+        read = snapshots.TABLE_READERS[name]
+        one, parts = read(spark, f"{scratch}/whole/{name}.json"), read(spark, f"{scratch}/parts/document={name}")
+        for table in one:
+            assert same(one[table], parts[table]), table
