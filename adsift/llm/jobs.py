@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsift.llm import chat, copies, language, lm, packing, quality, rules, samples, similar, subwords, toxicity
+from adsift.llm import chat, copies, language, lm, packing, pages, quality, rules, samples, similar, subwords, toxicity
 from adsift.session import ensure_checkpoint_dir
 
 #: Labelled texts per class that a classifier is fitted on.
@@ -116,6 +116,12 @@ def document_similarity(spark: SparkSession, folder: str) -> DataFrame:
     return similar.similar_texts(_table(spark, folder, "documents"))
 
 
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = _table(spark, folder, "pages").select("page_id", "url", pages.main_text(F.col("html")).alias("text"))
+    return found.select("*", F.length("text").cast("long").alias("n_chars"))
+
+
 def document_subwords(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's subword ids under merge dropout, and whether they decode to its text."""
     key = F.xxhash64("doc_id")
