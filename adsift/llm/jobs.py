@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsift.llm import alignment, chat, copies, language, lm, packing, pages, quality, rules, samples, similar, subwords, toxicity
+from adsift.llm import alignment, chat, copies, language, lm, packing, pages, phrases, quality, rules, samples, similar, subwords, toxicity
 from adsift.session import ensure_checkpoint_dir
 
 #: Labelled texts per class that a classifier is fitted on.
@@ -122,6 +122,12 @@ def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
     return alignment.align_tokens(_table(spark, folder, "documents"))
 
 
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    ensure_checkpoint_dir(spark)
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     found = _table(spark, folder, "pages").select("page_id", "url", pages.main_text(F.col("html")).alias("text"))
