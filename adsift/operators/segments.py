@@ -134,6 +134,11 @@ def _lookup(column: str, mapping: dict) -> F.Column:
     return expr
 
 
+def region(city: str) -> F.Column:
+    """The region of a city name (exact text); ``other`` for any that is not listed."""
+    return F.coalesce(_lookup(city, REGIONS), F.lit("other"))
+
+
 def ad_segments(priced: DataFrame, primary_ads: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Listings with domain, category name, region, tier and segment key.
 
@@ -148,12 +153,11 @@ def ad_segments(priced: DataFrame, primary_ads: DataFrame, carried: Sequence[str
         .when(F.col("ad_type") == "sell", F.lit("secondary_sale"))
         .when(F.col("ad_type") == "let", F.lit("rental"))
     )
-    region = F.coalesce(_lookup("city_name", REGIONS), F.lit("other"))
     classified = marked.select(
         "ad_id",
         domain.alias("domain"),
         _lookup("category", CATEGORY_NAMES).alias("category_name"),
-        region.alias("region"),
+        region("city_name").alias("region"),
         "tier",
         *carried,
     )

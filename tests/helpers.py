@@ -14,7 +14,7 @@ import adsift.plans
 SQL_DIR = Path(adsift.plans.__file__).parent
 TABLES = (
     "visits category_dim spend_daily leads ads price_tiers legacy_price_tiers primary_ads "
-    "segment_effectiveness goals business_plan prior_saves"
+    "segment_effectiveness goals business_plan prior_saves landing_pages"
 ).split()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from adsift.plans import audits, funnels, performance, quality_reports, refresh, segment_reports, spending
+from adsift.plans import acquisition, audits, cleaning, funnels, market, performance, quality_reports, refresh, segment_reports, spending
 from tests.helpers import SQL_DIR, assert_same_rows, reference_rows
 
 REPORTS = {
@@ -52,6 +52,11 @@ REPORTS = {
     "publish_gates": refresh.publish_gates,
     "weekly_funnel": funnels.weekly_funnel,
     "spend_coverage": audits.spend_coverage,
+    "landing_page_performance": acquisition.landing_page_performance,
+    "campaign_acquisition": acquisition.campaign_acquisition,
+    "campaign_audience_overlap": acquisition.campaign_audience_overlap,
+    "visit_cleaning": cleaning.visit_cleaning,
+    "vertical_segment_demand": market.vertical_segment_demand,
 }
 
 
