@@ -19,8 +19,9 @@ def campaign_assisted_leads(
     A campaign assists a lead when the client had a paid session of it in the
     ``window_days`` before the lead or on its day. ``credit`` splits every lead evenly among its
     campaigns. Leads and sessions are reduced to one row per client and day
-    (and campaign) before they meet, so a client shared by many people costs a
-    row per day, not one per event.
+    (and campaign) before they meet, and meet only within neighbouring stretches of
+    ``window_days`` + 1 days. A client shared by many people so costs a row per day, not one per
+    event, and is spread over tasks by date.
     """
     tables = AuditTables(spark, root)
     known = F.col("client_id").isNotNull()
@@ -30,7 +31,10 @@ def campaign_assisted_leads(
     lead_days = leads.groupBy("client_id", "date").agg(F.count("*").alias("n"))
     campaign_days = paid.select("client_id", "campaign", F.col("date").alias("seen")).distinct()
     near = F.col("seen").between(F.date_sub("date", window_days), F.col("date"))
-    assists = lead_days.join(campaign_days, "client_id").where(near).select("client_id", "date", "n", "campaign").distinct()
+    stretch = lambda day: F.floor(F.unix_date(day) / (window_days + 1))
+    lead_days = lead_days.withColumn("stretch", F.explode(F.array(stretch(F.col("date")), stretch(F.col("date")) - 1)))
+    campaign_days = campaign_days.withColumn("stretch", stretch(F.col("seen")))
+    assists = lead_days.join(campaign_days, ["client_id", "stretch"]).where(near).select("client_id", "date", "n", "campaign").distinct()
     rivals = F.count("*").over(Window.partitionBy("client_id", "date"))
     totals = assists.withColumn("rivals", rivals).groupBy("campaign").agg(
         F.sum("n").alias("assisted_leads"),
