@@ -22,6 +22,8 @@ PLACEHOLDERS = {"image": "<|image|>", "audio": "<|audio|>", "document": "<|docum
 #: Strings that a text may not contain as they are. ``<|`` covers all markers above.
 CONTROL_STRINGS = ("<|", "<s>", "</s>", "[INST]", "[/INST]")
 _ESCAPE = "␛"
+#: Stands between two text parts, so that they never form a marker together. It reads back as nothing.
+_SEAM = f"{_ESCAPE}{len(CONTROL_STRINGS) + 1}"
 
 PART = "struct<kind: string, text: string, ref: string, width: int, height: int, seconds: double, pages: int>"
 
@@ -48,7 +50,7 @@ def unescape(text: Column) -> Column:
     """The original of an escaped text."""
     for code, control in enumerate(CONTROL_STRINGS, 1):
         text = F.replace(text, F.lit(f"{_ESCAPE}{code}"), F.lit(control))
-    return F.replace(text, F.lit(f"{_ESCAPE}0"), F.lit(_ESCAPE))
+    return F.replace(F.replace(text, F.lit(_SEAM), F.lit("")), F.lit(f"{_ESCAPE}0"), F.lit(_ESCAPE))
 
 
 def text_part(text: Column) -> Column:
@@ -65,6 +67,17 @@ def _rendered(part: Column) -> Column:
     return F.when(_is_text(part), escape(part["text"])).otherwise(placeholder)
 
 
+def _body(parts: Column) -> Column:
+    """All parts of a message in one string."""
+
+    def rendered(part: Column, at: Column) -> Column:
+        before = F.get(parts, at - 1)
+        follows_text = (at > 0) & _is_text(part) & _is_text(before)
+        return F.concat(F.when(follows_text, F.lit(_SEAM)).otherwise(F.lit("")), _rendered(part))
+
+    return F.array_join(F.transform(parts, rendered), "")
+
+
 def _is_text(part: Column) -> Column:
     return F.coalesce(part["kind"], F.lit("text")) == "text"
 
@@ -103,7 +116,7 @@ def format_conversations(
         "turn",
         header.alias("header"),
         F.coalesce(F.col("role") == loss_role, F.lit(False)).alias("in_loss"),
-        F.array_join(F.transform(parts, _rendered), "").alias("body"),
+        _body(parts).alias("body"),
         F.transform(F.filter(parts, lambda p: ~_is_text(p)), lambda p: _attachment(p, costs)).alias("attachments"),
     )
     # Offsets come from a running sum, so a long conversation costs one pass.

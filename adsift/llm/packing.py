@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 _CACHE_ENTRIES = 1_200_000
+#: Longer words (in bytes) seldom come up again and would fill the memory.
+_LONGEST_KNOWN = 40
 #: Between a letter and a mark. A blank put there changes no ids, and makes words come up again.
 _WORD_END = re.compile(rb"(?<=[a-z])(?=[!-&(-/:-@\[-`{-~])")
 
@@ -59,7 +61,11 @@ class WordTokenizer:
         found = self._tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
         for word, encoding in zip(new, found):
             known[word] = array("I", encoding.ids).tobytes()
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        found = [b"".join(map(known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > _LONGEST_KNOWN:
+                del known[word]
+        return found
 
 
 @lru_cache(maxsize=1)

@@ -3,8 +3,8 @@
 One pass measures every text. Mergeable KLL quantile sketches of the measures,
 one per language and source, are merged upwards per language, and a fence
 beyond the upper quartile replaces a fixed cutoff: a text is rejected only where it
-stands far outside its own group. Groups too small to judge use their
-language's fence.
+stands far outside its own group. A group's quartiles are blended with those of its
+language, which weigh less the more texts the group has.
 """
 
 from __future__ import annotations
@@ -70,14 +70,15 @@ def _ratios() -> dict[str, Column]:
     }
 
 
-def quality_rules(docs: DataFrame, min_group: int = 200, reach: float = 6.0) -> DataFrame:
+def quality_rules(docs: DataFrame, language_weight: int = 200, reach: float = 6.0) -> DataFrame:
     """Measures and verdict of every row of ``docs`` (``doc_id, text, lang, source``).
 
     Adds ``n_words`` and the other measures, ``base_failed`` (under 10 words, or over a
     fifth of the words repeated) and ``kept``. A ratio fails where it exceeds the upper
     quartile q3 of its language and source by more than ``reach * (q3 - q1)`` and more than
-    ``MARGIN``. Groups of fewer than ``min_group`` texts use the quartiles of their language. Null languages and sources are groups of their own. Rows are never
-    merged, so a repeated id is judged each time it occurs.
+    ``MARGIN``. Both quartiles are averages of the group's own and its language's, where the
+    language counts like ``language_weight`` texts. Null languages and sources are groups of
+    their own. Rows are never merged, so a repeated id is judged each time it occurs.
     """
     measured = docs.select("doc_id", "lang", "source", text_measures("text").alias("m"))
     # Both the sketches and the verdict need the measures; the short rows are
@@ -91,8 +92,11 @@ def quality_rules(docs: DataFrame, min_group: int = 200, reach: float = 6.0) ->
     by_language = by_group.groupBy("lang").agg(*[F.kll_merge_agg_double(name).alias(f"{name}_all") for name in ratios])
 
     def fence(name: str) -> Column:
-        sketch = F.when(F.col("n") >= min_group, F.col(name)).otherwise(F.col(f"{name}_all"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        def quartile(q: float) -> Column:
+            own, general = (F.kll_sketch_get_quantile_double(F.col(c), F.lit(q)) for c in (name, f"{name}_all"))
+            return (F.col("n") * own + language_weight * general) / (F.col("n") + language_weight)
+
+        low, high = quartile(0.25), quartile(0.75)
         return high + F.greatest(reach * (high - low), F.lit(MARGIN))
 
     thresholds = (

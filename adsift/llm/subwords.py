@@ -30,6 +30,8 @@ _CHUNKS = re.compile(r"\n| *[^ \n]+| +")
 _CACHE_ENTRIES = 1_200_000
 #: Longer chunks seldom meet the same skips twice, so their segmentations are not kept.
 SHORT = 12
+#: Without dropout every chunk has one segmentation; those up to this length are kept.
+LONGEST_KNOWN = 40
 _NEVER = 1 << 60
 
 
@@ -155,7 +157,7 @@ class Subwords:
         if len(known) > _CACHE_ENTRIES:
             known.clear()
         gaps = _gaps(dropout, seed, key)
-        left, longest, found = next(gaps), SHORT if dropout else len(text) + 1, []
+        left, longest, found = next(gaps), SHORT if dropout else LONGEST_KNOWN, []
         for chunk in _CHUNKS.findall(" " + text):
             usual = known.get(chunk)
             if usual and left >= usual[1]:

@@ -85,7 +85,7 @@ def brute_measures(text):
 
 def test_rules_measure_like_brute_force_and_keep_normal_texts(spark):
     rows = documents(120) + [(500 + k, "### " * 40 + sentence(random.Random(k), 40), "aa", "s1", 0, "", "") for k in range(3)]
-    found = rules.quality_rules(spark.createDataFrame(rows, SCHEMA), min_group=20).collect()
+    found = rules.quality_rules(spark.createDataFrame(rows, SCHEMA), language_weight=20).collect()
     expected = sorted((str(row[0]), *brute_measures(row[1])) for row in rows)
     assert sorted((str(r.doc_id), *(r[name] for name in rules.MEASURES)) for r in found) == expected
     for r in found:
@@ -102,13 +102,30 @@ def test_rules_reject_outliers_of_their_own_group(spark):
     rows = [(k, text(k, 0), "aa", "plain") for k in range(60)] + [(100 + k, text(k, 20 + k % 5), "aa", "code") for k in range(60)]
     phrase = sentence(random.Random(7), 5)
     rows += [(200, text(200, 22), "aa", "plain"), (201, f"{phrase} {text(201, 0)} {phrase}", "aa", "plain")]
-    found = rules.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), min_group=20)
+    found = rules.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), language_weight=1)
     found = {r.doc_id: r for r in found.collect()}
     assert not found[200].base_failed and not found[200].kept
     assert not found[201].base_failed and not found[201].kept  # a seventh of its words, where others repeat none
     assert all(r.kept for k, r in found.items() if k < 200)
 
 
+@pytest.mark.parametrize("size", [5, 199, 200, 201])
+def test_rule_thresholds_equal_exact_quartiles(spark, size):
+    def text(k, marks):
+        return sentence(random.Random(k), 60).replace(" ", "# ", marks)
+
+    rows = [(k, text(k, k % 7), "aa", "small") for k in range(size)] + [(1000 + k, text(k, 3 * (k % 3)), "aa", "large") for k in range(400)]
+    rows += [(2000 + marks, text(marks, marks), "aa", "small") for marks in range(8, 50)]
+    found = rules.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    ratio = {r.doc_id: r.n_symbols / r.word_chars for r in found}
+    own = [ratio[row[0]] for row in rows if row[3] == "small"]
+    quartiles = [(len(own) * np.quantile(own, q) + 200 * np.quantile(list(ratio.values()), q)) / (len(own) + 200) for q in (0.25, 0.75)]
+    cut = quartiles[1] + max(6 * (quartiles[1] - quartiles[0]), rules.MARGIN)
+    for r in found:
+        if r.doc_id < 1000 or r.doc_id >= 2000:
+            assert r.base_failed or r.kept == (ratio[r.doc_id] <= cut) or abs(ratio[r.doc_id] - cut) < 0.15 * cut
+
+
 def test_sample_is_bounded_and_keeps_to_its_fold(spark):
     docs = spark.createDataFrame([(k, f"text {k}") for k in range(300)], "doc_id long, text string")
     labels = spark.createDataFrame([(k, k % 2) for k in range(300)] + [(None, 1), (5, None)], "doc_id long, toxic int")
