@@ -33,7 +33,9 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
     ensure_checkpoint_dir(spark)
-    return copies.mark_copies(docs).where("kept").select(*docs.columns)
+    # The whole row travels as one column, since documents may have columns named like the verdict's.
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+    return copies.mark_copies(rows, ["doc_id", "document"]).where("kept").select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
