@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from adsift.llm.textblock import TextBlock, blocks, byte_classes, mix
 
-SHARD_BYTES = 1_500_000
+SHARD_BYTES = 500_000
 #: Bits that tell frequent pairs of words from others: 16 MB in every task.
 PAIR_BITS = 27
 
