@@ -16,7 +16,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain, repeat
+from itertools import chain, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,25 +24,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from adsift.llm.textblock import mix
+
 _SPACE = "▁"
 #: No piece of the vocabulary joins text across the start of such a chunk.
 _CHUNKS = re.compile(r"\n| *[^ \n]+| +")
 _CACHE_ENTRIES = 1_200_000
-#: Longer chunks seldom meet the same skips twice, so their segmentations are not kept.
+#: Longer chunks seldom meet the same skips twice, so only their usual segmentation is kept.
 SHORT = 12
-#: Without dropout every chunk has one segmentation; those up to this length are kept.
+#: Nothing is kept of chunks beyond this length.
 LONGEST_KNOWN = 40
 _NEVER = 1 << 60
+_MASK = (1 << 64) - 1
+_PLACES = np.arange(1, 257, dtype=np.uint64)
 
 
 def _gaps(dropout: float, seed: int, key: int) -> Iterator[int]:
-    """How many candidates are merged before each one that is skipped, without end."""
+    """How many candidates are merged before each one that is skipped, without end.
+
+    The numbers come from a hash of the candidate's place under ``seed`` and ``key``.
+    """
     if not dropout:
-        yield from repeat(_NEVER)
-    # This generator's numbers are the same in every version of numpy.
-    draws = np.random.RandomState([part & 0xFFFFFFFF for part in (seed, key, key >> 32)])
-    while True:
-        yield from (draws.geometric(dropout, 256) - 1).tolist()
+        return repeat(_NEVER)
+    start = mix(mix(np.array([seed & _MASK], np.uint64)) + np.uint64(key & _MASK))
+    scale = 1 / np.log1p(-dropout)
+
+    def drawn(turn: int) -> list[int]:
+        hashed = mix(start + _PLACES + np.uint64(turn * len(_PLACES)))
+        return (np.log(((hashed >> np.uint64(11)) + 1.0) * 2.0**-53) * scale).astype(np.int64).tolist()
+
+    return chain.from_iterable(map(drawn, count()))
 
 
 class Subwords:
@@ -66,16 +77,22 @@ class Subwords:
                 self._ids[text] = number
                 self._order[text] = round(-model.get_score(number))
                 self._pieces.append(text.encode())
-        self._known: dict[str | tuple[str | int, ...], tuple[bytes, int]] = {}
+        self._known: dict[str | tuple[str | int, ...], tuple[bytes, int, bytes]] = {}
 
-    def _merged(self, chunk: str, left: int, gaps: Iterator[int]) -> tuple[list[str], int, int]:
+    def _merged(self, chunk: str, left: int, gaps: Iterator[int], usual: bytes, places: list[int]) -> tuple[list[str], int, int]:
         """The pieces of a word-sized chunk after working through its agenda of merges.
 
         ``left`` candidates are merged before one is skipped, then as many as ``gaps`` says
         next. What is left of the last gap and the number of skips are returned too. The agenda
         is a plain list, which is fastest for a few characters.
+
+        ``usual`` has the places of the chunk's merges without a skip, as far as known: up to the
+        first skip they are repeated without an agenda. ``places`` receives those of all others.
         """
         parts, order, skipped = list(chunk), self._order.get, 0
+        for at in usual[:left]:
+            parts[at] += parts.pop(at + 1)
+        left -= min(left, len(usual))
         agenda = [order(a + b, _NEVER) for a, b in zip(parts, parts[1:])]
         while agenda and (rank := min(agenda)) != _NEVER:
             at = agenda.index(rank)
@@ -84,6 +101,7 @@ class Subwords:
                 left, skipped = next(gaps), skipped + 1
                 continue
             left -= 1
+            places.append(at)
             parts[at] += parts.pop(at + 1)
             del agenda[at]
             if at < len(agenda):
@@ -123,30 +141,35 @@ class Subwords:
                     heappush(agenda, (rank, before, longer))
         return [part for part in parts if part], left, skipped
 
-    def _chunk_ids(self, chunk: str, left: int, gaps: Iterator[int]) -> tuple[bytes, int, int]:
-        parts, left, skipped = (self._merged if len(chunk) <= 64 else self._merged_long)(chunk, left, gaps)
+    def _ids_of(self, parts: list[str]) -> bytes:
         ids = list(map(self._ids.get, parts))
         if None in ids:
             ids = [i for part, own in zip(parts, ids) for i in ([self._bytes[b] for b in part.encode()] if own is None else [own])]
-        return array("i", ids).tobytes(), left, skipped
+        return array("i", ids).tobytes()
 
     def _known_ids(self, chunk: str, left: int, gaps: Iterator[int]) -> tuple[bytes, int]:
-        """``_chunk_ids``, looked up by the gaps between the chunk's skips where these were met before.
+        """The ids of a chunk, looked up by the gaps between its skips where these were met before.
 
-        Kept with the ids is the number of merges after the last skip.
+        Kept with the ids are the number of merges after the last skip and, for the segmentation
+        without skips, the places of its merges. What is left of the last gap is returned too.
         """
         known, path = self._known, (chunk,)
-        found = known.get(chunk)
-        while found and left < found[1]:
-            path += (left,)
-            left = next(gaps)
-            found = known.get(path)
-        if found:
-            return found[0], left - found[1]
+        found = usual = known.get(chunk)
+        if len(chunk) <= SHORT:
+            while found and left < found[1]:
+                path += (left,)
+                left = next(gaps)
+                found = known.get(path)
+            if found:
+                return found[0], left - found[1]
         first, *others = *path[1:], left
-        ids, rest, skipped = self._chunk_ids(chunk, first, chain(others, gaps))
-        if skipped == len(others):
-            known[path if others else chunk] = ids, left - rest
+        places: list[int] = []
+        parts, rest, skipped = self._merged(chunk, first, chain(others, gaps), usual[2] if usual else b"", places)
+        ids = self._ids_of(parts)
+        if not skipped:
+            known[chunk] = ids, left - rest, bytes(places)
+        elif skipped == len(others) and len(chunk) <= SHORT:
+            known[path] = ids, left - rest, b""
         return ids, rest
 
     def encode(self, text: str, dropout: float = 0.0, seed: int = 0, key: int = 0) -> np.ndarray:
@@ -157,15 +180,16 @@ class Subwords:
         if len(known) > _CACHE_ENTRIES:
             known.clear()
         gaps = _gaps(dropout, seed, key)
-        left, longest, found = next(gaps), SHORT if dropout else LONGEST_KNOWN, []
+        left, found = next(gaps), []
         for chunk in _CHUNKS.findall(" " + text):
             usual = known.get(chunk)
             if usual and left >= usual[1]:
                 ids, left = usual[0], left - usual[1]
-            elif len(chunk) <= longest:
+            elif len(chunk) <= LONGEST_KNOWN:
                 ids, left = self._known_ids(chunk, left, gaps)
             else:
-                ids, left, _ = self._chunk_ids(chunk, left, gaps)
+                parts, left, _ = self._merged_long(chunk, left, gaps)
+                ids = self._ids_of(parts)
             found.append(ids)
         return np.frombuffer(b"".join(found), np.int32)
 
