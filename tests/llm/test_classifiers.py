@@ -65,11 +65,22 @@ def test_language_keeps_small_registers_but_not_mislabelled_texts(spark):
     rows += [(400 + k, register(), "aa") for k in range(14)] + [(500 + k, sentence(rng, 60, "aa"), "bb") for k in range(14)]
     model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     new = [register() for _ in range(20)] + [sentence(rng, 60) for _ in range(20)]
-    found, _, distance = language.identify_texts(pa.array(new), model)
+    found, _, distance, _ = language.identify_texts(pa.array(new), model)
     assert found == ["aa"] * 40
     assert distance[:20].max() < 0.6
 
 
+def test_texts_of_an_unlearnt_language_are_rejected_at_any_length(spark):
+    rng = random.Random(6)
+    rows = [(k, sentence(rng, rng.randint(30, 300), "bb" if k % 2 else "aa"), "bb" if k % 2 else "aa") for k in range(600)]
+    model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    sizes = [40, 400, 4_000] * 8
+    known = pa.array([sentence(rng, n, "aa") for n in sizes])
+    other = pa.array([" ".join("".join(rng.choices("qwxyzjkvf", k=6)) for _ in range(n)) for n in sizes])  # stands for a third language
+    assert language.identify_texts(known, model)[3].mean() < 0.1
+    assert language.identify_texts(other, model)[3].all()
+
+
 def brute_measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     seen, copies = set(), 0
