@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsift.llm.textblock import LETTERS_AND_SYMBOLS, TextBlock, blocks
+from adsift.llm.textblock import BLOCK_BYTES, LETTERS_AND_SYMBOLS, SMALL_BLOCK_BYTES, TextBlock, blocks
 
 BUCKET_BITS = 13
 WIDTH = 32
@@ -74,13 +74,13 @@ def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
     return unit / np.maximum(np.linalg.norm(unit, axis=1, keepdims=True), 1e-9)
 
 
-def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
+def pooled(texts: pa.Array, vectors: np.ndarray, block_bytes: int = BLOCK_BYTES) -> np.ndarray:
     """One row per text: mean word vector, its length, and neighbours' agreement.
 
     The row of a text without words is zero.
     """
     out = np.zeros((len(texts), WIDTH + 5), np.float32)
-    for start, block in blocks(texts):
+    for start, block in blocks(texts, block_bytes=block_bytes):
         words, docs = _buckets(block)
         if not len(words):
             continue
@@ -131,7 +131,7 @@ def fit(
     Without rows of both labels the model gives every text the share of label 1
     (0.5 without any row).
     """
-    inputs, labels = pooled(texts, vectors), np.asarray(labels, np.float64)
+    inputs, labels = pooled(texts, vectors, SMALL_BLOCK_BYTES), np.asarray(labels, np.float64)
     width = inputs.shape[1]
     rng = np.random.default_rng(seed)
     hidden = rng.normal(0, 1 / np.sqrt(width), (width + 1, units))

@@ -16,6 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 2_000_000
+#: For models fitted beside a Spark driver, whose memory is small.
+SMALL_BLOCK_BYTES = 200_000
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -55,7 +57,7 @@ class _Powers:
     @classmethod
     def upto(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(cls.forward) < n:
-            size = max(n, BLOCK_BYTES * 5 // 4)
+            size = n * 5 // 4
             for name, factor in (("forward", _MULTIPLIER), ("backward", _INVERSE)):
                 steps = np.full(size, factor, np.uint64)
                 steps[0] = 1

@@ -9,6 +9,7 @@ table of indices and weights that is broadcast to the scoring tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from adsift.llm.textblock import LETTERS, TextBlock, blocks, mix, windows
+from adsift.llm.textblock import LETTERS, SMALL_BLOCK_BYTES, TextBlock, blocks, mix, windows
 
 STEM_BYTES = (4, 5, 6, 7, 8)
 
@@ -53,6 +54,14 @@ def _features(block: TextBlock, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(hashed) >> np.uint64(64 - bits)).astype(np.int64), np.concatenate(owner)
 
 
+def _examples(texts: pa.Array, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct features of some texts at a time, and where each but the first text's begin."""
+    for _, block in blocks(texts, fold_case=True, block_bytes=SMALL_BLOCK_BYTES):
+        index, docs = _features(block, bits)
+        keys = np.unique((docs << bits) | index)
+        yield (keys & ((1 << bits) - 1)).astype(np.int32), np.searchsorted(keys, np.arange(1, block.n_docs) << bits)
+
+
 def fit(
     texts: pa.Array,
     labels: np.ndarray,
@@ -76,16 +85,14 @@ def fit(
     if not len(labels) or labels.min() == labels.max():
         prior = float(np.clip(labels.mean(), 1e-6, 1 - 1e-6)) if len(labels) else 0.5
         return ToxicityModel(bits, float(np.log(prior / (1 - prior))), np.empty(0, np.int64), np.empty(0, np.float32))
-    examples: list[np.ndarray] = []
-    for _, block in blocks(texts, fold_case=True):
-        index, docs = _features(block, bits)
-        keys = np.unique((docs << bits) | index)
-        cuts = np.searchsorted(keys, np.arange(1, block.n_docs) << bits)
-        examples += [part.astype(np.int32) for part in np.split(keys & ((1 << bits) - 1), cuts)]
     bias_at = 1 << bits
-    if examples:
-        common = np.bincount(np.concatenate(examples), minlength=bias_at) >= min_texts
-        examples = [example[common[example]] for example in examples]
+    # Features are found twice, so that those of few texts, which are most, are never held together.
+    seen = np.zeros(bias_at, np.int32)
+    for features, cuts in _examples(texts, bits):
+        for example in np.split(features, cuts):
+            seen[example] += 1
+    common = seen >= min_texts
+    examples = [example[common[example]] for found in _examples(texts, bits) for example in np.split(*found)]
     gradients, squares = np.zeros(bias_at + 1), np.zeros(bias_at + 1)
 
     def weights(at: np.ndarray | slice) -> np.ndarray:

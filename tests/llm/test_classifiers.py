@@ -1,6 +1,7 @@
 import collections
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,19 @@ def test_toxicity_finds_inflected_marker_words():
     assert len(model.indices) < 1_000
 
 
+def test_classifiers_are_fitted_in_little_memory():
+    rng = random.Random(6)
+    texts = pa.array([sentence(rng, 500) for _ in range(800)])
+    labels, vectors = np.arange(800) % 2, np.ones((1 << quality.BUCKET_BITS, quality.WIDTH), np.float32)
+    fits = [(lambda: toxicity.fit(texts, labels, epochs=1), 80e6), (lambda: quality.fit(texts, labels, vectors, epochs=1), 30e6)]
+    for fit, most in fits:
+        tracemalloc.start()
+        fit()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < most
+
+
 def test_quality_separates_prose_from_repetition(spark):
     rng = random.Random(4)
     labels = np.array([k % 3 != 0 for k in range(450)], int)
