@@ -17,10 +17,16 @@ from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adsift.schemas import VISITS
 
+#: Rows that one task sorts. Parquet packs sessions so well that the size of the files says little about it.
+TASK_BYTES = 256 * 1024 * 1024
+#: About what a session, and each category in it, takes in memory.
+_ROW_BYTES, _CATEGORY_BYTES = 176, 64
+
 
 def _strip_nullability(t: T.DataType) -> T.DataType:
     if isinstance(t, T.StructType):
@@ -65,6 +71,12 @@ def _input_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
+def _row_bytes(visits: DataFrame) -> int:
+    """About what all rows take in memory."""
+    categories = F.coalesce(F.greatest(F.size("category"), F.lit(0)), F.lit(0))
+    return int(visits.agg(F.sum(_ROW_BYTES + _CATEGORY_BYTES * categories.cast("long"))).first()[0] or 0)
+
+
 def ingest_visits(
     spark: SparkSession,
     source: str,
@@ -75,7 +87,7 @@ def ingest_visits(
     return the stored table read back."""
     check_schema(spark, source)
     visits = spark.read.schema(VISITS).parquet(source)
-    tasks = max(1, math.ceil(_input_bytes(spark, source) / target_file_bytes))
+    tasks = max(1, math.ceil(_input_bytes(spark, source) / target_file_bytes), math.ceil(_row_bytes(visits) / TASK_BYTES))
     laid_out = visits.repartitionByRange(tasks, "date", "client_id", "visit_id")
     (
         laid_out.write.mode("overwrite")

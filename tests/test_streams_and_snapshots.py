@@ -50,6 +50,19 @@ def test_ingest_keeps_every_row_and_partitions_by_date(spark, odd, scratch):
     assert sorted(p.name for p in __import__("pathlib").Path(f"{scratch}/visits").iterdir() if p.name.startswith("date="))
 
 
+def test_ingest_spreads_rows_that_parquet_packs_well(spark, scratch):
+    # Made up for the test: one day of equal visits, a small file that takes some 400 MB in memory.
+    rows = spark.range(150_000).selectExpr(
+        "date '2026-08-01' as date", "'c' as client_id", "id as visit_id", "'paid' as channel", "'x' as campaign", "false as is_bot",
+        "array_repeat(named_struct('category_id', '7', 'adview_count', 1L, 'lead_count', 0L), 40) as category",
+    )
+    rows.write.parquet(f"{scratch}/packed")
+    stored = ingest.ingest_visits(spark, f"{scratch}/packed", f"{scratch}/out")
+    files = stored.groupBy(F.input_file_name()).count().collect()
+    assert len(files) > 1 and sum(r["count"] for r in files) == 150_000
+    assert max(r["count"] for r in files) < 120_000
+
+
 def test_ingest_rejects_a_different_schema(spark, scratch):
     spark.createDataFrame([(1, "x")], "date int, client_id string").write.parquet(f"{scratch}/bad")
     try:
