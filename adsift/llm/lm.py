@@ -8,28 +8,29 @@ copy from. Weights are trained in numpy by gradient descent.
 Long texts are read in overlapping windows: every token is scored once, and all but
 the first window start with tokens that only serve as context.
 
-A sample of the training texts is clustered to find the styles. Then every training text is
-assigned to them by its words, and adds its words and subwords to the counts. Only words above a fixed share of the
-corpus are broadcast (at most ``FREQUENT`` of them, whatever its size); the counts of the others are
-joined to the texts by Spark.
+Everything is learnt from every training text. Soft k-means over all texts finds the styles, and
+each text adds its words and subwords to the counts of its styles. Attention is trained in a few
+rounds, each over other texts: every task trains on its own part, and the weights of all tasks are
+averaged. Only words above a fixed share of the corpus are broadcast (at most ``FREQUENT`` of them,
+whatever its size); the counts of the others are joined to the texts by Spark.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from adsift.llm.samples import one_array
 from adsift.llm.textblock import WORDS, TextBlock, blocks
 
 #: A word with at least one ``FREQUENT``-th of all tokens is frequent.
@@ -38,6 +39,20 @@ WINDOW, STRIDE = 48, 36
 _EXPERTS = 6
 _WIDTH = 8
 _END_PIECE = 2
+#: Texts are told apart by how often they use the words of each bucket of hashes.
+_BUCKETS = 1 << 10
+#: Clustering starts with more groups of texts than there are experts; the closest are then merged.
+_GROUPS, _GROUP_ROUNDS, _EXPERT_ROUNDS = 12, 5, 2
+#: Windows worked on at once, few enough for a processor cache, and steps of the first round of training.
+_STEP, _FIRST_STEPS = 32, 600
+#: Windows of text in the first round of training; the second has up to ``_SECOND_TASKS`` times as many.
+_FIRST_WINDOWS, _SECOND_TASKS = 10_000, 16
+#: Blocks whose words wait to be spelt together; more of them save time and take more memory.
+_PENDING_BLOCKS = 4
+#: Words whose probabilities are kept from block to block (32 bytes each).
+_KEPT_WORDS = 300_000
+#: Attention and gate take scores within these bounds, so their exponentials need no maximum.
+_BOUND = np.float32(40)
 
 
 @dataclass(frozen=True)
@@ -81,26 +96,20 @@ class WordCounts:
 
 @dataclass(frozen=True)
 class Styles:
-    """What tells the experts apart, as a sample shows it.
+    """What tells the experts apart: how often their texts use the words of each bucket.
 
-    ``pieces`` counts first and later ids under each expert, ``log_p`` has the log probability of
-    each of ``words`` (sorted hashes), and ``log_share`` that of a text.
+    ``log_p`` has a row for each bucket of word hashes and a column for each expert,
+    ``log_share`` each expert's part of the texts.
     """
 
-    tokenizer: str
-    pieces: np.ndarray
-    words: np.ndarray
     log_p: np.ndarray
     log_share: np.ndarray
 
-    def parts(self, words: np.ndarray, place: np.ndarray, docs: np.ndarray, n_docs: int) -> np.ndarray:
-        """Each text's part in every expert; ``words[place]`` are the words of the texts ``docs``."""
+    def parts(self, buckets: np.ndarray, docs: np.ndarray, n_docs: int) -> np.ndarray:
+        """Each text's part in every expert; ``buckets`` are those of the words of the texts ``docs``."""
         fit = np.tile(self.log_share, (n_docs, 1))
-        if len(self.words) and len(words):
-            at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-            log_p = np.where((self.words[at] == words)[:, None], self.log_p[at], 0)
-            for expert in range(_EXPERTS):
-                fit[:, expert] += np.bincount(docs, log_p[place, expert], n_docs)
+        for expert in range(_EXPERTS):
+            fit[:, expert] += np.bincount(docs, self.log_p[buckets, expert], n_docs)
         return _softened(fit)
 
 
@@ -122,12 +131,94 @@ def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 _UNIT = 1_000
 
 
-def _counter(styles: Broadcast | None):
+def _word_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each block of texts: how many buckets each text uses, which, and how often."""
+    for batch in batches:
+        for _, block in blocks(batch.column(0), fold_case=True):
+            starts, ends, docs = block.runs(WORDS)
+            keys, times = np.unique(docs * _BUCKETS + _bucket(block.hashes(starts, ends)), return_counts=True)
+            used = np.bincount(keys // _BUCKETS, minlength=block.n_docs)
+            columns = [used.astype(np.int32), (keys % _BUCKETS).astype(np.int16), times.astype(np.int32)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.array(c)) for c in columns],
+                names=["used", "bucket", "times"],
+            )
+
+
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(_BUCKETS)).astype(np.int64)
+
+
+def _bucket_totals(styles: Styles, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """How often each expert's texts use every bucket; the last row has its number of texts."""
+    totals, log_p = np.zeros((_BUCKETS + 1, len(styles.log_share))), styles.log_p.astype(np.float32)
+    for batch in batches:
+        for row in range(batch.num_rows):
+            used, bucket, times = (column[row].values.to_numpy() for column in batch.columns)
+            stop = np.cumsum(used)
+            for low in range(0, len(used), 512):  # a full table of some texts at a time
+                own = slice(stop[low] - used[low], stop[low : low + 512][-1])
+                number = np.repeat(np.arange(len(used[low : low + 512])), used[low : low + 512])
+                table = np.zeros((len(used[low : low + 512]), _BUCKETS), np.float32)
+                table[number, bucket[own]] = times[own]
+                parts = _softened(table @ log_p + styles.log_share)
+                totals[:-1] += table.T @ parts.astype(np.float32)
+                totals[-1] += parts.sum(axis=0)
+    return totals
+
+
+def _merged(totals: np.ndarray) -> np.ndarray:
+    """The groups of texts merged into as many as there are experts, each time the two that lose least."""
+    groups = list(totals.T)
+
+    def fit(group: np.ndarray) -> float:
+        words = group[:-1] + 1e-9
+        return float(words @ np.log(words / words.sum()))
+
+    while len(groups) > _EXPERTS:
+        fits = [fit(group) for group in groups]
+        pairs = [(i, j) for j in range(len(groups)) for i in range(j)]
+        i, j = min(pairs, key=lambda pair: fits[pair[0]] + fits[pair[1]] - fit(groups[pair[0]] + groups[pair[1]]))
+        groups[i] = groups[i] + groups.pop(j)
+    return np.stack(groups, axis=1)
+
+
+def _clustered(totals_of: Callable[[Styles], np.ndarray], seed: int) -> Styles:
+    """Soft k-means: ``totals_of`` assigns all texts to given styles and adds up their buckets."""
+    styles = Styles(np.random.default_rng(seed).normal(0, 0.3, (_BUCKETS, _GROUPS)), np.zeros(_GROUPS))
+    for step in range(1, _GROUP_ROUNDS + _EXPERT_ROUNDS + 1):
+        totals = totals_of(styles)
+        if step == _GROUP_ROUNDS:
+            totals = _merged(totals)
+        topics = totals[:-1] + 0.1
+        styles = Styles(np.log(topics / topics.sum(axis=0)), np.log(totals[-1] / max(totals[-1].sum(), 1) + 1e-6))
+    return styles
+
+
+def find_styles(training: DataFrame, seed: int = 3) -> Styles:
+    """Cluster all texts of the column ``text`` by their words."""
+    used = training.select("text").mapInArrow(_word_buckets, "used array<int>, bucket array<short>, times array<int>").checkpoint()
+
+    def totals_of(styles: Styles) -> np.ndarray:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = np.rint(_bucket_totals(styles, batches).ravel() * _UNIT).astype(np.int64)
+            at = np.flatnonzero(found)
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(found[at])], names=["at", "n"])
+
+        rows = used.mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+        totals = np.zeros((_BUCKETS + 1) * len(styles.log_share))
+        totals[rows["at"].to_numpy()] = rows["n"].to_numpy() / _UNIT
+        return totals.reshape(_BUCKETS + 1, -1)
+
+    return _clustered(totals_of, seed)
+
+
+def _counter(styles: Styles | None, tokenizer: str | None):
     """Rows of every word with its count (expert 0), and of every expert's ids (from 1 on) with theirs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = styles and styles.value
-        totals = np.zeros((_EXPERTS, known.pieces[0].size)) if known else np.zeros((0, 0))
+        n_pieces = _pieces(tokenizer).get_piece_size() if styles else 0
+        totals = np.zeros((_EXPERTS if styles else 0, 2 * n_pieces))
         words, counts, pending = np.empty(0, np.uint64), np.empty(0, np.int64), []
 
         def merged() -> tuple[np.ndarray, np.ndarray]:
@@ -136,13 +227,13 @@ def _counter(styles: Broadcast | None):
 
         def spell() -> None:
             """Add the subwords of the pending words to the experts' totals."""
-            if not known or not pending:
+            if not styles or not pending:
                 return
             every, first, place = np.unique(np.concatenate([p[0] for p in pending]), return_index=True, return_inverse=True)
             spelling = list(chain.from_iterable(p[2] for p in pending))
-            ids = _pieces(known.tokenizer).encode([spelling[i].decode() for i in first], num_threads=1) if len(first) else []
+            ids = _pieces(tokenizer).encode([spelling[i].decode() for i in first], num_threads=1) if len(first) else []
             flat, later, length = _flat(ids)
-            keys = flat + later * (known.pieces.shape[2])
+            keys = flat + later * n_pieces
             weights = np.concatenate([p[3] for p in pending])
             for expert in range(_EXPERTS):
                 weight = np.bincount(place, weights[:, expert], len(every))
@@ -159,14 +250,14 @@ def _counter(styles: Broadcast | None):
                     block.hashes(starts, ends), return_index=True, return_inverse=True, return_counts=True
                 )
                 spelling, weights = [], None
-                if known:
-                    parts = known.parts(own, place, docs, block.n_docs)
+                if styles:
+                    parts = styles.parts(_bucket(own)[place], docs, block.n_docs).astype(np.float32)
                     totals[:, _END_PIECE] += parts.sum(axis=0)
-                    weights = np.stack([np.bincount(place, parts[docs, e], len(own)) for e in range(_EXPERTS)], axis=1)
+                    weights = np.stack([np.bincount(place, parts[docs, e], len(own)).astype(np.float32) for e in range(_EXPERTS)], axis=1)
                     data = block.data.tobytes()
                     spelling = [data[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
                 pending.append((own, times, spelling, weights))
-                if len(pending) == 16:
+                if len(pending) == _PENDING_BLOCKS:
                     spell()
                     words, counts = merged()
                     pending = []
@@ -183,14 +274,13 @@ def _counter(styles: Broadcast | None):
     return count
 
 
-def count_words(training: DataFrame, styles: Styles | None = None) -> tuple[DataFrame, WordCounts]:
+def count_words(training: DataFrame, styles: Styles | None = None, tokenizer: str | None = None) -> tuple[DataFrame, WordCounts]:
     """Counts of every lower-cased word (by hash) in the column ``text``, and their summary.
 
     The end of each text counts as one more token, of one more type. With ``styles``, the summary
-    also has each expert's subwords, to which every text contributes.
+    also has each expert's subwords under ``tokenizer``, to which every text contributes.
     """
-    shared = training.sparkSession.sparkContext.broadcast(styles) if styles else None
-    found = training.select("text").mapInArrow(_counter(shared), "expert int, word long, n long")
+    found = training.select("text").mapInArrow(_counter(styles, tokenizer), "expert int, word long, n long")
     found = found.groupBy("expert", "word").agg(F.sum("n").alias("n")).checkpoint()
     counts = found.where("expert = 0").select("word", "n")
     total, types, single = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
@@ -201,13 +291,17 @@ def count_words(training: DataFrame, styles: Styles | None = None) -> tuple[Data
     order = np.argsort(words)
     pieces = None
     if styles:  # at most one row for each expert and entry of the vocabulary, twice
-        rows = found.where("expert > 0").toArrow()
-        pieces = np.zeros((_EXPERTS, styles.pieces[0].size))
-        pieces[rows["expert"].to_numpy() - 1, rows["word"].to_numpy()] = rows["n"].to_numpy() / _UNIT
-        pieces = pieces.reshape(styles.pieces.shape)
+        pieces = _piece_counts(found.where("expert > 0").toArrow(), tokenizer)
     return counts, WordCounts(total, types, n_texts, words[order], frequent["n"].to_numpy()[order], single, pieces)
 
 
+def _piece_counts(rows: pa.Table, tokenizer: str) -> np.ndarray:
+    """The counts of first and later ids under each expert, from the rows of a counter."""
+    pieces = np.zeros((_EXPERTS, 2 * _pieces(tokenizer).get_piece_size()))
+    pieces[rows["expert"].to_numpy() - 1, rows["word"].to_numpy()] = rows["n"].to_numpy() / _UNIT
+    return pieces.reshape(_EXPERTS, 2, -1)
+
+
 @lru_cache(maxsize=1)
 def _pieces(path: str) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=path)
@@ -218,28 +312,45 @@ class AttentionModel:
     """Subword distributions and the attention that mixes them.
 
     ``pieces[0]`` and ``pieces[1]`` hold log probabilities of a word's first and later ids
-    under each expert, ``go_on`` the probability of another id, ``share`` each expert's part of
-    all tokens, and ``weights`` the trained matrices by name.
+    under each expert, ``go_on`` the probability of another id, and ``weights`` the trained matrices
+    by name. A word is split among the experts by what they explain of it, given ``prior``;
+    ``share`` is each expert's part of all tokens that results.
     """
 
     tokenizer: str
     pieces: np.ndarray
     go_on: float
+    prior: np.ndarray
     share: np.ndarray
     weights: dict[str, np.ndarray]
     counts: WordCounts
 
-    def word_table(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def __post_init__(self):
+        self._kept = np.empty(0, np.uint64), np.empty((0, _EXPERTS), np.float32)
+
+    def word_table(self, hashes: np.ndarray, spelling: Callable[[np.ndarray], list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """Each word under every expert: its log probability, and the factor by which the
-        expert's own part of the corpus favours it. The last row is the end of a text."""
-        table = np.empty((len(words) + 1, _EXPERTS), np.float32)
+        expert's own part of the corpus favours it. The last row is the end of a text.
+
+        ``hashes`` are sorted, and ``spelling`` gives the words at some places among them.
+        """
+        kept, rows = self._kept
+        place = np.searchsorted(kept, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = place < len(kept)
+        new[inside] = kept[place[inside]] != hashes[inside]
+        table = np.empty((len(hashes) + 1, _EXPERTS), np.float32)
         table[-1] = self.pieces[0, _END_PIECE]
-        if words:
-            ids = _pieces(self.tokenizer).encode(words, num_threads=1)
-            flat, later, length = _flat(ids)
-            table[:-1] = np.add.reduceat(self.pieces[later, flat], np.cumsum(length) - length, axis=0)
-            table[:-1] += ((length - 1) * np.log(self.go_on) + np.log(1 - self.go_on))[:, None]
-        split = np.exp(table - table.max(axis=1, keepdims=True)) * self.share
+        table[:-1][~new] = rows[place[~new]]
+        if new.any():
+            at = np.flatnonzero(new)
+            flat, later, length = _flat(_pieces(self.tokenizer).encode(spelling(at), num_threads=1))
+            spelt = np.add.reduceat(self.pieces[later, flat], np.cumsum(length) - length, axis=0)
+            spelt += ((length - 1) * np.log(self.go_on) + np.log(1 - self.go_on))[:, None].astype(np.float32)
+            table[at] = spelt
+            if len(kept) + len(at) <= _KEPT_WORDS:
+                self._kept = np.insert(kept, place[at], hashes[at]), np.insert(rows, place[at], spelt, axis=0)
+        split = np.exp(table - table.max(axis=1, keepdims=True)) * self.prior
         return table, split / split.sum(axis=1, keepdims=True) / self.share
 
 
@@ -261,57 +372,66 @@ _SOURCES = 2 * _EXPERTS + 1  # subword experts, their parts of the corpus, and c
 @dataclass
 class _Batch:
     """Windows of tokens: ``x`` are the inputs before each target, ``same[i, j]`` says whether
-    input j is target i, the rest describes the targets."""
+    input j is target i. ``p`` has the probability of each target under all sources but copying,
+    times ``exp(-top)``."""
 
     x: np.ndarray
     same: np.ndarray
-    log_p: np.ndarray
-    split: np.ndarray
-    log_corpus: np.ndarray
+    p: np.ndarray
+    top: np.ndarray
     valid: np.ndarray
 
 
 def _attend(weights: dict[str, np.ndarray], batch: _Batch) -> dict[str, np.ndarray]:
-    """Masked attention over windows, and every source's probability of the targets (times ``exp(-top)``)."""
+    """Masked attention over windows, and every source's probability of the targets (times ``exp(-top)``).
+
+    ``a / total`` is the attention.
+    """
     x = batch.x
     n = x.shape[1]
     q, k, v = x @ weights["query"], x @ weights["key"], x @ weights["value"]
     gap = np.arange(n)[:, None] - np.arange(n)
-    place = np.where(gap >= 0, weights["place"][np.maximum(gap, 0)], np.float32(-1e9))
-    scores = q @ k.transpose(0, 2, 1) + place
-    scores -= scores.max(axis=2, keepdims=True)
+    scores = q @ k.transpose(0, 2, 1)
+    np.clip(scores, -_BOUND, _BOUND, out=scores)
+    place = np.clip(weights["place"], -_BOUND, _BOUND)
+    scores += np.where(gap >= 0, place[np.maximum(gap, 0)], np.float32(-1e9))
     attention = np.exp(scores, out=scores)
-    attention /= attention.sum(axis=2, keepdims=True)
-    context = attention @ v
-    gate = context @ weights["gate"] + weights["bias"]
-    gate = np.exp(gate - gate.max(axis=2, keepdims=True))
-    gate /= gate.sum(axis=2, keepdims=True)
-    copied = np.log(np.maximum(np.einsum("bij,bij->bi", attention, batch.same), 1e-30))
-    top = np.maximum(np.maximum(batch.log_p.max(axis=2), copied), batch.log_corpus)
+    summed = attention @ np.concatenate([v, np.ones((*v.shape[:2], 1), np.float32)], axis=2)
+    total = summed[..., -1]
+    context = summed[..., :-1] / total[..., None]
+    gate = np.exp(np.clip(context @ weights["gate"] + weights["bias"], -_BOUND, _BOUND))
+    gate /= gate @ np.ones((_SOURCES, 1), np.float32)
+    copied = np.einsum("bij,bij->bi", attention, batch.same) / total
+    log_copied = np.log(np.maximum(copied, np.float32(1e-30)))
+    top = np.maximum(batch.top, log_copied)
     p = np.empty((*copied.shape, _SOURCES), np.float32)
-    p[..., :_EXPERTS] = np.exp(batch.log_p - top[..., None])
-    p[..., _EXPERTS:-1] = batch.split * np.exp(batch.log_corpus - top)[..., None]
-    p[..., -1] = np.exp(copied - top)
-    return {"q": q, "k": k, "v": v, "a": attention, "c": context, "gate": gate, "p": p, "top": top}
+    np.multiply(batch.p, np.exp(batch.top - top)[..., None], out=p[..., :-1])
+    p[..., -1] = np.exp(log_copied - top)
+    return {"q": q, "k": k, "v": v, "a": attention, "total": total, "copied": copied, "c": context, "gate": gate, "p": p, "top": top}
 
 
 def _gradients(weights: dict[str, np.ndarray], batch: _Batch) -> dict[str, np.ndarray]:
     """Gradients of the mean negative log probability of the valid targets."""
     f, x = _attend(weights, batch), batch.x
     total = np.einsum("bie,bie->bi", f["gate"], f["p"])
-    scale = batch.valid / np.maximum(total, 1e-30) / batch.valid.sum()
+    scale = batch.valid / np.maximum(total, np.float32(1e-30)) / np.float32(batch.valid.sum())
     toward = -f["p"] * scale[..., None]
     d_gate = f["gate"] * (toward - np.einsum("bie,bie->bi", f["gate"], toward)[..., None])
     d_context = d_gate @ weights["gate"].T
     d_copied = -f["gate"][..., -1] * scale * np.exp(np.minimum(-f["top"], 60))
-    d_attention = d_context @ f["v"].transpose(0, 2, 1) + d_copied[..., None] * batch.same
-    d_scores = f["a"] * (d_attention - np.einsum("bij,bij->bi", f["a"], d_attention)[..., None])
-    flat = lambda a, b: np.einsum("bif,bid->fd", a, b)
+    # The mean of a row of d_scores under its attention; it is taken off, since attention adds up to 1.
+    mean = np.einsum("bid,bid->bi", f["c"], d_context) + f["copied"] * d_copied
+    d_scores = d_context @ f["v"].transpose(0, 2, 1)
+    d_scores += d_copied[..., None] * batch.same
+    d_scores -= mean[..., None]
+    d_scores *= f["a"]
+    d_scores /= f["total"][..., None]
+    flat = lambda a, b: a.reshape(-1, a.shape[2]).T @ b.reshape(-1, b.shape[2])
     gap = np.arange(x.shape[1])[:, None] - np.arange(x.shape[1])
     return {
         "query": flat(x, d_scores @ f["k"]),
         "key": flat(x, d_scores.transpose(0, 2, 1) @ f["q"]),
-        "value": flat(x, f["a"].transpose(0, 2, 1) @ d_context),
+        "value": flat(x, f["a"].transpose(0, 2, 1) @ (d_context / f["total"][..., None])),
         "gate": flat(f["c"], d_gate),
         "bias": d_gate.sum(axis=(0, 1)),
         "place": np.bincount(gap[gap >= 0], d_scores.sum(axis=0)[gap >= 0], minlength=WINDOW),
@@ -321,18 +441,20 @@ def _gradients(weights: dict[str, np.ndarray], batch: _Batch) -> dict[str, np.nd
 class _Windows:
     """The tokens of a block's texts, cut into overlapping windows.
 
-    With ``learning``, the words that only these texts have count as unseen, as they would in a new text.
+    With ``learning``, the words that only these texts have count as unseen, as they would in a new text,
+    and windows do not overlap, so each token is learnt from once.
     """
 
     def __init__(self, block: TextBlock, model: AttentionModel, learning: bool = False):
         starts, ends, docs = block.runs(WORDS)
         self.hashes = block.hashes(starts, ends)
         _, first, place = np.unique(self.hashes, return_index=True, return_inverse=True)
-        data = block.data.tobytes()
-        words = [data[a:b].decode() for a, b in zip(starts[first], ends[first])]
+        data, begin, end = block.data.tobytes(), starts[first], ends[first]
         known = model.counts.lookup(self.hashes[first])
         self.known = known[place]
-        self.table, self.split = model.word_table(words)
+        table, self.split = model.word_table(
+            self.hashes[first], lambda at: [data[a:b].decode() for a, b in zip(begin[at].tolist(), end[at].tolist())]
+        )
         self.inputs = _inputs(self.split, model.share)
         # A word that isn't frequent counts as an average one until its own count is joined.
         counts = np.append(np.where(known > 0, known, model.counts.usual), model.counts.n_texts)
@@ -340,19 +462,23 @@ class _Windows:
         if learning:
             drawn = self.hashes[first] % np.uint64(1 << 20) < model.counts.novelty * (1 << 20)
             self.log_corpus[:-1][np.where(known > 0, known == 1, drawn)] = _UNSEEN
+        self.top = np.maximum(table.max(axis=1), self.log_corpus)
+        corpus = self.split * np.exp(self.log_corpus - self.top)[:, None]
+        self.p = np.concatenate([np.exp(table - self.top[:, None]), corpus], axis=1)
         self.docs = docs
         # One end token after the words of each text.
         self.size = np.bincount(docs, minlength=block.n_docs) + 1
         stop = np.cumsum(self.size)
-        self.tokens = np.full(int(stop[-1]), len(words), np.int32)
+        self.tokens = np.full(int(stop[-1]), len(first), np.int32)
         self.tokens[np.arange(len(docs)) + docs] = place
-        number = 1 + np.maximum(0, -(-(self.size - WINDOW) // STRIDE))
+        stride = WINDOW if learning else STRIDE
+        number = 1 + np.maximum(0, -(-(self.size - WINDOW) // stride))
         self.owner = np.repeat(np.arange(block.n_docs), number)
         nth = np.arange(len(self.owner)) - np.repeat(np.cumsum(number) - number, number)
         self.begin = (stop - self.size)[self.owner]
-        self.start = self.begin + nth * STRIDE
+        self.start = self.begin + nth * stride
         self.length = np.minimum(stop[self.owner] - self.start, WINDOW)
-        self.fresh = np.where(nth > 0, WINDOW - STRIDE, 0)
+        self.fresh = np.where(nth > 0, WINDOW - stride, 0)
 
     def batch(self, rows: np.ndarray) -> _Batch:
         width = int(self.length[rows].max())
@@ -364,31 +490,10 @@ class _Windows:
         nothing = len(self.inputs) - 1
         before = np.where(at > begin, self.tokens[at - 1], nothing)
         earlier = np.where(at > begin + 1, self.tokens[at - 2], nothing)
-        x = self.inputs[before]
+        x = self.inputs.take(before, axis=0)
         x[..., _REPEATS] = (before == earlier) & (before != nothing)
         same = (target[:, :, None] == before[:, None, :]).astype(np.float32)
-        return _Batch(x, same, self.table[target], self.split[target], self.log_corpus[target], valid)
-
-
-def _cluster(ids: list[np.ndarray], later: list[np.ndarray], n_pieces: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of first and later ids in each cluster of texts (soft k-means on ids), and the clusters' shares."""
-    keys = [i + n_pieces * p for i, p in zip(ids, later)]
-    total = np.bincount(np.concatenate(keys), minlength=2 * n_pieces).astype(np.float64)
-    common = np.argsort(-total)[:2048]
-    number = np.full(2 * n_pieces, -1)
-    number[common] = np.arange(len(common))
-    counts = np.stack([np.bincount(number[k][number[k] >= 0], minlength=len(common)) for k in keys]).astype(np.float32)
-    share = rng.dirichlet(np.ones(_EXPERTS) * 0.3, len(keys)).astype(np.float32)
-    for _ in range(25):
-        topics = share.T @ counts + 0.1
-        topics /= topics.sum(axis=1, keepdims=True)
-        fit = counts @ np.log(topics).T + np.log(share.mean(axis=0) + 1e-6)
-        share = _softened(fit)
-    found = np.zeros((_EXPERTS, 2 * n_pieces))
-    for key, own in zip(keys, share):
-        seen, times = np.unique(key, return_counts=True)
-        found[:, seen] += own[:, None] * times
-    return found.reshape(_EXPERTS, 2, n_pieces), share.mean(axis=0)
+        return _Batch(x, same, self.p.take(target, axis=0), self.top.take(target), valid)
 
 
 def _log_pieces(found: np.ndarray) -> np.ndarray:
@@ -399,69 +504,110 @@ def _log_pieces(found: np.ndarray) -> np.ndarray:
     return np.log(found).transpose(1, 2, 0).astype(np.float32)
 
 
-def _shares(table: np.ndarray) -> np.ndarray:
-    """Each expert's part of the tokens, such that the parts it explains add up to just that."""
-    likely = np.exp(table - table.max(axis=1, keepdims=True))
-    share = np.full(table.shape[1], 1 / table.shape[1], np.float32)
-    for _ in range(60):
-        part = likely * share
-        share = np.maximum((part / part.sum(axis=1, keepdims=True)).mean(axis=0), 1e-6)
-    return share.astype(np.float32)
-
-
-def find_styles(texts: pa.Array, tokenizer: str, seed: int = 3) -> Styles:
-    """Cluster a sample of texts by their subwords; without any text all experts are alike."""
-    processor = _pieces(tokenizer)
-    n_pieces = processor.get_piece_size()
-    ids, later, spelt = [], [], {}
-    for _, block in blocks(texts, fold_case=True):
-        starts, ends, docs = block.runs(WORDS)
-        data = block.data.tobytes()
-        found = processor.encode([data[a:b].decode() for a, b in zip(starts, ends)], num_threads=1) if len(starts) else []
-        spelt.update(zip(block.hashes(starts, ends).tolist(), found))
-        cuts = np.searchsorted(docs, np.arange(block.n_docs + 1))
-        for low, high in zip(cuts[:-1], cuts[1:]):
-            flat, follows, _ = _flat([*found[low:high], [_END_PIECE]])
-            ids.append(flat)
-            later.append(follows)
-    if not ids:
-        nothing = np.zeros((_EXPERTS, 2, n_pieces))
-        return Styles(tokenizer, nothing, np.empty(0, np.uint64), np.empty((0, _EXPERTS)), np.zeros(_EXPERTS))
-    pieces, share = _cluster(ids, later, n_pieces, np.random.default_rng(seed))
-    words = np.array(sorted(spelt), np.uint64)
-    log_p = np.empty((0, _EXPERTS), np.float32)
-    if len(words):
-        flat, follows, length = _flat([spelt[word] for word in words.tolist()])
-        log_p = np.add.reduceat(_log_pieces(pieces)[follows, flat], np.cumsum(length) - length, axis=0)
-    return Styles(tokenizer, pieces, words, log_p, np.log(share + 1e-6))
-
-
-def fit(texts: pa.Array, counts: WordCounts, tokenizer: str, steps: int = 400, seed: int = 3) -> AttentionModel:
-    """Train attention on a sample of texts; without any text all experts are uniform.
-
-    The experts' subwords are those of ``counts`` or, if it has none, of the sample.
-    """
+def _untrained(counts: WordCounts, tokenizer: str, seed: int) -> AttentionModel:
+    """The experts of ``counts``, mixed at random; without any text all experts are uniform."""
     rng = np.random.default_rng(seed)
-    found = find_styles(texts, tokenizer, seed).pieces if counts.pieces is None else counts.pieces
+    found = counts.pieces
     pieces, go_on = _log_pieces(found), (found[:, 1].sum() + 0.5) / (found.sum() + 1)
     shape = {"query": (_FEATURES, _WIDTH), "key": (_FEATURES, _WIDTH), "value": (_FEATURES, _WIDTH), "gate": (_WIDTH, _SOURCES)}
     weights = {name: rng.normal(0, 0.5, size).astype(np.float32) for name, size in shape.items()}
     weights |= {"bias": np.zeros(_SOURCES, np.float32), "place": np.zeros(WINDOW, np.float32)}
-    model = AttentionModel(tokenizer, pieces, go_on, np.full(_EXPERTS, 1 / _EXPERTS, np.float32), weights, counts)
-    cut = [_Windows(block, model) for _, block in blocks(texts, fold_case=True)]
-    if cut:  # now with the experts' real shares
-        model.share = _shares(np.concatenate([w.table[w.tokens] for w in cut]))
-        cut = [_Windows(block, model, learning=True) for _, block in blocks(texts, fold_case=True)]
+    prior = found[:, 0].sum(axis=1) + 1
+    prior = (prior / prior.sum()).astype(np.float32)
+    return AttentionModel(tokenizer, pieces, go_on, prior, prior, weights, counts)
+
+
+def _train(model: AttentionModel, texts: Iterable[pa.Array], rate: float, steps: int = 0) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Train attention on every token of ``texts``, and on if that takes fewer than ``steps``.
+
+    Returns how many tokens each expert explains, and the new weights.
+    """
+    rng = np.random.default_rng(0)
+    weights = {name: w.copy() for name, w in model.weights.items()}
     moments = {name: [np.zeros_like(w), np.zeros_like(w)] for name, w in weights.items()}
-    for step in range(1, steps + 1 if cut else 1):
-        windows = cut[rng.integers(len(cut))]
-        batch = windows.batch(rng.integers(0, len(windows.start), 48))
-        for name, gradient in _gradients(weights, batch).items():
-            first, second = moments[name]
-            first += 0.1 * (gradient - first)
-            second += 0.01 * (gradient**2 - second)
-            rate = 0.05 * (1 - step / (steps + 1)) + 0.002
-            weights[name] -= (rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+    explained, step, kept = np.zeros(_EXPERTS), 0, []
+
+    def learn(windows: _Windows) -> None:
+        nonlocal step
+        order = rng.permutation(len(windows.start))
+        order = order[np.argsort(windows.length[order], kind="stable")]  # short windows together waste no padding
+        for low in rng.permutation(np.arange(0, len(order), _STEP)):
+            step += 1
+            now = rate / (1 + step / 50)
+            for name, gradient in _gradients(weights, windows.batch(order[low : low + _STEP])).items():
+                first, second = moments[name]
+                first += 0.1 * (gradient - first)
+                second += 0.01 * (gradient**2 - second)
+                weights[name] -= (now * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+
+    for column in texts:
+        for _, block in blocks(column, fold_case=True):
+            windows = _Windows(block, model, learning=True)
+            explained += np.bincount(windows.tokens, minlength=len(windows.split)) @ (windows.split * model.share)
+            learn(windows)
+            if steps:
+                kept.append(windows)
+    while kept and step < steps:
+        for windows in kept:
+            learn(windows)
+    return explained, weights
+
+
+def _share(explained: np.ndarray) -> np.ndarray:
+    """Each expert's part of the tokens, such that the parts it explains add up to just that."""
+    return np.maximum(explained / explained.sum(), 1e-6).astype(np.float32)
+
+
+def fit(texts: pa.Array, counts: WordCounts, tokenizer: str, steps: int = 400, seed: int = 3) -> AttentionModel:
+    """Train a model on texts in memory. The experts' subwords are those of ``counts`` or, if it has none, of the texts."""
+    if counts.pieces is None:
+        batch = pa.record_batch([texts], names=["text"])
+        used = list(_word_buckets(iter([batch])))
+        styles = _clustered(lambda styles: _bucket_totals(styles, iter(used)), seed)
+        rows = pa.Table.from_batches(_counter(styles, tokenizer)(iter([batch])))
+        counts = replace(counts, pieces=_piece_counts(rows.filter(pc.field("expert") > 0), tokenizer))
+    model = _untrained(counts, tokenizer, seed)
+    explained, weights = _train(model, [texts], 0.05, steps)
+    return replace(model, share=_share(explained), weights=weights) if explained.any() else model
+
+
+def fit_all(training: DataFrame, counts: WordCounts, tokenizer: str, seed: int = 3) -> AttentionModel:
+    """Train a model on every text of ``training`` (``doc_id, text``), whose ``counts`` have the experts' subwords.
+
+    Each text belongs to one of three rounds: a short one in a single task finds the direction, one
+    in a few tasks and one over all other texts follow it. After a round, the weights of its tasks are
+    averaged by their number of tokens.
+    """
+    model = _untrained(counts, tokenizer, seed)
+    whole = 1 << 30
+    spread = F.pmod(F.xxhash64("doc_id", "text"), F.lit(whole))
+    first = _FIRST_WINDOWS / max(counts.n_tokens / WINDOW + counts.n_texts / 2, 1)
+    ends = [0, *(int(min(1.0, part) * whole) for part in (first, first * _SECOND_TASKS, 1.0))]
+    explained = np.zeros(_EXPERTS)
+    for low, high, tasks, rate, steps in zip(ends, ends[1:], (1, _SECOND_TASKS, None), (0.05, 0.01, 0.005), (_FIRST_STEPS, 0, 0)):
+        if low == high:
+            continue
+        texts = training.select("text", spread.alias("spread")).where((F.col("spread") >= low) & (F.col("spread") < high))
+        if tasks:  # in an order that does not depend on the shuffle
+            texts = texts.repartition(tasks).sortWithinPartitions("spread")
+        shared = training.sparkSession.sparkContext.broadcast(model)
+
+        def train(batches: Iterator[pa.RecordBatch], shared: Broadcast = shared, rate: float = rate, steps: int = steps) -> Iterator[pa.RecordBatch]:
+            explained, weights = _train(shared.value, (batch.column(0) for batch in batches), rate, steps)
+            if explained.any():
+                flat = np.concatenate([w.ravel() for w in weights.values()]).astype(np.float64)
+                yield pa.RecordBatch.from_arrays([pa.array([explained]), pa.array([flat])], names=["explained", "weights"])
+
+        # A few hundred numbers for each task.
+        rows = texts.mapInArrow(train, "explained array<double>, weights array<double>").toArrow()
+        if not rows.num_rows:
+            continue
+        parts, flat = (np.array(rows[name].to_pylist()) for name in ("explained", "weights"))
+        explained += parts.sum(axis=0)
+        mean = np.average(flat, axis=0, weights=parts.sum(axis=1)).astype(np.float32)
+        cuts = np.cumsum([w.size for w in model.weights.values()])[:-1]
+        weights = {name: new.reshape(w.shape) for (name, w), new in zip(model.weights.items(), np.split(mean, cuts))}
+        model = replace(model, share=_share(explained), weights=weights)
     return model
 
 
@@ -474,15 +620,16 @@ def score_block(block: TextBlock, model: AttentionModel) -> tuple[_Windows, np.n
     windows = _Windows(block, model)
     others, factor = np.empty(len(windows.tokens)), np.empty(len(windows.tokens))
     order = np.argsort(windows.length, kind="stable")  # short windows together waste no padding
-    for low in range(0, len(order), 128):
-        rows = order[low : low + 128]
+    for low in range(0, len(order), _STEP):
+        rows = order[low : low + _STEP]
         batch = windows.batch(rows)
         found = _attend(model.weights, batch)
         gate, p = found["gate"], found["p"]
         rest = np.einsum("bie,bie->bi", gate[..., :_EXPERTS], p[..., :_EXPERTS]) + gate[..., -1] * p[..., -1]
         at = (windows.start[rows][:, None] + np.arange(p.shape[1]))[batch.valid]
         others[at] = ((np.log(np.maximum(rest, 1e-37)) + found["top"]) / np.log(10))[batch.valid]
-        factor[at] = np.einsum("bie,bie->bi", gate[..., _EXPERTS:-1], batch.split)[batch.valid]
+        factor[at] = np.einsum("bie,bie->bi", gate[..., _EXPERTS:-1], batch.p[..., _EXPERTS:])[batch.valid]
+    factor *= np.exp(windows.top - windows.log_corpus)[windows.tokens]
     return windows, others, factor
 
 
@@ -529,15 +676,14 @@ def _text_scores(docs: DataFrame, model: AttentionModel) -> Column:
     return score("text")
 
 
-def language_model_scores(docs: DataFrame, learn: Column, tokenizer: str | None = None, sample: int = 3_000) -> DataFrame:
+def language_model_scores(docs: DataFrame, learn: Column, tokenizer: str | None = None) -> DataFrame:
     """Score every text of ``docs`` (``doc_id, text``) with a model learnt where ``learn`` holds.
 
     Returns ``doc_id, held_out`` (not learnt from), ``n_tokens`` (lower-cased words and one end),
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (log10 probability
     under smoothed word counts) and ``score`` (under the attention model). A null text is
-    an empty one. Counts of words and of each expert's subwords use all training texts; styles are
-    found and attention is trained on about ``sample`` of them, chosen by a hash of their id. Rows that repeat an id
-    are scored one by one.
+    an empty one. Styles, counts and attention are learnt from all training texts. Rows that repeat
+    an id are scored one by one.
 
     ``tokenizer`` is the path of a SentencePiece model with byte fallback, by default
     ``piece_bpe_32k.model`` in ``$TOKENIZER_DIR``. Needs a checkpoint folder.
@@ -545,12 +691,8 @@ def language_model_scores(docs: DataFrame, learn: Column, tokenizer: str | None
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = docs.select("doc_id", "text")
     training = docs.where(learn)
-    spread = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30))
-    limit = int(min(1.0, sample / max(training.count(), 1)) * (1 << 30))
-    chosen = training.where(spread < limit).select(spread.alias("spread"), "text").toArrow().sort_by("spread")
-    texts = one_array(chosen["text"])
-    counts, summary = count_words(training, find_styles(texts, path))
-    model = fit(texts, summary, path)
+    counts, summary = count_words(training, find_styles(training), path)
+    model = fit_all(training, summary, path)
 
     scored = docs.select("doc_id", (~learn).alias("held_out"), _text_scores(docs, model).alias("s"))
     # Written once: the rare words of each row go through a join of their own.

@@ -163,6 +163,24 @@ def test_language_model_counts_and_beats_them(spark):
     assert lm.language_model_scores(docs.limit(3), F.lit(False)).count() == 3
 
 
+def test_language_model_learns_from_every_text(spark, monkeypatch):
+    monkeypatch.setattr(lm, "_FIRST_WINDOWS", 6)  # so few texts go through all rounds, too
+    rng = random.Random(4)
+    texts = [sentence(rng, rng.randint(0, 90), rng.choice(["aa", "bb"])) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    path = tokenizer_file("piece_bpe_32k.model")
+    styles = lm.find_styles(docs)
+    _, counts = lm.count_words(docs, styles, path)
+    words = sum(len(text.split()) for text in texts)
+    assert abs(counts.pieces[:, 0].sum() - words - len(texts)) < 1
+    model = lm.fit_all(docs, counts, path)
+    windows = lm._Windows(TextBlock(pa.array(texts), fold_case=True), model)
+    explained = (windows.split * model.share)[windows.tokens]
+    assert len(explained) == words + len(texts)
+    assert np.allclose(explained.mean(axis=0), model.share, atol=1e-5)
+    assert not np.allclose(model.weights["gate"], lm._untrained(counts, path, 3).weights["gate"], atol=1e-3)
+
+
 def test_next_words_share_one_probability(spark):
     rng = random.Random(2)
     texts = [sentence(rng, 40, rng.choice(["aa", "bb"])) for _ in range(300)]
