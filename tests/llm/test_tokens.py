@@ -98,6 +98,35 @@ def test_kept_segmentations_are_those_worked_out_anew(monkeypatch):
     assert first == again == anew.encode(text, 0.2, 1, 5).tolist()
 
 
+def test_texts_encoded_side_by_side_are_those_encoded_alone():
+    model = subwords.Subwords(tokenizer_file("piece_bpe_32k.model"))
+    rng = random.Random(3)
+    odd = ["", " " * 40, "a\0b\0", "\n\n  x\n", "▁ 漢字𝒳é🙂 ", "https://example.org/" + "path/" * 9, "漢字かな交じり文" * 30, *TEXTS]
+    texts = odd + [sentence(rng, rng.randint(1, 200)) for _ in range(80)] + [sentence(rng, 3_000)]
+    keys = [rng.getrandbits(64) - (1 << 63) for _ in texts]
+    for dropout in (0.0, 0.1, 0.6):
+        found = list(model.encode_all(texts, dropout, 4, keys))
+        assert len(found) == len(texts)
+        for text, key, ids in zip(texts, keys, found):
+            assert ids.tolist() == model.encode(text, dropout, 4, key).tolist()
+            assert model.decode(ids) == text
+    assert [len(ids) for ids in model.encode_all([""] * 20, 0.1, 4, keys[:20])] == [0] * 20
+    assert len(list(model.encode_all([], 0.1, 4, []))) == 0
+
+
+def test_subwords_do_not_depend_on_the_block(spark, monkeypatch):
+    path = tokenizer_file("piece_bpe_32k.model")
+    texts, keys = pa.array([*TEXTS, None, "a b"] * 3), pa.array([*range(len(TEXTS)), 5, None] * 3)
+    monkeypatch.setattr(subwords, "_BLOCK", 2_000)
+    blocks = list(subwords._blocks(texts, keys))
+    assert len(blocks) > 1 and sum((own for own, _ in blocks), []) == [text or "" for text in texts.to_pylist()]
+    assert sum((own for _, own in blocks), []) == [key or 0 for key in keys.to_pylist()]
+    model = subwords.subwords(path)
+    docs = spark.createDataFrame(list(zip(texts.to_pylist(), keys.to_pylist())), "text string, key long").coalesce(1)
+    for row in docs.select("text", "key", subwords.encoded(F.col("text"), F.col("key"), path).alias("e")).collect():
+        assert row.e.restored and row.e.ids == model.encode(row.text or "", 0.1, 1, row.key or 0).tolist()
+
+
 def test_packing_places_every_token_once(spark):
     path, capacity = tokenizer_file("word_bpe_49k.json"), 256
     found = packing.pack(spark.createDataFrame(documents(), SCHEMA).repartition(3), path, capacity).collect()
